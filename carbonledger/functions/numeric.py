@@ -10,6 +10,11 @@ the arithmetic must not depend on how Spark happens to partition a sum:
   away from zero) and only then turns it into a double.
 * :func:`round_half_away` rounds a double by its binary value, halves away
   from zero, with plain double arithmetic that any SQL engine reproduces.
+* :func:`micro_sum` adds values that are already rounded to 6 places as
+  whole micro-units in a ``long``: exact like a decimal sum, but with a
+  primitive aggregation buffer. A long holds 9.2e12 kg in micro-kg, far above
+  any emission total; ANSI mode raises on overflow rather than wrap.
+  :func:`round_micros` then rounds such a sum in integer arithmetic.
 """
 
 from __future__ import annotations
@@ -52,3 +57,31 @@ def round_half_away(col: Column | str, places: int) -> Column:
     c = (F.col(col) if isinstance(col, str) else col).cast("double")
     scale = F.lit(float(10**places))
     return F.signum(c) * F.floor(F.abs(c) * scale + F.lit(0.5)) / scale
+
+
+MICRO = 1_000_000
+
+
+def micros(col: Column | str) -> Column:
+    """A value with at most 6 decimals as a whole number of micro-units."""
+    c = (F.col(col) if isinstance(col, str) else col).cast("double")
+    return F.rint(c * F.lit(float(MICRO))).cast("long")
+
+
+def micro_sum(col: Column | str) -> Column:
+    """Exact, order-independent sum of 6-place values, in micro-units (long)."""
+    return F.sum(micros(col))
+
+
+def round_micros(total: Column, places: int = ALLOCATION_SCALE) -> Column:
+    """A micro-unit sum rounded to ``places`` decimals (halves away from zero), as a double."""
+    step = 10 ** (ALLOCATION_SCALE - places)
+    if step == 1:
+        return total.cast("double") / F.lit(float(MICRO))
+    a = F.abs(total) + F.lit(step // 2)
+    return F.signum(total) * (a - a % F.lit(step)).cast("double") / F.lit(float(MICRO))
+
+
+def micros_to_double(total: Column) -> Column:
+    """The unrounded value of a micro-unit sum."""
+    return total.cast("double") / F.lit(float(MICRO))

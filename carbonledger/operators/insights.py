@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonledger.config import DEFAULT, Parameters
-from carbonledger.functions import clean_region, exact_sum, in_values, round_decimal, round_half_away, to_double
+from carbonledger.functions import (
+    clean_region,
+    exact_sum,
+    in_values,
+    micro_sum,
+    micros,
+    micros_to_double,
+    round_decimal,
+    round_half_away,
+    round_micros,
+)
 from carbonledger.functions.numeric import BILL_SCALE
 from carbonledger.operators.allocation import allocation_pairs
 from carbonledger.operators.marts import CO2
@@ -24,15 +34,16 @@ from carbonledger.operators.staging import BILL_KEYS, complete_usage
 def co2_by_usage_category(allocated: DataFrame) -> DataFrame:
     """Each usage category's allocated CO2 and share of the grand total.
 
-    The grand total is the exact sum of the per-category exact sums, taken as
-    a scalar subquery over the (tiny) grouped result.
+    The grand total is the exact sum of the per-category exact sums, taken
+    with a window over the grouped result -- one row per category, a domain
+    of a handful of values -- so the allocation is read once.
     """
-    grouped = allocated.groupBy("usage_category").agg(exact_sum(CO2).alias("_sum"))
-    grand = grouped.select(to_double(F.sum("_sum"))).scalar()
+    grouped = allocated.groupBy("usage_category").agg(micro_sum(CO2).alias("_sum"))
+    grand = micros_to_double(F.sum("_sum").over(Window.partitionBy()))
     return grouped.select(
         "usage_category",
-        round_decimal(F.col("_sum"), 4).alias("total_co2_kg"),
-        round_half_away(to_double(F.col("_sum")) / grand * F.lit(100), 4).alias("pct_of_total_co2"),
+        round_micros(F.col("_sum"), 4).alias("total_co2_kg"),
+        round_half_away(micros_to_double(F.col("_sum")) / grand * F.lit(100), 4).alias("pct_of_total_co2"),
     )
 
 
@@ -62,25 +73,25 @@ def region_intensity_gap(region_mart: DataFrame) -> DataFrame:
 def business_questions_summary(categories: DataFrame, gap: DataFrame, forecast: DataFrame) -> DataFrame:
     """One row answering the three business questions.
 
-    Each input holds at most one relevant row, so every value is a scalar
-    subquery; no join is needed to put them side by side.
+    Each input contributes at most one row, taken as a single struct-valued
+    scalar subquery, so no join is needed to put the answers side by side.
     """
     compute = categories.where(F.col("usage_category") == F.lit("Compute")).select("pct_of_total_co2").scalar()
-    one = gap.sparkSession.range(1)
-    picks = [
-        (compute, "compute_share_pct"),
-        (gap.select("greenest_region").scalar(), "greenest_region"),
-        (gap.select("greenest_kg_per_project").scalar(), "greenest_kg_per_project"),
-        (gap.select("least_green_region").scalar(), "least_green_region"),
-        (gap.select("least_green_kg_per_project").scalar(), "least_green_kg_per_project"),
-        (gap.select("intensity_ratio").scalar(), "intensity_ratio"),
-        (forecast.select("current_projects").scalar(), "current_projects"),
-        (forecast.select("current_total_co2_kg").scalar(), "baseline_co2_kg"),
-        (forecast.select("projected_co2_kg").scalar(), "linear_target_kg"),
-        (forecast.select("optimistic_co2_target_kg").scalar(), "optimistic_target_kg"),
-        (forecast.select("co2_savings_green_routing_kg").scalar(), "savings_kg"),
-    ]
-    return one.select(*[c.alias(name) for c, name in picks])
+    g = gap.select(F.struct("*")).scalar()
+    f = forecast.select(F.struct("*")).scalar()
+    return gap.sparkSession.range(1).select(
+        compute.alias("compute_share_pct"),
+        g["greenest_region"].alias("greenest_region"),
+        g["greenest_kg_per_project"].alias("greenest_kg_per_project"),
+        g["least_green_region"].alias("least_green_region"),
+        g["least_green_kg_per_project"].alias("least_green_kg_per_project"),
+        g["intensity_ratio"].alias("intensity_ratio"),
+        f["current_projects"].alias("current_projects"),
+        f["current_total_co2_kg"].alias("baseline_co2_kg"),
+        f["projected_co2_kg"].alias("linear_target_kg"),
+        f["optimistic_co2_target_kg"].alias("optimistic_target_kg"),
+        f["co2_savings_green_routing_kg"].alias("savings_kg"),
+    )
 
 
 def green_routing_forecast(
@@ -99,14 +110,12 @@ def green_routing_forecast(
     """
     mart = region_mart.where(F.col("co2_per_project_kg").isNotNull())
     order = Window.orderBy(F.col("co2_per_project_kg").asc(), F.col("region").asc(), F.col("provider").asc())
-    new_total = forecast.select("new_projects").scalar()
-    avg = forecast.select("avg_co2_per_project_kg").scalar()
-    base_total = forecast.select("current_total_co2_kg").scalar()
-    linear = forecast.select("projected_co2_kg").scalar()
+    f = forecast.select(F.struct("*")).scalar()
+    new_total = F.coalesce(f["new_projects"], F.lit(0.0))
     capacity = F.floor(F.col("project_count") * F.lit(float(max_region_growth))).cast("double")
-    # Region order is fixed by the (bounded) region mart, so a plain window suffices.
+    # Region order is fixed by the (bounded) region mart, so plain windows suffice.
     cum_before = F.coalesce(F.sum(capacity).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    placed = F.greatest(F.lit(0.0), F.least(capacity, F.coalesce(new_total, F.lit(0.0)) - cum_before))
+    placed = F.greatest(F.lit(0.0), F.least(capacity, new_total - cum_before))
     rows = mart.select(
         "region",
         "provider",
@@ -117,21 +126,20 @@ def green_routing_forecast(
         capacity.alias("capacity_new_projects"),
         placed.alias("new_projects_placed"),
     ).withColumn("added_co2_kg", round_half_away(F.col("new_projects_placed") * F.col("co2_per_project_kg"), 4))
-    totals = rows.agg(F.sum("new_projects_placed").alias("_placed"), F.sum("added_co2_kg").alias("_added"))
-    placed_all = totals.select("_placed").scalar()
-    added_all = totals.select("_added").scalar()
-    unplaced = F.greatest(F.lit(0.0), F.coalesce(new_total, F.lit(0.0)) - F.coalesce(placed_all, F.lit(0.0)))
+    everything = Window.partitionBy()
+    unplaced = F.greatest(F.lit(0.0), new_total - F.coalesce(F.sum("new_projects_placed").over(everything), F.lit(0.0)))
+    added = F.coalesce(F.sum("added_co2_kg").over(everything), F.lit(0.0))
     routed = round_half_away(
-        base_total + F.coalesce(added_all, F.lit(0.0)) + unplaced * F.coalesce(avg, F.lit(0.0)), 4
+        f["current_total_co2_kg"] + added + unplaced * F.coalesce(f["avg_co2_per_project_kg"], F.lit(0.0)), 4
     )
     return rows.select(
         "*",
-        new_total.alias("new_projects"),
+        f["new_projects"].alias("new_projects"),
         unplaced.alias("unplaced_new_projects"),
-        base_total.alias("baseline_co2_kg"),
-        linear.alias("linear_target_kg"),
+        f["current_total_co2_kg"].alias("baseline_co2_kg"),
+        f["projected_co2_kg"].alias("linear_target_kg"),
         routed.alias("green_routed_target_kg"),
-        round_half_away(linear - routed, 4).alias("savings_vs_linear_kg"),
+        round_half_away(f["projected_co2_kg"] - routed, 4).alias("savings_vs_linear_kg"),
     )
 
 
@@ -164,7 +172,7 @@ def sku_allocation_reconciliation(staged_usage: DataFrame, staged_bills: DataFra
         .groupBy(*BILL_KEYS)
         .agg(
             F.count(F.lit(1)).alias("usage_rows"),
-            exact_sum(CO2).alias("_alloc"),
+            micro_sum(CO2).alias("_alloc"),
             F.sum("usage_pct_of_total").alias("share_sum"),
         )
         .select(*[F.col(k).alias(f"_a_{k}") for k in BILL_KEYS], "usage_rows", "_alloc", "share_sum")
@@ -174,7 +182,7 @@ def sku_allocation_reconciliation(staged_usage: DataFrame, staged_bills: DataFra
         *[staged_bills[k] for k in BILL_KEYS],
         staged_bills["total_emissions_kgco2"].alias("billed_kg"),
         F.coalesce(F.col("usage_rows"), F.lit(0)).cast("long").alias("usage_rows"),
-        F.coalesce(round_decimal(F.col("_alloc"), 6), F.lit(0.0)).alias("allocated_kg"),
+        F.coalesce(round_micros(F.col("_alloc"), 6), F.lit(0.0)).alias("allocated_kg"),
         F.coalesce(F.col("share_sum"), F.lit(0.0)).alias("share_sum"),
     )
 
@@ -302,14 +310,14 @@ def top_projects_per_region(project_mart: DataFrame, k: int = 10, salts: int = 3
 def project_uncategorized_exposure(allocated: DataFrame) -> DataFrame:
     """Per project: total CO2 and the parts from uncategorized or unflagged SKUs."""
     flag = F.col("is_uncategorized")
-    zero = F.lit(0.0)
+    zero = F.lit(0)
     return (
         allocated.where(F.col("project_id").isNotNull())
         .groupBy("project_id")
         .agg(
-            round_decimal(exact_sum(CO2), 4).alias("total_co2_kg"),
-            round_decimal(exact_sum(F.when(flag, F.col(CO2)).otherwise(zero)), 4).alias("uncategorized_co2_kg"),
-            round_decimal(exact_sum(F.when(flag.isNull(), F.col(CO2)).otherwise(zero)), 4).alias(
+            round_micros(micro_sum(CO2), 4).alias("total_co2_kg"),
+            round_micros(F.sum(F.when(flag, micros(CO2)).otherwise(zero)), 4).alias("uncategorized_co2_kg"),
+            round_micros(F.sum(F.when(flag.isNull(), micros(CO2)).otherwise(zero)), 4).alias(
                 "unknown_flag_co2_kg"
             ),
         )

@@ -1,9 +1,9 @@
 """The three marts: project footprint, regional intensity, growth forecast.
 
-All three read the allocation. Sums are exact decimals and rounded values
-feed later steps in a fixed order (rows at 6 places, project totals at 4,
-region totals at 2, then shares and ranks), so results do not depend on
-partitioning.
+All three read the allocation. Sums are exact (whole micro-kg in a long) and
+rounded values feed later steps in a fixed order (rows at 6 places, project
+totals at 4, region totals at 2, then shares and ranks), so results do not
+depend on partitioning.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonledger.config import DEFAULT, Parameters
-from carbonledger.functions import exact_sum, round_decimal, round_half_away, to_double
-from carbonledger.operators.ranking import global_rank, share_of_total, small_rank
+from carbonledger.functions import micro_sum, micros, micros_to_double, round_half_away, round_micros
+from carbonledger.operators.ranking import global_rank, share_of_total, share_within, small_rank
 
 CO2 = "co2_allocated_kgco2"
 
@@ -73,8 +73,8 @@ def _category_column(category: str) -> str:
 
 def category_sum(category: str, places: int) -> Column:
     """Exact sum of the CO2 of rows in one usage category; 0 when none."""
-    in_cat = F.when(F.col("usage_category") == F.lit(category), F.col(CO2)).otherwise(F.lit(0.0))
-    return round_decimal(exact_sum(in_cat), places).alias(_category_column(category))
+    in_cat = F.when(F.col("usage_category") == F.lit(category), micros(CO2)).otherwise(F.lit(0))
+    return round_micros(F.sum(in_cat), places).alias(_category_column(category))
 
 
 def non_admin_regional(allocated: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
@@ -88,23 +88,49 @@ def non_admin_regional(allocated: DataFrame, params: Parameters = DEFAULT) -> Da
 def project_totals(allocated: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
     """The grouped part of the project footprint, without share and rank."""
     return allocated.groupBy(*PROJECT_KEYS).agg(
-        round_decimal(exact_sum(CO2), 4).alias("total_co2_kg"),
+        round_micros(micro_sum(CO2), 4).alias("total_co2_kg"),
         *[category_sum(c, 4) for c in params.categories],
         F.count_distinct("sku_description").alias("sku_count"),
         F.bool_or("is_uncategorized").alias("has_uncategorized_skus"),
     )
 
 
-def project_footprint(allocated: DataFrame, params: Parameters = DEFAULT, rank_buckets: int | None = None) -> DataFrame:
+def project_footprint(
+    allocated: DataFrame,
+    params: Parameters = DEFAULT,
+    distributed_rank: bool = True,
+    rank_buckets: int | None = None,
+) -> DataFrame:
     """Per (project, region, admin flag, provider): totals, split, share, rank.
 
     Admin rows are included. The share's denominator is the sum of the
     rounded totals of all output rows; the rank is SQL ``rank()`` by total,
-    descending, computed without a single-task window.
+    descending.
+    """
+    return footprint_from_totals(project_totals(allocated, params), distributed_rank, rank_buckets)
+
+
+def footprint_from_totals(
+    totals: DataFrame,
+    distributed_rank: bool = True,
+    rank_buckets: int | None = None,
+) -> DataFrame:
+    """Share and rank over already grouped project totals.
+
+    ``distributed_rank`` ranks through range partitioning and takes the share's
+    denominator from a scalar aggregate, so no step holds all rows in one
+    task. Without it, one window computes both -- cheaper for a few million
+    rows or less, which is how :mod:`carbonledger.plans.build` chooses.
     """
-    grouped = project_totals(allocated, params)
-    with_share = grouped.withColumn("pct_of_total_co2", share_of_total(grouped, "total_co2_kg", 4, scale=4))
-    ranked = global_rank(with_share, "total_co2_kg", out="co2_rank", descending=True, buckets=rank_buckets)
+    if distributed_rank:
+        with_share = totals.withColumn("pct_of_total_co2", share_of_total(totals, "total_co2_kg", 4))
+        ranked = global_rank(with_share, "total_co2_kg", out="co2_rank", descending=True, buckets=rank_buckets)
+    else:
+        ranked = totals.select(
+            "*",
+            share_within("total_co2_kg", 4).alias("pct_of_total_co2"),
+            small_rank("total_co2_kg", descending=True).alias("co2_rank"),
+        )
     return ranked.select(*PROJECT_COLUMNS)
 
 
@@ -122,42 +148,41 @@ def region_intensity(allocated: DataFrame, params: Parameters = DEFAULT) -> Data
     Admin rows, NULL regions and the excluded internal region are left out.
     Intensity divides the *unrounded* exact sum by the distinct project
     count. The result has one row per region key -- bounded by the region
-    domain, not by the data -- so its rank is a plain window.
+    domain, not by the data -- so its share and rank are plain windows.
     """
     split = [c for c in params.categories if c != "Other"]
     grouped = non_admin_regional(allocated, params).groupBy(*REGION_KEYS).agg(
-        exact_sum(CO2).alias("_sum"),
+        micro_sum(CO2).alias("_sum"),
         F.count_distinct("project_id").alias("project_count"),
         F.count_distinct("sku_description").alias("sku_count"),
         *[category_sum(c, 2) for c in split],
     )
     stats = grouped.select(
         *REGION_KEYS,
-        round_decimal(F.col("_sum"), 2).alias("total_co2_kg"),
+        round_micros(F.col("_sum"), 2).alias("total_co2_kg"),
         "project_count",
         "sku_count",
-        round_half_away(to_double(F.col("_sum")) / F.col("project_count"), 4).alias("co2_per_project_kg"),
+        round_half_away(micros_to_double(F.col("_sum")) / F.col("project_count"), 4).alias("co2_per_project_kg"),
         *[_category_column(c) for c in split],
     )
-    rank = small_rank("co2_per_project_kg", descending=False)
     return stats.select(
         "*",
-        share_of_total(stats, "total_co2_kg", 4, scale=2).alias("pct_of_total_co2"),
-        rank.alias("greenness_rank"),
+        share_within("total_co2_kg", 4).alias("pct_of_total_co2"),
+        small_rank("co2_per_project_kg", descending=False).alias("greenness_rank"),
     ).withColumn("greenness", greenness_label(F.col("greenness_rank"), params)).select(*REGION_COLUMNS)
 
 
 def zone_intensity(allocated: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
     """CO2 per project by geographic zone; a project in two zones counts in both."""
     grouped = non_admin_regional(allocated, params).groupBy("geographic_zone").agg(
-        exact_sum(CO2).alias("_sum"),
+        micro_sum(CO2).alias("_sum"),
         F.count_distinct("project_id").alias("project_count"),
     )
     return grouped.select(
         "geographic_zone",
-        round_decimal(F.col("_sum"), 2).alias("total_co2_kg"),
+        round_micros(F.col("_sum"), 2).alias("total_co2_kg"),
         "project_count",
-        round_half_away(to_double(F.col("_sum")) / F.col("project_count"), 4).alias("co2_per_project_kg"),
+        round_half_away(micros_to_double(F.col("_sum")) / F.col("project_count"), 4).alias("co2_per_project_kg"),
     )
 
 
@@ -169,7 +194,7 @@ def approx_region_intensity(allocated: DataFrame, params: Parameters = DEFAULT,
     sketch per group instead of a shuffle of every (group, project) pair.
     """
     grouped = non_admin_regional(allocated, params).groupBy(*REGION_KEYS).agg(
-        round_decimal(exact_sum(CO2), 2).alias("total_co2_kg"),
+        round_micros(micro_sum(CO2), 2).alias("total_co2_kg"),
         F.approx_count_distinct("project_id", rsd).cast("double").alias("approx_project_count"),
     )
     return grouped.select(
@@ -188,12 +213,12 @@ def forecast_baseline(allocated: DataFrame) -> DataFrame:
     """
     base = allocated.where(~F.col("is_admin_project")).agg(
         F.count_distinct("project_id").alias("current_projects"),
-        exact_sum(CO2).alias("_sum"),
+        micro_sum(CO2).alias("_sum"),
     )
     return base.select(
         "current_projects",
-        round_decimal(F.col("_sum"), 4).alias("current_total_co2_kg"),
-        round_half_away(F.try_divide(to_double(F.col("_sum")), F.col("current_projects")), 4).alias(
+        round_micros(F.col("_sum"), 4).alias("current_total_co2_kg"),
+        round_half_away(F.try_divide(micros_to_double(F.col("_sum")), F.col("current_projects")), 4).alias(
             "avg_co2_per_project_kg"
         ),
     )

@@ -21,16 +21,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbonledger.functions import exact_sum, round_half_away, to_double
+from carbonledger.functions import micro_sum, micros, micros_to_double, round_half_away
 
 
-def share_of_total(df: DataFrame, value: str, places: int = 4, scale: int = 6) -> Column:
+def share_of_total(df: DataFrame, value: str, places: int = 4) -> Column:
     """``value / sum(value over all rows of df) * 100``, rounded.
 
-    The grand total is an exact decimal sum, turned into a double before the
-    division. A zero total raises Spark's division-by-zero error.
+    ``value`` holds at most 6 decimals; the grand total is its exact sum,
+    turned into a double before the division. A zero total raises Spark's
+    division-by-zero error.
     """
-    total = df.select(to_double(exact_sum(value, scale))).scalar()
+    total = df.select(micros_to_double(micro_sum(value))).scalar()
+    return round_half_away(F.col(value) / total * F.lit(100), places)
+
+
+def share_within(value: str, places: int = 4) -> Column:
+    """The same share as :func:`share_of_total`, as a window over all rows.
+
+    For relations of bounded size only (one row per region or category): the
+    window puts every row in one task, but needs no second pass over the input.
+    """
+    total = micros_to_double(F.sum(micros(value)).over(Window.partitionBy()))
     return round_half_away(F.col(value) / total * F.lit(100), places)
 
 

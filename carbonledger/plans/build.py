@@ -1,10 +1,10 @@
 """The full build and the refresh after new export files arrive.
 
-``build`` stages both exports, writes the allocation once to the shared
-checkpoint folder and derives the three marts from that single stored
-allocation, so they are consistent with each other and a lost executor only
-costs a re-read. Each mart replaces its table as a whole; rerunning after a
-failure therefore leaves exactly the tables of a clean run.
+``build`` stages both exports, computes the allocation once and keeps it
+(persisted) while the three marts are derived from it, so they are
+consistent with each other; a lost block is recomputed from the immutable
+inputs. Each mart replaces its table as a whole; rerunning after a failure
+therefore leaves exactly the tables of a clean run.
 
 ``refresh`` records which export files (with row counts and checksums) the
 stored marts were built from. Shares, ranks and totals span the whole data
@@ -24,15 +24,18 @@ from pyspark.sql import types as T
 
 from carbonledger.config import DEFAULT, Parameters
 from carbonledger.operators.allocation import allocate_co2
-from carbonledger.operators.marts import growth_forecast, project_footprint, region_intensity
+from carbonledger.operators.marts import footprint_from_totals, growth_forecast, project_totals, region_intensity
 from carbonledger.operators.staging import stage_project_usage, stage_sku_bills
-from carbonledger.sources import RawTables, Warehouse, materialize
+from carbonledger.sources import RawTables, Warehouse, materialize, reused
 
 PROJECT_MART = "mart_co2_by_project"
 REGION_MART = "mart_co2_by_region"
 FORECAST_MART = "mart_co2_forecast"
 MARTS = (PROJECT_MART, REGION_MART, FORECAST_MART)
 MANIFEST = "_consumed_exports"
+# Up to this many project rows, one window ranks them; above it the rank is
+# computed over range partitions so no task holds every row.
+SMALL_RANK_ROWS = 2_000_000
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -54,31 +57,57 @@ class Build:
     mart_co2_forecast: DataFrame
 
 
-def store_project_mart(wh: Warehouse, mart: DataFrame) -> DataFrame:
-    return wh.write(mart, PROJECT_MART, order_by=[F.col("total_co2_kg").desc_nulls_last()])
+def store_project_mart(
+    spark: SparkSession,
+    wh: Warehouse,
+    allocated: DataFrame,
+    params: Parameters = DEFAULT,
+    small_rank_rows: int = SMALL_RANK_ROWS,
+) -> DataFrame:
+    """Build the project footprint and store it, highest total first.
+
+    The grouped totals are computed once and kept while share and rank read
+    them. Their row count picks the rank strategy: a single window while the
+    mart is small, the range-partitioned rank beyond ``small_rank_rows``.
+    The table is range-partitioned and sorted on write.
+    """
+    with reused(project_totals(allocated, params)) as totals:
+        mart = footprint_from_totals(totals, distributed_rank=totals.count() > small_rank_rows)
+        return wh.write(mart, PROJECT_MART, order_by=[F.col("total_co2_kg").desc_nulls_last()])
 
 
 def store_region_mart(wh: Warehouse, mart: DataFrame) -> DataFrame:
-    return wh.write(mart, REGION_MART, order_by=[F.col("co2_per_project_kg").asc_nulls_first()])
+    """Stored as one sorted file: the mart has one row per region key."""
+    ordered = mart.coalesce(1).sortWithinPartitions(F.col("co2_per_project_kg").asc_nulls_first())
+    return wh.write(ordered, REGION_MART)
 
 
 def store_forecast(wh: Warehouse, forecast: DataFrame) -> DataFrame:
     return wh.write(forecast.coalesce(1), FORECAST_MART)
 
 
-def build(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Parameters = DEFAULT) -> Build:
-    """Stage, allocate once, and store the three marts."""
+def build(
+    spark: SparkSession,
+    raw: RawTables,
+    wh: Warehouse,
+    params: Parameters = DEFAULT,
+) -> Build:
+    """Stage, allocate once, and store the three marts.
+
+    The allocation is kept for the duration of the build, so all three marts
+    read the same computed rows.
+    """
     bills = stage_sku_bills(raw.bills, params)
     usage = stage_project_usage(raw.usage, raw.lookup, params)
-    allocated = materialize(spark, allocate_co2(usage, bills), "int_co2_allocated")
-    return Build(
-        stg_sku_bills=bills,
-        stg_project_usage=usage,
-        int_co2_allocated=allocated,
-        mart_co2_by_project=store_project_mart(wh, project_footprint(allocated, params)),
-        mart_co2_by_region=store_region_mart(wh, region_intensity(allocated, params)),
-        mart_co2_forecast=store_forecast(wh, growth_forecast(allocated, params)),
-    )
+    with reused(allocate_co2(usage, bills)) as allocated:
+        return Build(
+            stg_sku_bills=bills,
+            stg_project_usage=usage,
+            int_co2_allocated=allocated,
+            mart_co2_by_project=store_project_mart(spark, wh, allocated, params),
+            mart_co2_by_region=store_region_mart(wh, region_intensity(allocated, params)),
+            mart_co2_forecast=store_forecast(wh, growth_forecast(allocated, params)),
+        )
 
 
 def stored_row_counts(wh: Warehouse) -> DataFrame:
@@ -127,7 +156,12 @@ def invalidate_manifest(spark: SparkSession, wh: Warehouse) -> None:
 
 
 def full_build(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Parameters = DEFAULT) -> DataFrame:
-    manifest = input_manifest(raw)
+    """Build everything and record the inputs it was built from.
+
+    The record is taken before the build, so files landing meanwhile count
+    as new for the next refresh.
+    """
+    manifest = materialize(spark, input_manifest(raw), "input_manifest")
     build(spark, raw, wh, params)
     record_manifest(wh, manifest)
     return stored_row_counts(wh)

@@ -23,6 +23,7 @@ from carbonledger.sources import (
     publish_view,
     read_export,
     read_raw,
+    reused,
     table_path,
 )
 from carbonledger.sources import schemas
@@ -82,15 +83,13 @@ def allocate_co2_to_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_project_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     builds.invalidate_manifest(spark, wh)
-    stored = builds.store_project_mart(wh, marts.project_footprint(_allocated(spark, data_dir)))
-    return stored.orderBy(F.col("total_co2_kg").desc_nulls_last())
+    return builds.store_project_mart(spark, wh, _allocated(spark, data_dir))
 
 
 def build_region_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     builds.invalidate_manifest(spark, wh)
-    stored = builds.store_region_mart(wh, marts.region_intensity(_allocated(spark, data_dir)))
-    return stored.orderBy(F.col("co2_per_project_kg").asc_nulls_first())
+    return builds.store_region_mart(wh, marts.region_intensity(_allocated(spark, data_dir)))
 
 
 def build_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,22 +122,28 @@ def forecast_scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the marts, then run all 36 checks on what was built and store
-    the graded report as ``data_quality_report``."""
+    """Run all 36 checks on the stored marts and store the graded report as
+    ``data_quality_report``.
+
+    The marts are first brought up to date with the inputs (rebuilt only if
+    an export file changed since they were built); the staged relations are
+    kept while the checks read them.
+    """
     wh = Warehouse(spark)
     raw = read_raw(spark, data_dir)
-    manifest = builds.input_manifest(raw)
-    b = builds.build(spark, raw, wh)
-    builds.record_manifest(wh, manifest)
-    rel = quality.Relations(
-        stg_sku_bills=b.stg_sku_bills,
-        stg_project_usage=b.stg_project_usage,
-        int_co2_allocated=b.int_co2_allocated,
-        mart_co2_by_project=b.mart_co2_by_project,
-        mart_co2_by_region=b.mart_co2_by_region,
-        mart_co2_forecast=b.mart_co2_forecast,
-    )
-    return wh.write(quality.quality_report(rel).coalesce(1), "data_quality_report")
+    builds.refresh(spark, raw, wh)
+    with reused(staging.stage_sku_bills(raw.bills)) as bills, reused(
+        staging.stage_project_usage(raw.usage, raw.lookup)
+    ) as usage:
+        rel = quality.Relations(
+            stg_sku_bills=bills,
+            stg_project_usage=usage,
+            int_co2_allocated=allocate_co2(usage, bills),
+            mart_co2_by_project=wh.read(builds.PROJECT_MART),
+            mart_co2_by_region=wh.read(builds.REGION_MART),
+            mart_co2_forecast=wh.read(builds.FORECAST_MART),
+        )
+        return wh.write(quality.quality_report(rel).coalesce(1), "data_quality_report")
 
 
 def check_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

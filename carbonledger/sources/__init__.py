@@ -9,7 +9,7 @@ from carbonledger.sources.readers import (
     read_table,
     table_path,
 )
-from carbonledger.sources.sinks import Warehouse, materialize, publish_view, scratch_root, warehouse_root
+from carbonledger.sources.sinks import Warehouse, materialize, publish_view, reused, scratch_root, warehouse_root
 
 __all__ = [
     "RawTables",
@@ -22,6 +22,7 @@ __all__ = [
     "Warehouse",
     "materialize",
     "publish_view",
+    "reused",
     "scratch_root",
     "warehouse_root",
 ]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonledger.config import DEFAULT, Parameters
-from carbonledger.functions import exact_sum, round_decimal
+from carbonledger.functions import micro_sum, round_micros
 from carbonledger.operators.allocation import allocate_co2
 from carbonledger.operators.marts import CO2, non_admin_regional
 from carbonledger.operators.staging import (
@@ -133,7 +133,7 @@ def region_running_totals(
 ) -> str:
     """Running allocated CO2 per (region, provider) as usage files arrive.
 
-    A stateful streaming aggregation: the state holds one exact decimal sum
+    A stateful streaming aggregation: the state holds one exact micro-kg sum
     and count per group (bounded by the number of region and provider
     pairs). Each micro-batch replaces the totals table with the complete
     current result, which makes a replayed batch harmless.
@@ -142,9 +142,9 @@ def region_running_totals(
     allocated = non_admin_regional(allocate_co2(usage, staged_bills), params)
     totals = allocated.groupBy("region", "provider").agg(
         F.count(F.lit(1)).alias("allocated_rows"),
-        exact_sum(CO2).alias("_sum"),
+        micro_sum(CO2).alias("_sum"),
     )
-    view = totals.select("region", "provider", "allocated_rows", round_decimal(F.col("_sum"), 6).alias("total_co2_kg"))
+    view = totals.select("region", "provider", "allocated_rows", round_micros(F.col("_sum"), 6).alias("total_co2_kg"))
     path = f"{root}/totals"
 
     def replace_totals(batch: DataFrame, _batch_id: int) -> None:
