@@ -98,3 +98,13 @@ def test_refresh_after_removed_marts_rebuilds(spark, warehouse):
     builds.invalidate_manifest(spark, warehouse)
     builds.refresh(spark, raw, warehouse)
     assert _stored(warehouse) == _expected_marts(raw)
+
+
+def test_both_rank_strategies_store_the_same_mart(spark, warehouse, data_root):
+    from carbonledger.sources import read_raw
+
+    raw = read_raw(spark, f"{data_root}/odd")
+    allocated = allocate_co2(staging.stage_project_usage(raw.usage, raw.lookup), staging.stage_sku_bills(raw.bills))
+    window = _rows(builds.store_project_mart(spark, warehouse, allocated))
+    distributed = _rows(builds.store_project_mart(spark, warehouse, allocated, small_rank_rows=0))
+    assert window == distributed

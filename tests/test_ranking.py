@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from carbonledger.operators.ranking import global_rank, share_of_total, top_k_per_group
+from carbonledger.operators.ranking import global_rank, share_of_total, share_within, top_k_per_group
 
 
 def _values(n, seed):
@@ -45,8 +45,9 @@ def test_global_rank_brute_force_definition(spark):
 
 def test_share_of_total(spark):
     df = spark.createDataFrame([(1, 1.0), (2, 3.0)], "id long, x double")
-    got = dict(df.select("id", share_of_total(df, "x", 4, scale=4).alias("p")).collect())
+    got = dict(df.select("id", share_of_total(df, "x", 4).alias("p")).collect())
     assert got == {1: 25.0, 2: 75.0}
+    assert dict(df.select("id", share_within("x", 4).alias("p")).collect()) == got
 
 
 def test_top_k_per_group_equals_brute_force(spark):
