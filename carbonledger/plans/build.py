@@ -1,10 +1,10 @@
 """The full build and the refresh after new export files arrive.
 
-``build`` stages both exports, computes the allocation once and keeps it
-(persisted) while the three marts are derived from it, so they are
-consistent with each other; a lost block is recomputed from the immutable
-inputs. Each mart replaces its table as a whole; rerunning after a failure
-therefore leaves exactly the tables of a clean run.
+``build`` stages both exports, writes the allocation once to the shared
+checkpoint folder and derives the three marts from that single stored
+allocation, so they are consistent with each other and a lost executor only
+costs a re-read. Each mart replaces its table as a whole; rerunning after a
+failure therefore leaves exactly the tables of a clean run.
 
 ``refresh`` records which export files (with row counts and checksums) the
 stored marts were built from. Shares, ranks and totals span the whole data
@@ -26,7 +26,7 @@ from carbonledger.config import DEFAULT, Parameters
 from carbonledger.operators.allocation import allocate_co2
 from carbonledger.operators.marts import footprint_from_totals, growth_forecast, project_totals, region_intensity
 from carbonledger.operators.staging import stage_project_usage, stage_sku_bills
-from carbonledger.sources import RawTables, Warehouse, materialize, reused
+from carbonledger.sources import RawTables, Warehouse, materialize
 
 PROJECT_MART = "mart_co2_by_project"
 REGION_MART = "mart_co2_by_region"
@@ -66,14 +66,15 @@ def store_project_mart(
 ) -> DataFrame:
     """Build the project footprint and store it, highest total first.
 
-    The grouped totals are computed once and kept while share and rank read
-    them. Their row count picks the rank strategy: a single window while the
+    The grouped totals are computed once and written to the checkpoint
+    folder, where share and rank read them. Their row count (from file
+    metadata) picks the rank strategy: a single window while the
     mart is small, the range-partitioned rank beyond ``small_rank_rows``.
     The table is range-partitioned and sorted on write.
     """
-    with reused(project_totals(allocated, params)) as totals:
-        mart = footprint_from_totals(totals, distributed_rank=totals.count() > small_rank_rows)
-        return wh.write(mart, PROJECT_MART, order_by=[F.col("total_co2_kg").desc_nulls_last()])
+    totals = materialize(spark, project_totals(allocated, params), "project_totals")
+    mart = footprint_from_totals(totals, distributed_rank=totals.count() > small_rank_rows)
+    return wh.write(mart, PROJECT_MART, order_by=[F.col("total_co2_kg").desc_nulls_last()])
 
 
 def store_region_mart(wh: Warehouse, mart: DataFrame) -> DataFrame:
@@ -94,20 +95,21 @@ def build(
 ) -> Build:
     """Stage, allocate once, and store the three marts.
 
-    The allocation is kept for the duration of the build, so all three marts
-    read the same computed rows.
+    The allocation is written once to the shared checkpoint folder and all
+    three marts read those files: one computation, the same rows for every
+    mart, and a lost executor costs a re-read rather than a recomputation.
     """
     bills = stage_sku_bills(raw.bills, params)
     usage = stage_project_usage(raw.usage, raw.lookup, params)
-    with reused(allocate_co2(usage, bills)) as allocated:
-        return Build(
-            stg_sku_bills=bills,
-            stg_project_usage=usage,
-            int_co2_allocated=allocated,
-            mart_co2_by_project=store_project_mart(spark, wh, allocated, params),
-            mart_co2_by_region=store_region_mart(wh, region_intensity(allocated, params)),
-            mart_co2_forecast=store_forecast(wh, growth_forecast(allocated, params)),
-        )
+    allocated = materialize(spark, allocate_co2(usage, bills), "int_co2_allocated")
+    return Build(
+        stg_sku_bills=bills,
+        stg_project_usage=usage,
+        int_co2_allocated=allocated,
+        mart_co2_by_project=store_project_mart(spark, wh, allocated, params),
+        mart_co2_by_region=store_region_mart(wh, region_intensity(allocated, params)),
+        mart_co2_forecast=store_forecast(wh, growth_forecast(allocated, params)),
+    )
 
 
 def stored_row_counts(wh: Warehouse) -> DataFrame:

@@ -23,7 +23,6 @@ from carbonledger.sources import (
     publish_view,
     read_export,
     read_raw,
-    reused,
     table_path,
 )
 from carbonledger.sources import schemas
@@ -126,24 +125,22 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``data_quality_report``.
 
     The marts are first brought up to date with the inputs (rebuilt only if
-    an export file changed since they were built); the staged relations are
-    kept while the checks read them.
+    an export file changed since they were built).
     """
     wh = Warehouse(spark)
     raw = read_raw(spark, data_dir)
     builds.refresh(spark, raw, wh)
-    with reused(staging.stage_sku_bills(raw.bills)) as bills, reused(
-        staging.stage_project_usage(raw.usage, raw.lookup)
-    ) as usage:
-        rel = quality.Relations(
-            stg_sku_bills=bills,
-            stg_project_usage=usage,
-            int_co2_allocated=allocate_co2(usage, bills),
-            mart_co2_by_project=wh.read(builds.PROJECT_MART),
-            mart_co2_by_region=wh.read(builds.REGION_MART),
-            mart_co2_forecast=wh.read(builds.FORECAST_MART),
-        )
-        return wh.write(quality.quality_report(rel).coalesce(1), "data_quality_report")
+    bills = staging.stage_sku_bills(raw.bills)
+    usage = staging.stage_project_usage(raw.usage, raw.lookup)
+    rel = quality.Relations(
+        stg_sku_bills=bills,
+        stg_project_usage=usage,
+        int_co2_allocated=allocate_co2(usage, bills),
+        mart_co2_by_project=wh.read(builds.PROJECT_MART),
+        mart_co2_by_region=wh.read(builds.REGION_MART),
+        mart_co2_forecast=wh.read(builds.FORECAST_MART),
+    )
+    return wh.write(quality.quality_report(rel).coalesce(1), "data_quality_report")
 
 
 def check_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +222,10 @@ def region_intensity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_questions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    allocated = materialize(spark, _allocated(spark, data_dir), "int_co2_allocated")
+    """One row from three small aggregates of the allocation. Each reads the
+    allocation on its own: it is a pipelined scan with broadcast joins,
+    cheaper to recompute in parallel than to store and share."""
+    allocated = _allocated(spark, data_dir)
     return insights.business_questions_summary(
         insights.co2_by_usage_category(allocated),
         insights.region_intensity_gap(marts.region_intensity(allocated)),
@@ -234,7 +234,7 @@ def business_questions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def green_routing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    allocated = materialize(spark, _allocated(spark, data_dir), "int_co2_allocated")
+    allocated = _allocated(spark, data_dir)
     return insights.green_routing_forecast(marts.region_intensity(allocated), marts.growth_forecast(allocated))
 
 

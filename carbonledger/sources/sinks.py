@@ -10,19 +10,14 @@
   go to the cluster's shared checkpoint folder (``spark.checkpoint.dir``);
   when the session names none, a folder under the warehouse is registered
   as the checkpoint folder.
-* Within one job, a relation read by several steps is persisted (memory,
-  spilling to disk) for the duration of the job; a lost block is recomputed
-  from its short lineage over immutable inputs, so every reader sees the
-  same rows.
+* A relation that is only scanned and joined to broadcast tables is cheap
+  to recompute; jobs read it again rather than store it.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -89,16 +84,6 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-@contextmanager
-def reused(df: DataFrame) -> Iterator[DataFrame]:
-    """Persist ``df`` while the block runs, then release it."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Name a relation for later steps and SQL users without storing it."""
     df.createOrReplaceTempView(name)
