@@ -350,3 +350,87 @@ def project_emission_quantiles(
         .select(F.explode(F.arrays_zip(qs.alias("quantile"), F.col("_q").alias("total_co2_kg"))).alias("_z"))
         .select(F.col("_z.quantile").alias("quantile"), F.col("_z.total_co2_kg").alias("total_co2_kg"))
     )
+
+
+# --- data problems that shift emissions between labels ------------------------
+
+
+def region_spelling_variants(raw_usage: DataFrame, lookup: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
+    """Cleaned usage regions that miss the lookup only through their spelling.
+
+    A region counts when it equals no ``region_id`` exactly, but its
+    normalised form -- lower case, the suffix removed in any case, outer
+    blanks trimmed -- equals the normalised form of a lookup id. These rows
+    are labelled ``Unknown`` although their region is known. One row per
+    cleaned region with the usage it carries; staging rules apply (lines
+    without project or share are left out).
+    """
+
+    def norm(c):
+        return F.trim(F.replace(F.lower(c), F.lit(params.region_suffix.lower()), F.lit("")))
+
+    usage = complete_usage(raw_usage).select(
+        clean_region("region", params.region_suffix).alias("region"),
+        norm(F.col("region")).alias("normalized_region"),
+        F.col("product").alias("project_id"),
+        (F.col("emissions_pct_of_total") / F.lit(100.0)).alias("usage_pct_of_total"),
+    )
+    exact = lookup.select(F.col("region_id").alias("_rid"))
+    normalized = lookup.groupBy(norm(F.col("region_id")).alias("_nid")).agg(F.count(F.lit(1)).alias("_n"))
+    misses = usage.join(exact, usage["region"] == exact["_rid"], "left_anti")
+    fixable = misses.join(normalized, misses["normalized_region"] == normalized["_nid"], "left_semi")
+    return fixable.groupBy("region", "normalized_region").agg(
+        F.count(F.lit(1)).alias("usage_rows"),
+        F.count_distinct("project_id").alias("projects"),
+        (F.sum("usage_pct_of_total") * F.lit(100)).alias("share_pct"),
+    )
+
+
+def duplicate_usage_lines(raw_usage: DataFrame) -> DataFrame:
+    """Usage lines that occur more than once inside the same export file.
+
+    All seven columns are compared (NULLs equal). ``extra_pct`` is the
+    percent the repeats add on top of one copy -- shares the bag semantics
+    count again. Cross-file redeliveries are ``redelivered_usage_rows``.
+    """
+    return (
+        raw_usage.groupBy(*raw_usage.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") >= 2)
+        .select(
+            "provider",
+            "product",
+            "sku_description",
+            "region",
+            F.col("emissions_pct_of_total").alias("pct"),
+            "source_file",
+            "loaded_at",
+            "copies",
+            (F.col("emissions_pct_of_total") * (F.col("copies") - F.lit(1))).alias("extra_pct"),
+        )
+    )
+
+
+def regional_exclusions(allocated: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
+    """Allocated CO2 that the regional views leave out, by reason.
+
+    The project mart counts every allocation row; the region mart and the
+    zone view drop admin rows (``admin_project``), the internal region
+    (``excluded_region``) and rows without a region (``null_region``), so
+    their totals are smaller. The forecast drops only admin rows.
+    """
+    reason = (
+        F.when(F.col("is_admin_project"), F.lit("admin_project"))
+        .when(F.col("region").isNull(), F.lit("null_region"))
+        .when(F.col("region") == F.lit(params.excluded_region), F.lit("excluded_region"))
+    )
+    return (
+        allocated.select(reason.alias("reason"), "project_id", CO2)
+        .where(F.col("reason").isNotNull())
+        .groupBy("reason")
+        .agg(
+            F.count(F.lit(1)).alias("allocated_rows"),
+            F.count_distinct("project_id").alias("projects"),
+            round_micros(micro_sum(CO2), 6).alias("co2_kg"),
+        )
+    )

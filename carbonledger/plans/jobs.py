@@ -287,3 +287,16 @@ def billed_emissions_by_category(spark: SparkSession, data_dir: str) -> DataFram
 
 def project_emission_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.project_emission_quantiles(marts.project_totals(_allocated(spark, data_dir)))
+
+
+def region_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw(spark, data_dir)
+    return insights.region_spelling_variants(raw.usage, raw.lookup)
+
+
+def duplicate_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.duplicate_usage_lines(read_raw(spark, data_dir).usage)
+
+
+def regional_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.regional_exclusions(_allocated(spark, data_dir))
