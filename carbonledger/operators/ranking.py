@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonledger.functions import micro_sum, micros, micros_to_double, round_half_away
+from carbonledger.sources.sinks import materialize
 
 
 def share_of_total(df: DataFrame, value: str, places: int = 4) -> Column:
@@ -59,13 +60,18 @@ def global_rank(
     the bounds, as for a sort) into ``buckets`` contiguous value ranges --
     by default the shuffle partition count. Each range is ranked on its own;
     the per-range offsets are a table of at most ``buckets`` rows, the only
-    data that is broadcast.
+    data that is broadcast. The range assignment is written once to the
+    checkpoint folder: ranks inside a range and the sizes of earlier ranges
+    must come from the same assignment, and a sampled range split is not
+    guaranteed to repeat if computed twice.
     """
     spark = df.sparkSession
     n = max(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     order = F.col("_v").desc_nulls_last() if descending else F.col("_v").asc_nulls_first()
     counts = df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(n, order).withColumn("_b", F.spark_partition_id())
+    ranged = materialize(
+        spark, counts.repartitionByRange(n, order).withColumn("_b", F.spark_partition_id()), "rank_ranges"
+    )
     before_in_range = F.coalesce(
         F.sum("_n").over(Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),

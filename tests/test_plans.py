@@ -35,7 +35,7 @@ def test_marts_run_without_python(allocated, build):
 
 
 def test_project_rank_is_range_partitioned(allocated):
-    plan = _plan(marts.project_footprint(allocated))
-    # no SQL rank() window over all project rows; distinct totals are range-partitioned instead
+    plan = _plan(marts.project_footprint(allocated, distributed_rank=True))
+    # no SQL rank() window over all project rows; ranks come from the stored range assignment
     assert "rank(" not in plan.lower()
-    assert "rangepartitioning" in plan
+    assert "rank_ranges" in plan
