@@ -38,4 +38,4 @@ def test_project_rank_is_range_partitioned(allocated):
     plan = _plan(marts.project_footprint(allocated, distributed_rank=True))
     # no SQL rank() window over all project rows; ranks come from the stored range assignment
     assert "rank(" not in plan.lower()
-    assert "rank_ranges" in plan
+    assert "_b:int" in plan
