@@ -7,6 +7,7 @@ from carbonledger.sources.readers import (
     read_export,
     read_raw,
     read_table,
+    rename_columns,
     table_path,
 )
 from carbonledger.sources.sinks import Warehouse, materialize, publish_view, scratch_root, warehouse_root
@@ -18,6 +19,7 @@ __all__ = [
     "read_export",
     "read_raw",
     "read_table",
+    "rename_columns",
     "table_path",
     "Warehouse",
     "materialize",

@@ -97,3 +97,15 @@ def load_region_lookup(spark: SparkSession, path: str, fmt: str = "parquet") ->
     if fmt == "csv":
         return spark.read.csv(path, schema=schemas.REGION_LOOKUP, header=True, enforceSchema=False, mode="FAILFAST")
     return spark.read.schema(schemas.REGION_LOOKUP).parquet(path)
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select the mapped columns under their new names, in mapping order.
+
+    Names with blanks or symbols (``Emissions kgCO2 % of total emissions``)
+    are quoted, so export headers can be used as they are.
+    """
+    missing = [old for old in mapping if old not in df.columns]
+    if missing:
+        raise SchemaMismatchError(f"columns {missing} not found among {df.columns}")
+    return df.select(*[df[f"`{old}`"].alias(new) for old, new in mapping.items()])

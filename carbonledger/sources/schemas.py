@@ -47,3 +47,20 @@ SCHEMAS = {
     USAGE_TABLE: PROJECT_USAGE_EXPORT,
     LOOKUP_TABLE: REGION_LOOKUP,
 }
+
+# Column headers of the provider's original export files, mapped to the
+# snake-case names used here. The header texts must match the exports exactly.
+BILL_EXPORT_HEADERS = {
+    "provider": "provider",
+    "SKU Description": "sku_description",
+    "Usage category": "usage_category",
+    "Product category": "product_category",
+    "Total emissions kgCO2": "total_emissions_kgco2",
+}
+USAGE_EXPORT_HEADERS = {
+    "provider": "provider",
+    "Product": "product",
+    "SKU Description": "sku_description",
+    "Region": "region",
+    "Emissions kgCO2 % of total emissions": "emissions_pct_of_total",
+}
