@@ -26,7 +26,7 @@ from carbonledger.config import DEFAULT, Parameters
 from carbonledger.operators.allocation import allocate_co2
 from carbonledger.operators.marts import footprint_from_totals, growth_forecast, project_totals, region_intensity
 from carbonledger.operators.staging import stage_project_usage, stage_sku_bills
-from carbonledger.sources import RawTables, Warehouse, materialize
+from carbonledger.sources import RawTables, Scratch, Warehouse, scratch_space
 
 PROJECT_MART = "mart_co2_by_project"
 REGION_MART = "mart_co2_by_region"
@@ -58,21 +58,21 @@ class Build:
 
 
 def store_project_mart(
-    spark: SparkSession,
     wh: Warehouse,
+    scratch: Scratch,
     allocated: DataFrame,
     params: Parameters = DEFAULT,
     small_rank_rows: int = SMALL_RANK_ROWS,
 ) -> DataFrame:
     """Build the project footprint and store it, highest total first.
 
-    The grouped totals are computed once and written to the checkpoint
-    folder, where share and rank read them. Their row count (from file
+    The grouped totals are computed once and written as a scratch table,
+    where share and rank read them. Their row count (from file
     metadata) picks the rank strategy: a single window while the
     mart is small, the range-partitioned rank beyond ``small_rank_rows``.
     The table is range-partitioned and sorted on write.
     """
-    totals = materialize(spark, project_totals(allocated, params), "project_totals")
+    totals = scratch.keep(project_totals(allocated, params), "project_totals")
     mart = footprint_from_totals(totals, distributed_rank=totals.count() > small_rank_rows)
     return wh.write(mart, PROJECT_MART, order_by=[F.col("total_co2_kg").desc_nulls_last()])
 
@@ -91,22 +91,24 @@ def build(
     spark: SparkSession,
     raw: RawTables,
     wh: Warehouse,
+    scratch: Scratch,
     params: Parameters = DEFAULT,
 ) -> Build:
     """Stage, allocate once, and store the three marts.
 
-    The allocation is written once to the shared checkpoint folder and all
-    three marts read those files: one computation, the same rows for every
-    mart, and a lost executor costs a re-read rather than a recomputation.
+    The allocation is written once to the shared checkpoint folder (as a
+    table of ``scratch``) and all three marts read those files: one
+    computation, the same rows for every mart, and a lost executor costs a
+    re-read rather than a recomputation.
     """
     bills = stage_sku_bills(raw.bills, params)
     usage = stage_project_usage(raw.usage, raw.lookup, params)
-    allocated = materialize(spark, allocate_co2(usage, bills), "int_co2_allocated")
+    allocated = scratch.keep(allocate_co2(usage, bills), "int_co2_allocated")
     return Build(
         stg_sku_bills=bills,
         stg_project_usage=usage,
         int_co2_allocated=allocated,
-        mart_co2_by_project=store_project_mart(spark, wh, allocated, params),
+        mart_co2_by_project=store_project_mart(wh, scratch, allocated, params),
         mart_co2_by_region=store_region_mart(wh, region_intensity(allocated, params)),
         mart_co2_forecast=store_forecast(wh, growth_forecast(allocated, params)),
     )
@@ -163,9 +165,10 @@ def full_build(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Param
     The record is taken before the build, so files landing meanwhile count
     as new for the next refresh.
     """
-    manifest = materialize(spark, input_manifest(raw), "input_manifest")
-    build(spark, raw, wh, params)
-    record_manifest(wh, manifest)
+    with scratch_space(spark) as scratch:
+        manifest = scratch.keep(input_manifest(raw), "input_manifest")
+        build(spark, raw, wh, scratch, params)
+        record_manifest(wh, manifest)
     return stored_row_counts(wh)
 
 
@@ -175,9 +178,10 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
 
 def refresh(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Parameters = DEFAULT) -> DataFrame:
     """Bring the stored marts up to date with every loaded export file."""
-    current = materialize(spark, input_manifest(raw), "input_manifest")
-    up_to_date = all(wh.exists(m) for m in MARTS) and wh.exists(MANIFEST) and _same(current, wh.read(MANIFEST))
-    if not up_to_date:
-        build(spark, raw, wh, params)
-        record_manifest(wh, current)
+    with scratch_space(spark) as scratch:
+        current = scratch.keep(input_manifest(raw), "input_manifest")
+        up_to_date = all(wh.exists(m) for m in MARTS) and wh.exists(MANIFEST) and _same(current, wh.read(MANIFEST))
+        if not up_to_date:
+            build(spark, raw, wh, scratch, params)
+            record_manifest(wh, current)
     return stored_row_counts(wh)

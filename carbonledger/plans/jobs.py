@@ -23,6 +23,7 @@ from carbonledger.sources import (
     publish_view,
     read_export,
     read_raw,
+    scratch_space,
     table_path,
 )
 from carbonledger.sources import schemas
@@ -82,7 +83,8 @@ def allocate_co2_to_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_project_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     builds.invalidate_manifest(spark, wh)
-    return builds.store_project_mart(spark, wh, _allocated(spark, data_dir))
+    with scratch_space(spark) as scratch:
+        return builds.store_project_mart(wh, scratch, _allocated(spark, data_dir))
 
 
 def build_region_intensity(spark: SparkSession, data_dir: str) -> DataFrame:

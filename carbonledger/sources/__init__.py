@@ -10,7 +10,15 @@ from carbonledger.sources.readers import (
     rename_columns,
     table_path,
 )
-from carbonledger.sources.sinks import Warehouse, materialize, publish_view, scratch_root, warehouse_root
+from carbonledger.sources.sinks import (
+    Scratch,
+    Warehouse,
+    materialize,
+    publish_view,
+    scratch_root,
+    scratch_space,
+    warehouse_root,
+)
 
 __all__ = [
     "RawTables",
@@ -21,7 +29,9 @@ __all__ = [
     "read_table",
     "rename_columns",
     "table_path",
+    "Scratch",
     "Warehouse",
+    "scratch_space",
     "materialize",
     "publish_view",
     "scratch_root",

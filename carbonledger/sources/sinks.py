@@ -17,6 +17,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,6 +86,42 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Scratch:
+    """Scratch tables of one run, removed together when the run is done.
+
+    Only folders this object created are removed, and only after the run's
+    results are stored elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{scratch_root(self.spark)}/carbonledger/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def clear(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        self.paths.clear()
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch tables for the duration of a block."""
+    scratch = Scratch(spark)
+    try:
+        yield scratch
+    finally:
+        scratch.clear()
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Name a relation for later steps and SQL users without storing it."""
     df.createOrReplaceTempView(name)

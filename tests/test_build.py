@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import os
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ import fixtures as fx
 from carbonledger.operators import marts, staging
 from carbonledger.operators.allocation import allocate_co2
 from carbonledger.plans import build as builds
-from carbonledger.sources import schemas
+from carbonledger.sources import schemas, scratch_space
 
 
 def _rows(df):
@@ -105,6 +106,10 @@ def test_both_rank_strategies_store_the_same_mart(spark, warehouse, data_root):
 
     raw = read_raw(spark, f"{data_root}/odd")
     allocated = allocate_co2(staging.stage_project_usage(raw.usage, raw.lookup), staging.stage_sku_bills(raw.bills))
-    window = _rows(builds.store_project_mart(spark, warehouse, allocated))
-    distributed = _rows(builds.store_project_mart(spark, warehouse, allocated, small_rank_rows=0))
+    with scratch_space(spark) as scratch:
+        window = _rows(builds.store_project_mart(warehouse, scratch, allocated))
+        distributed = _rows(builds.store_project_mart(warehouse, scratch, allocated, small_rank_rows=0))
+        kept = list(scratch.paths)
+        assert all(os.path.exists(p.removeprefix("file:")) for p in kept)
     assert window == distributed
+    assert kept and not any(os.path.exists(p.removeprefix("file:")) for p in kept)
