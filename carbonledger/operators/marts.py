@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carbonledger.config import DEFAULT, Parameters
 from carbonledger.functions import micro_sum, micros, micros_to_double, round_half_away, round_micros
 from carbonledger.operators.ranking import global_rank, share_of_total, share_within, small_rank
+from carbonledger.sources.sinks import Scratch
 
 CO2 = "co2_allocated_kgco2"
 
@@ -114,6 +115,7 @@ def footprint_from_totals(
     totals: DataFrame,
     distributed_rank: bool = True,
     rank_buckets: int | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Share and rank over already grouped project totals.
 
@@ -124,7 +126,9 @@ def footprint_from_totals(
     """
     if distributed_rank:
         with_share = totals.withColumn("pct_of_total_co2", share_of_total(totals, "total_co2_kg", 4))
-        ranked = global_rank(with_share, "total_co2_kg", out="co2_rank", descending=True, buckets=rank_buckets)
+        ranked = global_rank(
+            with_share, "total_co2_kg", out="co2_rank", descending=True, buckets=rank_buckets, scratch=scratch
+        )
     else:
         ranked = totals.select(
             "*",

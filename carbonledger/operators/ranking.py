@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonledger.functions import micro_sum, micros, micros_to_double, round_half_away
-from carbonledger.sources.sinks import materialize
+from carbonledger.sources.sinks import Scratch, materialize
 
 
 def share_of_total(df: DataFrame, value: str, places: int = 4) -> Column:
@@ -52,6 +52,7 @@ def global_rank(
     out: str = "rank",
     descending: bool = True,
     buckets: int | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Append ``out``: SQL ``rank()`` over all rows ordered by ``value``.
 
@@ -63,15 +64,15 @@ def global_rank(
     data that is broadcast. The range assignment is written once to the
     checkpoint folder: ranks inside a range and the sizes of earlier ranges
     must come from the same assignment, and a sampled range split is not
-    guaranteed to repeat if computed twice.
+    guaranteed to repeat if computed twice. With ``scratch`` the table is
+    removed together with the caller's other scratch tables.
     """
     spark = df.sparkSession
     n = max(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     order = F.col("_v").desc_nulls_last() if descending else F.col("_v").asc_nulls_first()
     counts = df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = materialize(
-        spark, counts.repartitionByRange(n, order).withColumn("_b", F.spark_partition_id()), "rank_ranges"
-    )
+    assigned = counts.repartitionByRange(n, order).withColumn("_b", F.spark_partition_id())
+    ranged = scratch.keep(assigned, "rank_ranges") if scratch else materialize(spark, assigned, "rank_ranges")
     before_in_range = F.coalesce(
         F.sum("_n").over(Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),

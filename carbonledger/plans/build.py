@@ -73,7 +73,7 @@ def store_project_mart(
     The table is range-partitioned and sorted on write.
     """
     totals = scratch.keep(project_totals(allocated, params), "project_totals")
-    mart = footprint_from_totals(totals, distributed_rank=totals.count() > small_rank_rows)
+    mart = footprint_from_totals(totals, distributed_rank=totals.count() > small_rank_rows, scratch=scratch)
     return wh.write(mart, PROJECT_MART, order_by=[F.col("total_co2_kg").desc_nulls_last()])
 
 
