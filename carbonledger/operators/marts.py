@@ -303,3 +303,112 @@ def forecast_scenarios(
         cols["optimistic_co2_target_kg"].alias("optimistic_co2_target_kg"),
         cols["co2_savings_green_routing_kg"].alias("co2_savings_green_routing_kg"),
     )
+
+
+# --- marts from an additive allocation state ----------------------------------
+
+# Grain of the allocation state: fine enough to derive every mart exactly.
+STATE_KEYS = [
+    "project_id",
+    "region",
+    "is_admin_project",
+    "provider",
+    "geographic_zone",
+    "timezone",
+    "sku_description",
+]
+_STATE_SUMS = ["co2_micros"] + [f"{_category_column(c)[:-3]}_micros" for c in DEFAULT.categories]
+
+
+def allocation_state(allocated: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
+    """Exact, additive summary of allocation rows at the state grain.
+
+    Micro-kg sums (total and one per category), the uncategorized flag and
+    the row count. Two states of disjoint rows merge by adding their sums
+    (:func:`merge_states`), so new usage can be folded in without re-reading
+    old usage.
+    """
+    in_cat = [
+        F.sum(F.when(F.col("usage_category") == F.lit(c), micros(CO2)).otherwise(F.lit(0))).alias(name)
+        for c, name in zip(params.categories, _STATE_SUMS[1:])
+    ]
+    return allocated.groupBy(*STATE_KEYS).agg(
+        micro_sum(CO2).alias("co2_micros"),
+        *in_cat,
+        F.bool_or("is_uncategorized").alias("is_uncategorized"),
+        F.count(F.lit(1)).alias("allocated_rows"),
+    )
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """Collapse a union of states into one row per state key."""
+    return states.groupBy(*STATE_KEYS).agg(
+        *[F.sum(c).alias(c) for c in _STATE_SUMS],
+        F.bool_or("is_uncategorized").alias("is_uncategorized"),
+        F.sum("allocated_rows").alias("allocated_rows"),
+    )
+
+
+def project_totals_from_state(state: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
+    """:func:`project_totals`, computed from an allocation state."""
+    return state.groupBy(*PROJECT_KEYS).agg(
+        round_micros(F.sum("co2_micros"), 4).alias("total_co2_kg"),
+        *[
+            round_micros(F.sum(name), 4).alias(_category_column(c))
+            for c, name in zip(params.categories, _STATE_SUMS[1:])
+        ],
+        F.count_distinct("sku_description").alias("sku_count"),
+        F.bool_or("is_uncategorized").alias("has_uncategorized_skus"),
+    )
+
+
+def region_intensity_from_state(state: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
+    """:func:`region_intensity`, computed from an allocation state."""
+    split = [(c, n) for c, n in zip(params.categories, _STATE_SUMS[1:]) if c != "Other"]
+    grouped = non_admin_regional(state, params).groupBy(*REGION_KEYS).agg(
+        F.sum("co2_micros").alias("_sum"),
+        F.count_distinct("project_id").alias("project_count"),
+        F.count_distinct("sku_description").alias("sku_count"),
+        *[round_micros(F.sum(n), 2).alias(_category_column(c)) for c, n in split],
+    )
+    stats = grouped.select(
+        *REGION_KEYS,
+        round_micros(F.col("_sum"), 2).alias("total_co2_kg"),
+        "project_count",
+        "sku_count",
+        round_half_away(micros_to_double(F.col("_sum")) / F.col("project_count"), 4).alias("co2_per_project_kg"),
+        *[_category_column(c) for c, _ in split],
+    )
+    return stats.select(
+        "*",
+        share_within("total_co2_kg", 4).alias("pct_of_total_co2"),
+        small_rank("co2_per_project_kg", descending=False).alias("greenness_rank"),
+    ).withColumn("greenness", greenness_label(F.col("greenness_rank"), params)).select(*REGION_COLUMNS)
+
+
+def growth_forecast_from_state(state: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
+    """:func:`growth_forecast`, computed from an allocation state."""
+    base = state.where(~F.col("is_admin_project")).agg(
+        F.count_distinct("project_id").alias("current_projects"),
+        F.sum("co2_micros").alias("_sum"),
+    )
+    baseline = base.select(
+        "current_projects",
+        round_micros(F.col("_sum"), 4).alias("current_total_co2_kg"),
+        round_half_away(F.try_divide(micros_to_double(F.col("_sum")), F.col("current_projects")), 4).alias(
+            "avg_co2_per_project_kg"
+        ),
+    )
+    cols = forecast_columns(params.growth, params.efficiency)
+    return baseline.select(
+        "current_projects",
+        "current_total_co2_kg",
+        "avg_co2_per_project_kg",
+        cols["projected_projects"].alias("projected_projects_20pct_growth"),
+        cols["new_projects"].alias("new_projects"),
+        cols["projected_co2_kg"].alias("projected_co2_kg"),
+        cols["co2_increase_kg"].alias("co2_increase_kg"),
+        cols["growth_pct"].alias("growth_pct"),
+        cols["optimistic_co2_target_kg"].alias("optimistic_co2_target_kg"),
+        cols["co2_savings_green_routing_kg"].alias("co2_savings_green_routing_kg"),
+    )

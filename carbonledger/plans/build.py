@@ -1,20 +1,24 @@
 """The full build and the refresh after new export files arrive.
 
-``build`` stages both exports, writes the allocation once to the shared
-checkpoint folder and derives the three marts from that single stored
-allocation, so they are consistent with each other and a lost executor only
-costs a re-read. Each mart replaces its table as a whole; rerunning after a
+``build`` stages both exports, computes the allocation once, stores its
+exact summary (the allocation state) and derives the three marts from that
+single stored state, so they are consistent with each other and a lost
+executor only costs a re-read. Each mart replaces its table as a whole; rerunning after a
 failure therefore leaves exactly the tables of a clean run.
 
 ``refresh`` records which export files (with row counts and checksums) the
-stored marts were built from. Shares, ranks and totals span the whole data
-set, so any new, changed or removed file means a rebuild of all three
-marts; an unchanged input is a no-op. The record is written only after all
-marts are stored, so a stop mid-run simply leads to a rebuild on rerun.
+stored marts were built from. Unchanged inputs are a no-op; new usage files
+alone are allocated on their own and added to the stored allocation state,
+from which the marts (whose shares and ranks span the whole data set) are
+derived again; a changed bill or lookup, or a changed or removed usage file,
+means a full build. The record is written only after the marts are stored,
+so a stop mid-run is followed by the same work on rerun: an increment
+rewrites its own batch, named after its files.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,7 +28,13 @@ from pyspark.sql import types as T
 
 from carbonledger.config import DEFAULT, Parameters
 from carbonledger.operators.allocation import allocate_co2
-from carbonledger.operators.marts import footprint_from_totals, growth_forecast, project_totals, region_intensity
+from carbonledger.operators.marts import (
+    allocation_state,
+    footprint_from_totals,
+    growth_forecast_from_state,
+    project_totals_from_state,
+    region_intensity_from_state,
+)
 from carbonledger.operators.staging import stage_project_usage, stage_sku_bills
 from carbonledger.sources import RawTables, Scratch, Warehouse, scratch_space
 
@@ -33,6 +43,7 @@ REGION_MART = "mart_co2_by_region"
 FORECAST_MART = "mart_co2_forecast"
 MARTS = (PROJECT_MART, REGION_MART, FORECAST_MART)
 MANIFEST = "_consumed_exports"
+STATE = "_allocation_state"
 # Up to this many project rows, one window ranks them; above it the rank is
 # computed over range partitions so no task holds every row.
 SMALL_RANK_ROWS = 2_000_000
@@ -60,20 +71,20 @@ class Build:
 def store_project_mart(
     wh: Warehouse,
     scratch: Scratch,
-    allocated: DataFrame,
-    params: Parameters = DEFAULT,
+    totals: DataFrame,
     small_rank_rows: int = SMALL_RANK_ROWS,
 ) -> DataFrame:
-    """Build the project footprint and store it, highest total first.
-
-    The grouped totals are computed once and written as a scratch table,
-    where share and rank read them. Their row count (from file
-    metadata) picks the rank strategy: a single window while the
-    mart is small, the range-partitioned rank beyond ``small_rank_rows``.
-    The table is range-partitioned and sorted on write.
+    """Share and rank the grouped project totals and store the mart, highest
+    total first.
+
+    The totals are written once as a scratch table, where share and rank
+    read them. Their row count (from file metadata) picks the rank strategy:
+    a single window while the mart is small, the range-partitioned rank
+    beyond ``small_rank_rows``. The table is range-partitioned and sorted on
+    write.
     """
-    totals = scratch.keep(project_totals(allocated, params), "project_totals")
-    mart = footprint_from_totals(totals, distributed_rank=totals.count() > small_rank_rows, scratch=scratch)
+    kept = scratch.keep(totals, "project_totals")
+    mart = footprint_from_totals(kept, distributed_rank=kept.count() > small_rank_rows, scratch=scratch)
     return wh.write(mart, PROJECT_MART, order_by=[F.col("total_co2_kg").desc_nulls_last()])
 
 
@@ -87,6 +98,29 @@ def store_forecast(wh: Warehouse, forecast: DataFrame) -> DataFrame:
     return wh.write(forecast.coalesce(1), FORECAST_MART)
 
 
+def store_marts(wh: Warehouse, scratch: Scratch, state: DataFrame, params: Parameters = DEFAULT) -> tuple:
+    """Derive and store the three marts from the stored allocation state."""
+    return (
+        store_project_mart(wh, scratch, project_totals_from_state(state, params)),
+        store_region_mart(wh, region_intensity_from_state(state, params)),
+        store_forecast(wh, growth_forecast_from_state(state, params)),
+    )
+
+
+def write_state(wh: Warehouse, state: DataFrame, batch: str, replace_all: bool) -> DataFrame:
+    """Store an allocation state batch and return the whole stored state.
+
+    Batches are partitions of one table. A full build replaces every batch;
+    an increment writes (or, on a rerun, rewrites) only its own batch.
+    """
+    out = state.withColumn("batch", F.lit(batch)).write.partitionBy("batch")
+    if replace_all:
+        out.mode("overwrite").parquet(wh.location(STATE))
+    else:
+        out.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(wh.location(STATE))
+    return wh.read(STATE)
+
+
 def build(
     spark: SparkSession,
     raw: RawTables,
@@ -94,23 +128,25 @@ def build(
     scratch: Scratch,
     params: Parameters = DEFAULT,
 ) -> Build:
-    """Stage, allocate once, and store the three marts.
+    """Stage, allocate once, store the allocation state and the three marts.
 
-    The allocation is written once to the shared checkpoint folder (as a
-    table of ``scratch``) and all three marts read those files: one
-    computation, the same rows for every mart, and a lost executor costs a
-    re-read rather than a recomputation.
+    The allocation is computed once, summarised exactly into the allocation
+    state (micro-kg sums per project, region, provider, zone and SKU) and
+    stored; all three marts read that stored state, so they come from one
+    consistent allocation and a lost executor costs a re-read.
     """
     bills = stage_sku_bills(raw.bills, params)
     usage = stage_project_usage(raw.usage, raw.lookup, params)
-    allocated = scratch.keep(allocate_co2(usage, bills), "int_co2_allocated")
+    allocated = allocate_co2(usage, bills)
+    state = write_state(wh, allocation_state(allocated, params), "full", replace_all=True)
+    project, region, forecast = store_marts(wh, scratch, state, params)
     return Build(
         stg_sku_bills=bills,
         stg_project_usage=usage,
         int_co2_allocated=allocated,
-        mart_co2_by_project=store_project_mart(wh, scratch, allocated, params),
-        mart_co2_by_region=store_region_mart(wh, region_intensity(allocated, params)),
-        mart_co2_forecast=store_forecast(wh, growth_forecast(allocated, params)),
+        mart_co2_by_project=project,
+        mart_co2_by_region=region,
+        mart_co2_forecast=forecast,
     )
 
 
@@ -176,12 +212,61 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+def _usage_part(manifest: DataFrame, usage: bool) -> DataFrame:
+    cond = F.col("table_name") == F.lit("project_usage_export")
+    return manifest.where(cond if usage else ~cond)
+
+
+def _increment(
+    spark: SparkSession,
+    raw: RawTables,
+    wh: Warehouse,
+    scratch: Scratch,
+    current: DataFrame,
+    stored: DataFrame,
+    params: Parameters,
+) -> bool:
+    """Fold newly arrived usage files into the stored state, if possible.
+
+    Possible when the bill and the lookup are unchanged and every usage file
+    seen before is still there unchanged: each usage row's allocation depends
+    only on the row, its SKU's bill total and the lookup, so the new rows'
+    state simply adds to the old. Returns False when a full build is needed.
+    """
+    if not _same(_usage_part(current, False), _usage_part(stored, False)):
+        return False
+    old_usage, new_usage = _usage_part(stored, True), _usage_part(current, True)
+    if not old_usage.exceptAll(new_usage).isEmpty():
+        return False
+    arrived = new_usage.exceptAll(old_usage).select("source_file")
+    # one name per export file: metadata, bounded by the number of files
+    names = sorted(r.source_file for r in arrived.collect())
+    batch = hashlib.sha1("\n".join(names).encode()).hexdigest()[:20]
+    rows = raw.usage.join(arrived, raw.usage["source_file"].eqNullSafe(arrived["source_file"]), "left_semi")
+    allocated = allocate_co2(stage_project_usage(rows, raw.lookup, params), stage_sku_bills(raw.bills, params))
+    state = write_state(wh, allocation_state(allocated, params), batch, replace_all=False)
+    store_marts(wh, scratch, state, params)
+    return True
+
+
 def refresh(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Parameters = DEFAULT) -> DataFrame:
-    """Bring the stored marts up to date with every loaded export file."""
+    """Bring the stored marts up to date with every loaded export file.
+
+    Unchanged inputs: nothing to do. Only new usage files: their rows are
+    allocated and added to the stored state, and the marts are derived again
+    from the state (shares and ranks span all rows, but the state is grouped,
+    so old usage is not read again). Anything else: a full build.
+    """
     with scratch_space(spark) as scratch:
         current = scratch.keep(input_manifest(raw), "input_manifest")
-        up_to_date = all(wh.exists(m) for m in MARTS) and wh.exists(MANIFEST) and _same(current, wh.read(MANIFEST))
-        if not up_to_date:
-            build(spark, raw, wh, scratch, params)
-            record_manifest(wh, current)
+        ready = all(wh.exists(m) for m in (*MARTS, STATE, MANIFEST))
+        if ready:
+            stored = wh.read(MANIFEST)
+            if _same(current, stored):
+                return stored_row_counts(wh)
+            if _increment(spark, raw, wh, scratch, current, stored, params):
+                record_manifest(wh, current)
+                return stored_row_counts(wh)
+        build(spark, raw, wh, scratch, params)
+        record_manifest(wh, current)
     return stored_row_counts(wh)

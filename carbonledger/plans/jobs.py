@@ -84,7 +84,7 @@ def build_project_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     builds.invalidate_manifest(spark, wh)
     with scratch_space(spark) as scratch:
-        return builds.store_project_mart(wh, scratch, _allocated(spark, data_dir))
+        return builds.store_project_mart(wh, scratch, marts.project_totals(_allocated(spark, data_dir)))
 
 
 def build_region_intensity(spark: SparkSession, data_dir: str) -> DataFrame:

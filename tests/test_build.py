@@ -89,6 +89,12 @@ def test_refresh_after_new_export_file_equals_full_rebuild(spark, warehouse):
     counts = dict(map(tuple, builds.refresh(spark, grown, warehouse).collect()))
     assert _stored(warehouse) == _expected_marts(grown)
     assert counts["mart_co2_by_project"] == 7
+    # the new file was folded in as its own batch, next to the full build
+    batches = {r.batch for r in warehouse.read(builds.STATE).select("batch").distinct().collect()}
+    assert len(batches) == 2 and "full" in batches
+    # a rerun of the same refresh changes nothing
+    builds.refresh(spark, grown, warehouse)
+    assert _stored(warehouse) == _expected_marts(grown)
     manifest = {r.source_file for r in warehouse.read(builds.MANIFEST).collect()}
     assert {"usage-1.csv", "usage-2.csv", "bills-1.csv"} <= manifest
 
@@ -107,9 +113,31 @@ def test_both_rank_strategies_store_the_same_mart(spark, warehouse, data_root):
     raw = read_raw(spark, f"{data_root}/odd")
     allocated = allocate_co2(staging.stage_project_usage(raw.usage, raw.lookup), staging.stage_sku_bills(raw.bills))
     with scratch_space(spark) as scratch:
-        window = _rows(builds.store_project_mart(warehouse, scratch, allocated))
-        distributed = _rows(builds.store_project_mart(warehouse, scratch, allocated, small_rank_rows=0))
+        totals = marts.project_totals(allocated)
+        window = _rows(builds.store_project_mart(warehouse, scratch, totals))
+        distributed = _rows(builds.store_project_mart(warehouse, scratch, totals, small_rank_rows=0))
         kept = list(scratch.paths)
         assert all(os.path.exists(p.removeprefix("file:")) for p in kept)
     assert window == distributed
     assert kept and not any(os.path.exists(p.removeprefix("file:")) for p in kept)
+
+
+def test_refresh_after_bill_change_rebuilds(spark, warehouse):
+    raw = fx.raw(spark)
+    builds.refresh(spark, raw, warehouse)
+    bills = fx.BILLS + [("AWS", "egress", "Other", "grid", 25.0)]
+    changed = fx.raw(spark, bills=bills)
+    builds.refresh(spark, changed, warehouse)
+    assert _stored(warehouse) == _expected_marts(changed)
+    batches = {r.batch for r in warehouse.read(builds.STATE).select("batch").distinct().collect()}
+    assert batches == {"full"}
+
+
+def test_refresh_after_removed_usage_file_rebuilds(spark, warehouse):
+    raw = fx.raw(spark)
+    extra = spark.createDataFrame(
+        [("AWS", "p10", "vm", "north.cloud.example", 7.0, "usage-2.csv", fx.LOADED)], schemas.PROJECT_USAGE_EXPORT
+    )
+    builds.refresh(spark, fx.raw(spark, raw_usage=raw.usage.unionByName(extra)), warehouse)
+    builds.refresh(spark, raw, warehouse)
+    assert _stored(warehouse) == _expected_marts(raw)
