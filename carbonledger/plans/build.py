@@ -29,7 +29,9 @@ from pyspark.sql import types as T
 from carbonledger.config import DEFAULT, Parameters
 from carbonledger.operators.allocation import allocate_co2
 from carbonledger.operators.marts import (
+    STATE_KEYS,
     allocation_state,
+    merge_states,
     footprint_from_totals,
     growth_forecast_from_state,
     project_totals_from_state,
@@ -44,6 +46,8 @@ FORECAST_MART = "mart_co2_forecast"
 MARTS = (PROJECT_MART, REGION_MART, FORECAST_MART)
 MANIFEST = "_consumed_exports"
 STATE = "_allocation_state"
+# Increments kept as separate batches before the state is compacted into one.
+MAX_STATE_BATCHES = 32
 # Up to this many project rows, one window ranks them; above it the rank is
 # computed over range partitions so no task holds every row.
 SMALL_RANK_ROWS = 2_000_000
@@ -249,6 +253,18 @@ def _increment(
     return True
 
 
+def state_batches(wh: Warehouse) -> set[str]:
+    """Names of the stored state batches, from the table's file listing."""
+    files = wh.read(STATE).inputFiles()
+    return {seg.split("=", 1)[1] for f in files for seg in f.split("/") if seg.startswith("batch=")}
+
+
+def compact_state(wh: Warehouse, scratch: Scratch) -> DataFrame:
+    """Fold all state batches into one, summing per state key (exact)."""
+    merged = scratch.keep(merge_states(wh.read(STATE)), "compacted_state")
+    return write_state(wh, merged, "full", replace_all=True)
+
+
 def refresh(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Parameters = DEFAULT) -> DataFrame:
     """Bring the stored marts up to date with every loaded export file.
 
@@ -265,6 +281,8 @@ def refresh(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Paramete
             if _same(current, stored):
                 return stored_row_counts(wh)
             if _increment(spark, raw, wh, scratch, current, stored, params):
+                if len(state_batches(wh)) > MAX_STATE_BATCHES:
+                    compact_state(wh, scratch)
                 record_manifest(wh, current)
                 return stored_row_counts(wh)
         build(spark, raw, wh, scratch, params)

@@ -141,3 +141,20 @@ def test_refresh_after_removed_usage_file_rebuilds(spark, warehouse):
     builds.refresh(spark, fx.raw(spark, raw_usage=raw.usage.unionByName(extra)), warehouse)
     builds.refresh(spark, raw, warehouse)
     assert _stored(warehouse) == _expected_marts(raw)
+
+
+def test_compacted_state_gives_the_same_marts(spark, warehouse):
+    raw = fx.raw(spark)
+    builds.refresh(spark, raw, warehouse)
+    extra = spark.createDataFrame(
+        [("AWS", "p10", "vm", "north.cloud.example", 7.0, "usage-2.csv", fx.LOADED)], schemas.PROJECT_USAGE_EXPORT
+    )
+    grown = fx.raw(spark, raw_usage=raw.usage.unionByName(extra))
+    builds.refresh(spark, grown, warehouse)
+    batches = builds.state_batches(warehouse)
+    assert len(batches) == 2 and "full" in batches
+    with scratch_space(spark) as scratch:
+        state = builds.compact_state(warehouse, scratch)
+        builds.store_marts(warehouse, scratch, state)
+    assert builds.state_batches(warehouse) == {"full"}
+    assert _stored(warehouse) == _expected_marts(grown)
