@@ -1,6 +1,19 @@
 from __future__ import annotations
 
-from carbonledger.functions import clean_region, exact_sum, round_decimal, round_half_away
+from decimal import ROUND_HALF_UP, Decimal
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from carbonledger.functions import (
+    clean_region,
+    exact_sum,
+    micro_sum,
+    micros,
+    round_decimal,
+    round_half_away,
+    round_micros,
+)
 
 
 def test_round_half_away_from_zero(spark):
@@ -39,3 +52,26 @@ def test_clean_region_is_literal_and_case_sensitive(spark):
     )
     got = [r[0] for r in df.select(clean_region("r", ".cloud.example")).collect()]
     assert got == ["a", "a", "A.CLOUD.EXAMPLE", "axcloudxexample", None]
+
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.integers(min_value=-(10**15), max_value=10**15), min_size=1, max_size=300))
+def test_round_micros_matches_decimal_rounding(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "m long")
+    places = (0, 1, 2, 4, 6)
+    rows = df.select("m", *[round_micros(df["m"], p).alias(f"r{p}") for p in places]).collect()
+    for row in rows:
+        exact = Decimal(row.m) / Decimal(10**6)
+        for p in places:
+            want = float(exact.quantize(Decimal(1).scaleb(-p), rounding=ROUND_HALF_UP))
+            assert row[f"r{p}"] == want
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.integers(min_value=-(10**12), max_value=10**12), min_size=1, max_size=300))
+def test_micro_sum_is_exact_for_six_place_values(spark, values):
+    df = spark.createDataFrame([(v / 10**6,) for v in values], "x double")
+    (total,) = df.agg(micro_sum("x")).first()
+    assert total == sum(values)
+    assert [r[0] for r in df.select(micros("x")).collect()] == values
