@@ -72,6 +72,12 @@ def _category_column(category: str) -> str:
     return "co2_" + category.lower().replace(" ", "_") + "_kg"
 
 
+def category_sum(category: str, places: int) -> Column:
+    """Exact sum of the CO2 of rows in one usage category; 0 when none."""
+    in_cat = F.when(F.col("usage_category") == F.lit(category), micros(CO2)).otherwise(F.lit(0))
+    return round_micros(F.sum(in_cat), places).alias(_category_column(category))
+
+
 def non_admin_regional(allocated: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
     """Rows that count towards regional intensity: no admin rows, no NULL or
     excluded region."""
@@ -82,7 +88,12 @@ def non_admin_regional(allocated: DataFrame, params: Parameters = DEFAULT) -> Da
 
 def project_totals(allocated: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
     """The grouped part of the project footprint, without share and rank."""
-    return project_totals_from_state(allocation_state(allocated, params), params)
+    return allocated.groupBy(*PROJECT_KEYS).agg(
+        round_micros(micro_sum(CO2), 4).alias("total_co2_kg"),
+        *[category_sum(c, 4) for c in params.categories],
+        F.count_distinct("sku_description").alias("sku_count"),
+        F.bool_or("is_uncategorized").alias("has_uncategorized_skus"),
+    )
 
 
 def project_footprint(
@@ -143,7 +154,26 @@ def region_intensity(allocated: DataFrame, params: Parameters = DEFAULT) -> Data
     count. The result has one row per region key -- bounded by the region
     domain, not by the data -- so its share and rank are plain windows.
     """
-    return region_intensity_from_state(allocation_state(allocated, params), params)
+    split = [c for c in params.categories if c != "Other"]
+    grouped = non_admin_regional(allocated, params).groupBy(*REGION_KEYS).agg(
+        micro_sum(CO2).alias("_sum"),
+        F.count_distinct("project_id").alias("project_count"),
+        F.count_distinct("sku_description").alias("sku_count"),
+        *[category_sum(c, 2) for c in split],
+    )
+    stats = grouped.select(
+        *REGION_KEYS,
+        round_micros(F.col("_sum"), 2).alias("total_co2_kg"),
+        "project_count",
+        "sku_count",
+        round_half_away(micros_to_double(F.col("_sum")) / F.col("project_count"), 4).alias("co2_per_project_kg"),
+        *[_category_column(c) for c in split],
+    )
+    return stats.select(
+        "*",
+        share_within("total_co2_kg", 4).alias("pct_of_total_co2"),
+        small_rank("co2_per_project_kg", descending=False).alias("greenness_rank"),
+    ).withColumn("greenness", greenness_label(F.col("greenness_rank"), params)).select(*REGION_COLUMNS)
 
 
 def zone_intensity(allocated: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
@@ -185,7 +215,17 @@ def forecast_baseline(allocated: DataFrame) -> DataFrame:
     An ungrouped aggregate, so empty input still gives one row (0 projects,
     NULL emissions).
     """
-    return _baseline_from_state(allocation_state(allocated))
+    base = allocated.where(~F.col("is_admin_project")).agg(
+        F.count_distinct("project_id").alias("current_projects"),
+        micro_sum(CO2).alias("_sum"),
+    )
+    return base.select(
+        "current_projects",
+        round_micros(F.col("_sum"), 4).alias("current_total_co2_kg"),
+        round_half_away(F.try_divide(micros_to_double(F.col("_sum")), F.col("current_projects")), 4).alias(
+            "avg_co2_per_project_kg"
+        ),
+    )
 
 
 def forecast_columns(growth: Column | float, efficiency: Column | float) -> dict[str, Column]:
@@ -216,7 +256,19 @@ def forecast_columns(growth: Column | float, efficiency: Column | float) -> dict
 
 def growth_forecast(allocated: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
     """Exactly one row: baseline, linear growth target and optimistic target."""
-    return growth_forecast_from_state(allocation_state(allocated, params), params)
+    cols = forecast_columns(params.growth, params.efficiency)
+    return forecast_baseline(allocated).select(
+        "current_projects",
+        "current_total_co2_kg",
+        "avg_co2_per_project_kg",
+        cols["projected_projects"].alias("projected_projects_20pct_growth"),
+        cols["new_projects"].alias("new_projects"),
+        cols["projected_co2_kg"].alias("projected_co2_kg"),
+        cols["co2_increase_kg"].alias("co2_increase_kg"),
+        cols["growth_pct"].alias("growth_pct"),
+        cols["optimistic_co2_target_kg"].alias("optimistic_co2_target_kg"),
+        cols["co2_savings_green_routing_kg"].alias("co2_savings_green_routing_kg"),
+    )
 
 
 def forecast_scenarios(
@@ -254,6 +306,9 @@ def forecast_scenarios(
 
 
 # --- marts from an additive allocation state ----------------------------------
+#
+# A build stores the allocation state once and derives all three marts from
+# it; one-off queries use the direct functions above, which shuffle less.
 
 # Grain of the allocation state: fine enough to derive every mart exactly.
 STATE_KEYS = [
