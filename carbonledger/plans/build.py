@@ -6,8 +6,9 @@ single stored state, so they are consistent with each other and a lost
 executor only costs a re-read. Each mart replaces its table as a whole; rerunning after a
 failure therefore leaves exactly the tables of a clean run.
 
-``refresh`` records which export files (with row counts and checksums) the
-stored marts were built from. Unchanged inputs are a no-op; new usage files
+``refresh`` records which export files the stored marts were built from:
+rows per export file and stored file (path, size, modification time), read
+from one column and file metadata. Unchanged inputs are a no-op; new usage files
 alone are allocated on their own and added to the stored allocation state,
 from which the marts (whose shares and ranks span the whole data set) are
 derived again; a changed bill or lookup, or a changed or removed usage file,
@@ -22,6 +23,7 @@ import hashlib
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,10 +58,14 @@ MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
         T.StructField("source_file", T.StringType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("file_size", T.LongType()),
+        T.StructField("file_modified", T.TimestampType()),
         T.StructField("rows", T.LongType()),
         T.StructField("checksum", T.DecimalType(38, 0)),
     ]
 )
+_FILE_KEYS = ["source_file", "file_path", "file_size", "file_modified"]
 
 
 @dataclass(frozen=True)
@@ -167,24 +173,59 @@ def _row_hash(df: DataFrame) -> F.Column:
     return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
 
 
-def input_manifest(raw: RawTables) -> DataFrame:
-    """Per input table and export file: row count and an order-free checksum."""
-    parts = []
-    for name, df in (("sku_bill_export", raw.bills), ("project_usage_export", raw.usage)):
-        parts.append(
-            df.groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_hash(df)).alias("checksum"))
-            .select(F.lit(name).alias("table_name"), "source_file", "rows", "checksum")
-        )
-    lk = raw.lookup
-    parts.append(
-        lk.agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_hash(lk)).alias("checksum")).select(
-            F.lit("region_lookup").alias("table_name"),
-            F.lit(None).cast("string").alias("source_file"),
-            "rows",
-            "checksum",
-        )
+def _reads_files(df: DataFrame) -> bool:
+    try:
+        df.select("_metadata.file_path").schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def _with_file_keys(df: DataFrame) -> DataFrame:
+    """``df`` plus the stored file each row comes from (NULLs when it comes
+    from no file) and, if absent, a NULL ``source_file``."""
+    src = F.col("source_file") if "source_file" in df.columns else F.lit(None).cast("string")
+    if _reads_files(df):
+        meta = [
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_size").alias("file_size"),
+            F.col("_metadata.file_modification_time").alias("file_modified"),
+        ]
+    else:
+        meta = [
+            F.lit(None).cast("string").alias("file_path"),
+            F.lit(None).cast("long").alias("file_size"),
+            F.lit(None).cast("timestamp").alias("file_modified"),
+        ]
+    return df.select("*", src.alias("_source_file"), *meta)
+
+
+def _table_manifest(name: str, df: DataFrame) -> DataFrame:
+    """Rows per (export file, stored file) of one input.
+
+    Inputs read from files are recognised by their stored files' path, size
+    and modification time, which needs only the ``source_file`` column and
+    file metadata -- not a pass over every column. Other inputs are summed
+    into an order-free checksum of their rows instead.
+    """
+    keyed = _with_file_keys(df)
+    checksum = (
+        F.lit(None).cast("decimal(38,0)") if _reads_files(df) else F.sum(_row_hash(df))
+    )
+    return (
+        keyed.groupBy(F.col("_source_file").alias("source_file"), "file_path", "file_size", "file_modified")
+        .agg(F.count(F.lit(1)).alias("rows"), checksum.alias("checksum"))
+        .select(F.lit(name).alias("table_name"), *_FILE_KEYS, "rows", "checksum")
     )
+
+
+def input_manifest(raw: RawTables) -> DataFrame:
+    """What the inputs hold: rows per export file and stored file, per table."""
+    parts = [
+        _table_manifest("sku_bill_export", raw.bills),
+        _table_manifest("project_usage_export", raw.usage),
+        _table_manifest("region_lookup", raw.lookup),
+    ]
     out = reduce(DataFrame.unionByName, parts)
     return out.select(*[F.col(f.name).cast(f.dataType) for f in MANIFEST_SCHEMA.fields])
 
@@ -242,11 +283,13 @@ def _increment(
     old_usage, new_usage = _usage_part(stored, True), _usage_part(current, True)
     if not old_usage.exceptAll(new_usage).isEmpty():
         return False
-    arrived = new_usage.exceptAll(old_usage).select("source_file")
-    # one name per export file: metadata, bounded by the number of files
-    names = sorted(r.source_file for r in arrived.collect())
+    arrived = new_usage.exceptAll(old_usage).select(*_FILE_KEYS)
+    # one entry per arrived file: metadata, bounded by the number of files
+    names = sorted(f"{r.source_file}|{r.file_path}" for r in arrived.collect())
     batch = hashlib.sha1("\n".join(names).encode()).hexdigest()[:20]
-    rows = raw.usage.join(arrived, raw.usage["source_file"].eqNullSafe(arrived["source_file"]), "left_semi")
+    keyed = _with_file_keys(raw.usage)
+    cond = [keyed["_source_file"].eqNullSafe(arrived["source_file"]), keyed["file_path"].eqNullSafe(arrived["file_path"])]
+    rows = keyed.join(arrived, cond, "left_semi").select(*raw.usage.columns)
     allocated = allocate_co2(stage_project_usage(rows, raw.lookup, params), stage_sku_bills(raw.bills, params))
     state = write_state(wh, allocation_state(allocated, params), batch, replace_all=False)
     store_marts(wh, scratch, state, params)

@@ -158,3 +158,22 @@ def test_compacted_state_gives_the_same_marts(spark, warehouse):
         builds.store_marts(warehouse, scratch, state)
     assert builds.state_batches(warehouse) == {"full"}
     assert _stored(warehouse) == _expected_marts(grown)
+
+
+def test_refresh_of_stored_inputs_reads_file_metadata(spark, warehouse, tmp_path):
+    from carbonledger.sources import read_raw
+
+    folder = fx.write_raw(fx.raw(spark), str(tmp_path / "data"))
+    raw = read_raw(spark, folder)
+    manifest = builds.input_manifest(raw).collect()
+    assert all(r.file_path and r.checksum is None for r in manifest)
+    builds.refresh(spark, raw, warehouse)
+    # a new export file lands as another stored file of the usage table
+    extra = spark.createDataFrame(
+        [("AWS", "p10", "vm", "north.cloud.example", 7.0, "usage-2.csv", fx.LOADED)], schemas.PROJECT_USAGE_EXPORT
+    )
+    extra.write.mode("append").parquet(f"{folder}/{schemas.USAGE_TABLE}.parquet")
+    grown = read_raw(spark, folder)
+    builds.refresh(spark, grown, warehouse)
+    assert len(builds.state_batches(warehouse)) == 2
+    assert _stored(warehouse) == _expected_marts(grown)
