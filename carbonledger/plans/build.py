@@ -3,18 +3,18 @@
 ``build`` stages both exports, computes the allocation once, stores its
 exact summary (the allocation state) and derives the three marts from that
 single stored state, so they are consistent with each other and a lost
-executor only costs a re-read. Each mart replaces its table as a whole; rerunning after a
-failure therefore leaves exactly the tables of a clean run.
+executor only costs a re-read. Each mart replaces its table as a whole;
+rerunning after a failure therefore leaves exactly the tables of a clean run.
 
 ``refresh`` records which export files the stored marts were built from:
 rows per export file and stored file (path, size, modification time), read
-from one column and file metadata. Unchanged inputs are a no-op; new usage files
-alone are allocated on their own and added to the stored allocation state,
-from which the marts (whose shares and ranks span the whole data set) are
-derived again; a changed bill or lookup, or a changed or removed usage file,
-means a full build. The record is written only after the marts are stored,
-so a stop mid-run is followed by the same work on rerun: an increment
-rewrites its own batch, named after its files.
+from one column and file metadata. Unchanged inputs are a no-op; new usage
+files alone are allocated on their own and added to the stored allocation
+state, from which the marts (whose shares and ranks span the whole data set)
+are derived again; a changed bill or lookup, or a changed or removed usage
+file, means a full build. The record is written only after the marts are
+stored, so a stop mid-run is followed by the same work on rerun: an
+increment rewrites its own batch, named after its files.
 """
 
 from __future__ import annotations
@@ -31,11 +31,10 @@ from pyspark.sql import types as T
 from carbonledger.config import DEFAULT, Parameters
 from carbonledger.operators.allocation import allocate_co2
 from carbonledger.operators.marts import (
-    STATE_KEYS,
     allocation_state,
-    merge_states,
     footprint_from_totals,
     growth_forecast_from_state,
+    merge_states,
     project_totals_from_state,
     region_intensity_from_state,
 )
@@ -244,10 +243,12 @@ def full_build(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Param
     """Build everything and record the inputs it was built from.
 
     The record is taken before the build, so files landing meanwhile count
-    as new for the next refresh.
+    as new for the next refresh; it is cleared while the build runs, so a
+    stopped build is never taken for a finished one.
     """
     with scratch_space(spark) as scratch:
         manifest = scratch.keep(input_manifest(raw), "input_manifest")
+        invalidate_manifest(spark, wh)
         build(spark, raw, wh, scratch, params)
         record_manifest(wh, manifest)
     return stored_row_counts(wh)
@@ -315,6 +316,10 @@ def refresh(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Paramete
     allocated and added to the stored state, and the marts are derived again
     from the state (shares and ranks span all rows, but the state is grouped,
     so old usage is not read again). Anything else: a full build.
+
+    Before the state is rewritten as a whole (full build, compaction) the
+    record is cleared, so a run stopped halfway is followed by a full build
+    rather than an increment on a half-written state.
     """
     with scratch_space(spark) as scratch:
         current = scratch.keep(input_manifest(raw), "input_manifest")
@@ -325,9 +330,11 @@ def refresh(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Paramete
                 return stored_row_counts(wh)
             if _increment(spark, raw, wh, scratch, current, stored, params):
                 if len(state_batches(wh)) > MAX_STATE_BATCHES:
+                    invalidate_manifest(spark, wh)
                     compact_state(wh, scratch)
                 record_manifest(wh, current)
                 return stored_row_counts(wh)
+        invalidate_manifest(spark, wh)
         build(spark, raw, wh, scratch, params)
         record_manifest(wh, current)
     return stored_row_counts(wh)

@@ -177,3 +177,20 @@ def test_refresh_of_stored_inputs_reads_file_metadata(spark, warehouse, tmp_path
     builds.refresh(spark, grown, warehouse)
     assert len(builds.state_batches(warehouse)) == 2
     assert _stored(warehouse) == _expected_marts(grown)
+
+
+def test_stopped_full_build_is_not_taken_for_a_finished_one(spark, warehouse):
+    raw = fx.raw(spark)
+    builds.refresh(spark, raw, warehouse)
+    # a full build that stopped after clearing the record and half-writing the state
+    builds.invalidate_manifest(spark, warehouse)
+    old = warehouse.read(builds.STATE).drop("batch")
+    half = spark.createDataFrame(old.limit(1).collect(), old.schema)
+    builds.write_state(warehouse, half, "full", replace_all=True)
+    extra = spark.createDataFrame(
+        [("AWS", "p10", "vm", "north.cloud.example", 7.0, "usage-2.csv", fx.LOADED)], schemas.PROJECT_USAGE_EXPORT
+    )
+    grown = fx.raw(spark, raw_usage=raw.usage.unionByName(extra))
+    builds.refresh(spark, grown, warehouse)
+    assert _stored(warehouse) == _expected_marts(grown)
+    assert builds.state_batches(warehouse) == {"full"}
