@@ -122,81 +122,91 @@ def staged_not_null(rel: Relations) -> DataFrame:
 # --- the report ----------------------------------------------------------------
 
 
-def _graded(table: str, check: str, column: str, failures: Column, severity: str) -> list[Column]:
-    status = (
-        F.when(failures == 0, F.lit("pass")).otherwise(F.lit(severity))
+def _one_pass(df: DataFrame, table: str, checks: list[tuple[str, str, Column, str]]) -> DataFrame:
+    """Several checks of one relation from a single aggregate, one row each.
+
+    ``checks`` holds (check name, column, failure count expression,
+    severity); all failure counts are computed in the same pass.
+    """
+    counts = df.agg(*[expr.alias(f"_f{i}") for i, (_, _, expr, _) in enumerate(checks)])
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(check).alias("check_name"),
+                F.lit(column).alias("column_name"),
+                F.col(f"_f{i}").cast("long").alias("failures"),
+                F.lit(severity).alias("severity"),
+            )
+            for i, (check, column, _, severity) in enumerate(checks)
+        ]
     )
-    return [
-        F.lit(table).alias("table_name"),
-        F.lit(check).alias("check_name"),
-        F.lit(column).alias("column_name"),
-        failures.cast("long").alias("failures"),
-        status.alias("status"),
-    ]
+    return counts.select(F.lit(table).alias("table_name"), F.explode(rows).alias("_c")).select(
+        "table_name",
+        "_c.check_name",
+        "_c.column_name",
+        "_c.failures",
+        F.when(F.col("_c.failures") == 0, F.lit("pass")).otherwise(F.col("_c.severity")).alias("status"),
+    )
+
+
+def _not_null(table: str) -> list[tuple[str, str, Column, str]]:
+    return [("not_null", c, F.count_if(F.col(c).isNull()), "error") for c in NOT_NULL[table]]
 
 
 def _count_rows(df: DataFrame, table: str, check: str, column: str, severity: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("_f")).select(*_graded(table, check, column, F.col("_f"), severity))
+    return _one_pass(df, table, [(check, column, F.count(F.lit(1)), severity)])
 
 
 def quality_report(rel: Relations, params: Parameters = DEFAULT) -> DataFrame:
     """All 36 checks, one row each: failures and status.
 
     ``error`` is the default severity; the duplicated-SKU, relationship and
-    shares-total checks only warn. The checks read the relations they are
-    given and never block building them.
+    shares-total checks only warn. Checks that count over a whole relation
+    share one pass per relation (the staged usage's not-null counts and its
+    share total, the bills' not-null and accepted-value counts); uniqueness
+    and relationships need their own grouping or join. The checks read the
+    relations they are given and never block building them.
     """
-    parts: list[DataFrame] = []
-    for table, columns in NOT_NULL.items():
-        parts.append(
-            null_counts(rel.get(table), table, columns).select(
-                "table_name",
-                F.lit("not_null").alias("check_name"),
-                "column_name",
-                F.col("null_rows").alias("failures"),
-                F.when(F.col("null_rows") == 0, F.lit("pass")).otherwise(F.lit("error")).alias("status"),
-            )
-        )
-    parts.append(
-        _count_rows(duplicated_values(rel.stg_sku_bills, "sku_description"), "stg_sku_bills", "unique", "sku_description", "warn")
-    )
-    parts.append(
-        _count_rows(duplicated_values(rel.mart_co2_by_project, "project_id"), "mart_co2_by_project", "unique", "project_id", "error")
-    )
-    parts.append(
-        _count_rows(duplicated_values(rel.mart_co2_by_region, "region"), "mart_co2_by_region", "unique", "region", "error")
-    )
-    parts.append(
-        _count_rows(
-            unaccepted_values(rel.stg_sku_bills, "provider", params.providers),
+    bills, usage = rel.stg_sku_bills, rel.stg_project_usage
+    share_sum = F.sum("usage_pct_of_total")
+    off_total = F.when(F.abs(share_sum - F.lit(1.0)) > F.lit(params.share_tolerance), F.lit(1)).otherwise(F.lit(0))
+
+    def unaccepted(col: str, accepted) -> Column:
+        return F.count_distinct(F.when(~F.col(col).isin(list(accepted)), F.col(col)))
+
+    parts = [
+        _one_pass(
+            bills,
             "stg_sku_bills",
-            "accepted_values",
-            "provider",
-            "error",
-        )
-    )
-    parts.append(
+            _not_null("stg_sku_bills")
+            + [
+                ("accepted_values", "provider", unaccepted("provider", params.providers), "error"),
+                ("accepted_values", "usage_category", unaccepted("usage_category", params.categories), "error"),
+            ],
+        ),
+        _one_pass(
+            usage,
+            "stg_project_usage",
+            _not_null("stg_project_usage") + [("shares_total", "usage_pct_of_total", off_total, "warn")],
+        ),
+        _one_pass(rel.int_co2_allocated, "int_co2_allocated", _not_null("int_co2_allocated")),
+        _one_pass(rel.mart_co2_by_project, "mart_co2_by_project", _not_null("mart_co2_by_project")),
+        _one_pass(rel.mart_co2_by_region, "mart_co2_by_region", _not_null("mart_co2_by_region")),
+        _one_pass(rel.mart_co2_forecast, "mart_co2_forecast", _not_null("mart_co2_forecast")),
+        _count_rows(duplicated_values(bills, "sku_description"), "stg_sku_bills", "unique", "sku_description", "warn"),
         _count_rows(
-            unaccepted_values(rel.stg_sku_bills, "usage_category", params.categories),
-            "stg_sku_bills",
-            "accepted_values",
-            "usage_category",
-            "error",
-        )
-    )
-    parts.append(
+            duplicated_values(rel.mart_co2_by_project, "project_id"), "mart_co2_by_project", "unique", "project_id", "error"
+        ),
+        _count_rows(duplicated_values(rel.mart_co2_by_region, "region"), "mart_co2_by_region", "unique", "region", "error"),
         _count_rows(
-            missing_parent(rel.stg_project_usage, "sku_description", rel.stg_sku_bills, "sku_description"),
+            missing_parent(usage, "sku_description", bills, "sku_description"),
             "stg_project_usage",
             "relationships",
             "sku_description",
             "warn",
-        )
-    )
-    parts.append(
-        _count_rows(shares_off_total(rel.stg_project_usage, params), "stg_project_usage", "shares_total", "usage_pct_of_total", "warn")
-    )
-    return reduce(DataFrame.unionByName, [p.select(*REPORT_COLUMNS) for p in parts])
+        ),
+    ]
+    return reduce(DataFrame.unionByName, parts).select(*REPORT_COLUMNS)
 
 
 # --- freshness and profiling --------------------------------------------------
