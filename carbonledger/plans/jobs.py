@@ -62,11 +62,13 @@ def _allocated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_sku_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One CO2 total per (provider, SKU, usage category), published as ``stg_sku_bills``."""
     raw = read_raw(spark, data_dir)
     return publish_view(staging.stage_sku_bills(raw.bills), "stg_sku_bills")
 
 
 def stage_project_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned and enriched usage lines, published as ``stg_project_usage``."""
     raw = read_raw(spark, data_dir)
     return publish_view(staging.stage_project_usage(raw.usage, raw.lookup), "stg_project_usage")
 
@@ -81,6 +83,7 @@ def allocate_co2_to_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_project_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the project mart (``mart_co2_by_project``), highest total first."""
     wh = Warehouse(spark)
     builds.invalidate_manifest(spark, wh)
     with scratch_space(spark) as scratch:
@@ -88,34 +91,41 @@ def build_project_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_region_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the region mart (``mart_co2_by_region``), greenest first."""
     wh = Warehouse(spark)
     builds.invalidate_manifest(spark, wh)
     return builds.store_region_mart(wh, marts.region_intensity(_allocated(spark, data_dir)))
 
 
 def build_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the one-row growth forecast (``mart_co2_forecast``)."""
     wh = Warehouse(spark)
     builds.invalidate_manifest(spark, wh)
     return builds.store_forecast(wh, marts.growth_forecast(_allocated(spark, data_dir)))
 
 
 def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store all three marts; row count per stored mart."""
     return builds.full_build(spark, read_raw(spark, data_dir), Warehouse(spark))
 
 
 def refresh_marts_after_new_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored marts up to date with newly loaded export files."""
     return builds.refresh(spark, read_raw(spark, data_dir), Warehouse(spark))
 
 
 def zone_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CO2 per project by geographic zone."""
     return marts.zone_intensity(_allocated(spark, data_dir))
 
 
 def approx_projects_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region intensity with approximate (HyperLogLog++) project counts."""
     return marts.approx_region_intensity(_allocated(spark, data_dir))
 
 
 def forecast_scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The growth forecast for a grid of growth and efficiency assumptions."""
     return marts.forecast_scenarios(_allocated(spark, data_dir))
 
 
@@ -154,21 +164,25 @@ def check_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_bill_sku_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKU descriptions on more than one staged bill row."""
     _, bills, _ = _staged(spark, data_dir)
     return quality.duplicated_values(bills, "sku_description")
 
 
 def check_bill_provider_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged bill providers outside the accepted set."""
     _, bills, _ = _staged(spark, data_dir)
     return quality.unaccepted_values(bills, "provider", DEFAULT.providers)
 
 
 def check_bill_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged bill usage categories outside the accepted set."""
     _, bills, _ = _staged(spark, data_dir)
     return quality.unaccepted_values(bills, "usage_category", DEFAULT.categories)
 
 
 def check_usage_sku_has_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged usage rows whose SKU has no staged bill row (SKU alone)."""
     _, bills, usage = _staged(spark, data_dir)
     return quality.missing_parent(usage, "sku_description", bills, "sku_description").select(
         *staging.STAGED_USAGE_COLUMNS
@@ -176,11 +190,13 @@ def check_usage_sku_has_bill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_usage_shares_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row when the usage shares miss 100% beyond the tolerance."""
     _, _, usage = _staged(spark, data_dir)
     return quality.shares_off_total(usage)
 
 
 def check_staged_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of the checked staged and allocated columns."""
     _, bills, usage = _staged(spark, data_dir)
     parts = [
         quality.null_counts(bills, "stg_sku_bills", quality.NOT_NULL["stg_sku_bills"]),
@@ -191,11 +207,13 @@ def check_staged_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_mart_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project ids and regions on more than one row of their mart."""
     allocated = _allocated(spark, data_dir)
     return quality.mart_key_duplicates(marts.project_totals(allocated), marts.region_intensity(allocated))
 
 
 def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and null counts of every raw column."""
     raw = read_raw(spark, data_dir)
     return quality.null_profile(
         {"sku_bill_export": raw.bills, "project_usage_export": raw.usage, "region_lookup": raw.lookup}
@@ -203,11 +221,13 @@ def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_incomplete_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the usage lines staging drops, with the reason."""
     raw = read_raw(spark, data_dir)
     return Warehouse(spark).write(staging.quarantine_incomplete_usage(raw.usage), "quarantine_incomplete_usage")
 
 
 def quarantine_null_emission_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bill lines without an amount, flagging lost SKU groups."""
     raw = read_raw(spark, data_dir)
     return Warehouse(spark).write(staging.quarantine_null_emission_bills(raw.bills), "quarantine_null_emission_bills")
 
@@ -216,10 +236,12 @@ def quarantine_null_emission_bills(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def co2_by_usage_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocated CO2 and its share per usage category."""
     return insights.co2_by_usage_category(_allocated(spark, data_dir))
 
 
 def region_intensity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greenest and least green region and the ratio of their intensities."""
     return insights.region_intensity_gap(marts.region_intensity(_allocated(spark, data_dir)))
 
 
@@ -236,69 +258,84 @@ def business_questions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def green_routing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth forecast with new projects placed in the greenest regions first."""
     allocated = _allocated(spark, data_dir)
     return insights.green_routing_forecast(marts.region_intensity(allocated), marts.growth_forecast(allocated))
 
 
 def unallocated_usage_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage the allocation drops for want of a bill, per provider."""
     _, bills, usage = _staged(spark, data_dir)
     return insights.unallocated_usage_by_provider(usage, bills)
 
 
 def sku_allocation_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed CO2 per staged bill row next to what the allocation hands out."""
     _, bills, usage = _staged(spark, data_dir)
     return insights.sku_allocation_reconciliation(usage, bills)
 
 
 def usage_category_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs billed under several usage categories and the rows they add."""
     _, bills, usage = _staged(spark, data_dir)
     return insights.usage_category_fanout(usage, bills)
 
 
 def multi_region_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projects whose staged usage spans two or more regions."""
     _, _, usage = _staged(spark, data_dir)
     return insights.multi_region_projects(usage)
 
 
 def region_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned usage regions with no lookup entry and the usage they carry."""
     raw = read_raw(spark, data_dir)
     return insights.region_lookup_misses(raw.usage, raw.lookup)
 
 
 def clean_usage_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each raw usage region is cleaned, flagged and matched."""
     raw = read_raw(spark, data_dir)
     return insights.clean_usage_regions(raw.usage, raw.lookup)
 
 
 def redelivered_usage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage lines delivered in more than one export file."""
     return insights.redelivered_usage_rows(read_raw(spark, data_dir).usage)
 
 
 def top_projects_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-emitting project rows per region, ties kept."""
     return insights.top_projects_per_region(marts.project_totals(_allocated(spark, data_dir)))
 
 
 def project_uncategorized_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project, CO2 from uncategorized and unflagged SKUs."""
     return insights.project_uncategorized_exposure(_allocated(spark, data_dir))
 
 
 def billed_emissions_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed CO2 per provider and usage category, before allocation."""
     _, bills, _ = _staged(spark, data_dir)
     return insights.billed_emissions_by_category(bills)
 
 
 def project_emission_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of project totals."""
     return insights.project_emission_quantiles(marts.project_totals(_allocated(spark, data_dir)))
 
 
 def region_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage regions labelled Unknown only because of their spelling."""
     raw = read_raw(spark, data_dir)
     return insights.region_spelling_variants(raw.usage, raw.lookup)
 
 
 def duplicate_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage lines repeated inside one export file."""
     return insights.duplicate_usage_lines(read_raw(spark, data_dir).usage)
 
 
 def regional_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocated CO2 left out of the regional views, by reason."""
     return insights.regional_exclusions(_allocated(spark, data_dir))

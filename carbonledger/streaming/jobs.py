@@ -27,6 +27,8 @@ def _landing(data_dir: str) -> Landing:
 
 
 def stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage new usage files as they land and set incomplete lines aside;
+    returns every staged row so far, with its export file."""
     landing = _landing(data_dir)
     lookup = read_table(spark, data_dir, schemas.LOOKUP_TABLE)
     outputs = ingest_usage(spark, landing, lookup, stream_root(spark, landing, "usage_ingest"))
@@ -34,6 +36,8 @@ def stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_co2_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocate CO2 to new usage files against the current staged bill;
+    returns every allocated row so far."""
     landing = _landing(data_dir)
     bills = stage_sku_bills(read_table(spark, data_dir, schemas.BILLS_TABLE))
     lookup = read_table(spark, data_dir, schemas.LOOKUP_TABLE)
@@ -42,6 +46,7 @@ def stream_co2_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_region_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running allocated CO2 per region and provider over all files so far."""
     landing = _landing(data_dir)
     bills = stage_sku_bills(read_table(spark, data_dir, schemas.BILLS_TABLE))
     lookup = read_table(spark, data_dir, schemas.LOOKUP_TABLE)
