@@ -56,15 +56,30 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
         raise SchemaMismatchError(f"{what}: columns {got} differ from the declared {want}")
 
 
-def read_parquet_export(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+# Up to this many files, every file's footer schema is checked on its own.
+PER_FILE_CHECK_LIMIT = 1000
+
+
+def read_parquet_export(
+    spark: SparkSession,
+    path: str,
+    declared: T.StructType,
+    per_file_limit: int = PER_FILE_CHECK_LIMIT,
+) -> DataFrame:
     """Read Parquet export files, failing when their schema is not the declared one.
 
     ``mergeSchema`` makes Spark read every file footer (in parallel, as a job,
     once there are many files): a renamed, extra or mistyped column in any
-    file shows up in the merged schema or fails the merge.
+    file shows up in the merged schema or fails the merge. A delivery of up
+    to ``per_file_limit`` files is also checked file by file -- footers only,
+    no data -- which catches a file that lacks a column the others have.
     """
-    merged = spark.read.option("mergeSchema", "true").parquet(path).schema
-    check_schema(merged, declared, path)
+    merged = spark.read.option("mergeSchema", "true").parquet(path)
+    check_schema(merged.schema, declared, path)
+    files = merged.inputFiles()
+    if len(files) <= per_file_limit:
+        for f in files:
+            check_schema(spark.read.parquet(f).schema, declared, f)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -83,3 +83,10 @@ def test_table_write_replaces_contents(spark, warehouse):
     warehouse.write(spark.range(2), "t")
     assert warehouse.read("t").count() == 2
     assert warehouse.exists("t") and not warehouse.exists("missing")
+
+
+def test_file_missing_a_column_among_good_ones_fails(spark, tmp_path):
+    fx.bills_df(spark).write.parquet(str(tmp_path / "bills"))
+    fx.bills_df(spark).drop("product_category").write.mode("append").parquet(str(tmp_path / "bills"))
+    with pytest.raises(SchemaMismatchError):
+        read_export(spark, str(tmp_path / "bills"), schemas.SKU_BILL_EXPORT)
