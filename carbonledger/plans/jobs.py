@@ -28,6 +28,9 @@ from carbonledger.sources import (
 )
 from carbonledger.sources import schemas
 
+# Session setting that pins the as-of time of the freshness check.
+AS_OF_CONF = "spark.carbonledger.freshness.asOf"
+
 # --- sources -------------------------------------------------------------------
 
 
@@ -156,11 +159,12 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freshness of both exports as of now."""
+    """Freshness of both exports as of now, or as of the UTC time in the
+    session setting ``spark.carbonledger.freshness.asOf`` when it is set."""
     raw = read_raw(spark, data_dir)
-    return quality.source_freshness(
-        {"sku_bill_export": raw.bills, "project_usage_export": raw.usage}, F.current_timestamp()
-    )
+    pinned = spark.conf.get(AS_OF_CONF, None)
+    as_of = F.to_timestamp(F.lit(pinned)) if pinned else F.current_timestamp()
+    return quality.source_freshness({"sku_bill_export": raw.bills, "project_usage_export": raw.usage}, as_of)
 
 
 def check_bill_sku_unique(spark: SparkSession, data_dir: str) -> DataFrame:
