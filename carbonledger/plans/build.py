@@ -89,12 +89,17 @@ def store_project_mart(
     The totals are written once as a scratch table, where share and rank
     read them. Their row count (from file metadata) picks the rank strategy:
     a single window while the mart is small, the range-partitioned rank
-    beyond ``small_rank_rows``. The table is range-partitioned and sorted on
-    write.
+    beyond ``small_rank_rows``. The table is stored sorted: as the window's
+    single partition when small, range-partitioned otherwise.
     """
     kept = scratch.keep(totals, "project_totals")
-    mart = footprint_from_totals(kept, distributed_rank=kept.count() > small_rank_rows, scratch=scratch)
-    return wh.write(mart, PROJECT_MART, order_by=[F.col("total_co2_kg").desc_nulls_last()])
+    distributed = kept.count() > small_rank_rows
+    mart = footprint_from_totals(kept, distributed_rank=distributed, scratch=scratch)
+    order = F.col("total_co2_kg").desc_nulls_last()
+    if distributed:
+        return wh.write(mart, PROJECT_MART, order_by=[order])
+    # the rank window already holds every row in one partition, in this order
+    return wh.write(mart.coalesce(1).sortWithinPartitions(order), PROJECT_MART)
 
 
 def store_region_mart(wh: Warehouse, mart: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def test_refresh_is_a_no_op_without_new_files(spark, warehouse):
 def test_refresh_after_new_export_file_equals_full_rebuild(spark, warehouse):
     raw = fx.raw(spark)
     builds.refresh(spark, raw, warehouse)
-    # a later export file adds a new project and repeats a line of the first file
+    # a later export file (made up for the test) adds a new project and repeats a line of the first file
     extra = spark.createDataFrame(
         [
             ("AWS", "p10", "vm", "north.cloud.example", 7.0, "usage-2.csv", fx.LOADED),

@@ -43,6 +43,7 @@ def test_one_bad_file_among_good_ones_fails(spark, tmp_path):
 
 
 def _csv(tmp_path, header, lines):
+    """Write a small export file; its lines are made up for the tests."""
     path = tmp_path / "export.csv"
     path.write_text("\n".join([header, *lines]) + "\n")
     return str(path)
