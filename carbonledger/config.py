@@ -6,7 +6,7 @@ them per run (another domain suffix, another growth scenario, ...).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -48,3 +48,29 @@ class Parameters:
 
 
 DEFAULT = Parameters()
+
+
+# Session settings that override the defaults for the runnable jobs.
+CONF_PREFIX = "spark.carbonledger."
+
+
+def from_conf(spark) -> Parameters:
+    """The defaults, overridden by any ``spark.carbonledger.*`` session settings:
+    ``regionSuffix``, ``adminRegions`` (comma-separated), ``excludedRegion``,
+    ``growth`` and ``efficiency``."""
+
+    def get(key: str):
+        return spark.conf.get(CONF_PREFIX + key, None)
+
+    changes = {}
+    if get("regionSuffix"):
+        changes["region_suffix"] = get("regionSuffix")
+    if get("adminRegions"):
+        changes["admin_raw_regions"] = tuple(r.strip() for r in get("adminRegions").split(",") if r.strip())
+    if get("excludedRegion"):
+        changes["excluded_region"] = get("excludedRegion")
+    if get("growth"):
+        changes["growth"] = float(get("growth"))
+    if get("efficiency"):
+        changes["efficiency"] = float(get("efficiency"))
+    return replace(DEFAULT, **changes)

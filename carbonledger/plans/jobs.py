@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonledger.config import DEFAULT
+from carbonledger.config import from_conf
 from carbonledger.operators import insights, marts, quality, staging
 from carbonledger.operators.allocation import allocate_co2
 from carbonledger.plans import build as builds
@@ -55,8 +55,8 @@ def load_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, data_dir: str):
-    raw = read_raw(spark, data_dir)
-    return raw, staging.stage_sku_bills(raw.bills), staging.stage_project_usage(raw.usage, raw.lookup)
+    raw, params = read_raw(spark, data_dir), from_conf(spark)
+    return raw, staging.stage_sku_bills(raw.bills, params), staging.stage_project_usage(raw.usage, raw.lookup, params)
 
 
 def _allocated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +67,13 @@ def _allocated(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_sku_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """One CO2 total per (provider, SKU, usage category), published as ``stg_sku_bills``."""
     raw = read_raw(spark, data_dir)
-    return publish_view(staging.stage_sku_bills(raw.bills), "stg_sku_bills")
+    return publish_view(staging.stage_sku_bills(raw.bills, from_conf(spark)), "stg_sku_bills")
 
 
 def stage_project_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned and enriched usage lines, published as ``stg_project_usage``."""
     raw = read_raw(spark, data_dir)
-    return publish_view(staging.stage_project_usage(raw.usage, raw.lookup), "stg_project_usage")
+    return publish_view(staging.stage_project_usage(raw.usage, raw.lookup, from_conf(spark)), "stg_project_usage")
 
 
 def allocate_co2_to_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,41 +90,41 @@ def build_project_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     builds.invalidate_manifest(spark, wh)
     with scratch_space(spark) as scratch:
-        return builds.store_project_mart(wh, scratch, marts.project_totals(_allocated(spark, data_dir)))
+        return builds.store_project_mart(wh, scratch, marts.project_totals(_allocated(spark, data_dir), from_conf(spark)))
 
 
 def build_region_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the region mart (``mart_co2_by_region``), greenest first."""
     wh = Warehouse(spark)
     builds.invalidate_manifest(spark, wh)
-    return builds.store_region_mart(wh, marts.region_intensity(_allocated(spark, data_dir)))
+    return builds.store_region_mart(wh, marts.region_intensity(_allocated(spark, data_dir), from_conf(spark)))
 
 
 def build_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the one-row growth forecast (``mart_co2_forecast``)."""
     wh = Warehouse(spark)
     builds.invalidate_manifest(spark, wh)
-    return builds.store_forecast(wh, marts.growth_forecast(_allocated(spark, data_dir)))
+    return builds.store_forecast(wh, marts.growth_forecast(_allocated(spark, data_dir), from_conf(spark)))
 
 
 def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store all three marts; row count per stored mart."""
-    return builds.full_build(spark, read_raw(spark, data_dir), Warehouse(spark))
+    return builds.full_build(spark, read_raw(spark, data_dir), Warehouse(spark), from_conf(spark))
 
 
 def refresh_marts_after_new_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored marts up to date with newly loaded export files."""
-    return builds.refresh(spark, read_raw(spark, data_dir), Warehouse(spark))
+    return builds.refresh(spark, read_raw(spark, data_dir), Warehouse(spark), from_conf(spark))
 
 
 def zone_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """CO2 per project by geographic zone."""
-    return marts.zone_intensity(_allocated(spark, data_dir))
+    return marts.zone_intensity(_allocated(spark, data_dir), from_conf(spark))
 
 
 def approx_projects_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region intensity with approximate (HyperLogLog++) project counts."""
-    return marts.approx_region_intensity(_allocated(spark, data_dir))
+    return marts.approx_region_intensity(_allocated(spark, data_dir), from_conf(spark))
 
 
 def forecast_scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +144,10 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     wh = Warehouse(spark)
     raw = read_raw(spark, data_dir)
-    builds.refresh(spark, raw, wh)
-    bills = staging.stage_sku_bills(raw.bills)
-    usage = staging.stage_project_usage(raw.usage, raw.lookup)
+    params = from_conf(spark)
+    builds.refresh(spark, raw, wh, params)
+    bills = staging.stage_sku_bills(raw.bills, params)
+    usage = staging.stage_project_usage(raw.usage, raw.lookup, params)
     rel = quality.Relations(
         stg_sku_bills=bills,
         stg_project_usage=usage,
@@ -155,7 +156,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         mart_co2_by_region=wh.read(builds.REGION_MART),
         mart_co2_forecast=wh.read(builds.FORECAST_MART),
     )
-    return wh.write(quality.quality_report(rel).coalesce(1), "data_quality_report")
+    return wh.write(quality.quality_report(rel, params).coalesce(1), "data_quality_report")
 
 
 def check_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,13 +177,13 @@ def check_bill_sku_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_bill_provider_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged bill providers outside the accepted set."""
     _, bills, _ = _staged(spark, data_dir)
-    return quality.unaccepted_values(bills, "provider", DEFAULT.providers)
+    return quality.unaccepted_values(bills, "provider", from_conf(spark).providers)
 
 
 def check_bill_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged bill usage categories outside the accepted set."""
     _, bills, _ = _staged(spark, data_dir)
-    return quality.unaccepted_values(bills, "usage_category", DEFAULT.categories)
+    return quality.unaccepted_values(bills, "usage_category", from_conf(spark).categories)
 
 
 def check_usage_sku_has_bill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +197,7 @@ def check_usage_sku_has_bill(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_usage_shares_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row when the usage shares miss 100% beyond the tolerance."""
     _, _, usage = _staged(spark, data_dir)
-    return quality.shares_off_total(usage)
+    return quality.shares_off_total(usage, from_conf(spark))
 
 
 def check_staged_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +214,8 @@ def check_staged_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_mart_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project ids and regions on more than one row of their mart."""
     allocated = _allocated(spark, data_dir)
-    return quality.mart_key_duplicates(marts.project_totals(allocated), marts.region_intensity(allocated))
+    params = from_conf(spark)
+    return quality.mart_key_duplicates(marts.project_totals(allocated, params), marts.region_intensity(allocated, params))
 
 
 def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,25 +248,27 @@ def co2_by_usage_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_intensity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greenest and least green region and the ratio of their intensities."""
-    return insights.region_intensity_gap(marts.region_intensity(_allocated(spark, data_dir)))
+    return insights.region_intensity_gap(marts.region_intensity(_allocated(spark, data_dir), from_conf(spark)))
 
 
 def business_questions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row from three small aggregates of the allocation. Each reads the
     allocation on its own: it is a pipelined scan with broadcast joins,
     cheaper to recompute in parallel than to store and share."""
-    allocated = _allocated(spark, data_dir)
+    allocated, params = _allocated(spark, data_dir), from_conf(spark)
     return insights.business_questions_summary(
         insights.co2_by_usage_category(allocated),
-        insights.region_intensity_gap(marts.region_intensity(allocated)),
-        marts.growth_forecast(allocated),
+        insights.region_intensity_gap(marts.region_intensity(allocated, params)),
+        marts.growth_forecast(allocated, params),
     )
 
 
 def green_routing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth forecast with new projects placed in the greenest regions first."""
-    allocated = _allocated(spark, data_dir)
-    return insights.green_routing_forecast(marts.region_intensity(allocated), marts.growth_forecast(allocated))
+    allocated, params = _allocated(spark, data_dir), from_conf(spark)
+    return insights.green_routing_forecast(
+        marts.region_intensity(allocated, params), marts.growth_forecast(allocated, params)
+    )
 
 
 def unallocated_usage_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,13 +298,13 @@ def multi_region_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned usage regions with no lookup entry and the usage they carry."""
     raw = read_raw(spark, data_dir)
-    return insights.region_lookup_misses(raw.usage, raw.lookup)
+    return insights.region_lookup_misses(raw.usage, raw.lookup, from_conf(spark))
 
 
 def clean_usage_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw usage region is cleaned, flagged and matched."""
     raw = read_raw(spark, data_dir)
-    return insights.clean_usage_regions(raw.usage, raw.lookup)
+    return insights.clean_usage_regions(raw.usage, raw.lookup, from_conf(spark))
 
 
 def redelivered_usage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +314,7 @@ def redelivered_usage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_projects_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-emitting project rows per region, ties kept."""
-    return insights.top_projects_per_region(marts.project_totals(_allocated(spark, data_dir)))
+    return insights.top_projects_per_region(marts.project_totals(_allocated(spark, data_dir), from_conf(spark)))
 
 
 def project_uncategorized_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,13 +330,13 @@ def billed_emissions_by_category(spark: SparkSession, data_dir: str) -> DataFram
 
 def project_emission_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of project totals."""
-    return insights.project_emission_quantiles(marts.project_totals(_allocated(spark, data_dir)))
+    return insights.project_emission_quantiles(marts.project_totals(_allocated(spark, data_dir), from_conf(spark)))
 
 
 def region_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage regions labelled Unknown only because of their spelling."""
     raw = read_raw(spark, data_dir)
-    return insights.region_spelling_variants(raw.usage, raw.lookup)
+    return insights.region_spelling_variants(raw.usage, raw.lookup, from_conf(spark))
 
 
 def duplicate_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,4 +346,4 @@ def duplicate_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocated CO2 left out of the regional views, by reason."""
-    return insights.regional_exclusions(_allocated(spark, data_dir))
+    return insights.regional_exclusions(_allocated(spark, data_dir), from_conf(spark))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbonledger.config import from_conf
 from carbonledger.operators.allocation import ALLOCATION_COLUMNS
 from carbonledger.operators.staging import stage_sku_bills
 from carbonledger.sources import read_table, schemas
@@ -31,24 +32,24 @@ def stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     returns every staged row so far, with its export file."""
     landing = _landing(data_dir)
     lookup = read_table(spark, data_dir, schemas.LOOKUP_TABLE)
-    outputs = ingest_usage(spark, landing, lookup, stream_root(spark, landing, "usage_ingest"))
+    outputs = ingest_usage(spark, landing, lookup, stream_root(spark, landing, "usage_ingest"), from_conf(spark))
     return read_staged(spark, outputs)
 
 
 def stream_co2_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocate CO2 to new usage files against the current staged bill;
     returns every allocated row so far."""
-    landing = _landing(data_dir)
-    bills = stage_sku_bills(read_table(spark, data_dir, schemas.BILLS_TABLE))
+    landing, params = _landing(data_dir), from_conf(spark)
+    bills = stage_sku_bills(read_table(spark, data_dir, schemas.BILLS_TABLE), params)
     lookup = read_table(spark, data_dir, schemas.LOOKUP_TABLE)
-    path = allocate_usage(spark, landing, bills, lookup, stream_root(spark, landing, "co2_allocation"))
+    path = allocate_usage(spark, landing, bills, lookup, stream_root(spark, landing, "co2_allocation"), params)
     return spark.read.parquet(path).select(*ALLOCATION_COLUMNS)
 
 
 def stream_region_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running allocated CO2 per region and provider over all files so far."""
-    landing = _landing(data_dir)
-    bills = stage_sku_bills(read_table(spark, data_dir, schemas.BILLS_TABLE))
+    landing, params = _landing(data_dir), from_conf(spark)
+    bills = stage_sku_bills(read_table(spark, data_dir, schemas.BILLS_TABLE), params)
     lookup = read_table(spark, data_dir, schemas.LOOKUP_TABLE)
-    path = region_running_totals(spark, landing, bills, lookup, stream_root(spark, landing, "region_totals"))
+    path = region_running_totals(spark, landing, bills, lookup, stream_root(spark, landing, "region_totals"), params)
     return spark.read.parquet(path)
