@@ -105,3 +105,11 @@ def test_multi_region_lists_sorted_distinct_regions(spark):
     )
     got = {r.project_id: (r.region_count, r.regions) for r in insights.multi_region_projects(usage).collect()}
     assert got == {"p": (2, ["a", "b"]), "r": (2, ["A", "a"])}
+
+
+def test_region_lists_sort_by_code_point(spark):
+    usage = spark.createDataFrame(
+        [("p", "é-1"), ("p", "z-1"), ("p", "Z-1"), ("p", "å-2")], "project_id string, region string"
+    )
+    (row,) = insights.multi_region_projects(usage).collect()
+    assert row.regions == sorted(["é-1", "z-1", "Z-1", "å-2"]) == ["Z-1", "z-1", "å-2", "é-1"]
