@@ -3,24 +3,24 @@
 ``build`` stages both exports, computes the allocation once, stores its
 exact summary (the allocation state) and derives the three marts from that
 single stored state, so they are consistent with each other and a lost
-executor only costs a re-read. Each mart replaces its table as a whole;
-rerunning after a failure therefore leaves exactly the tables of a clean run.
+executor only costs a re-read.
 
-``refresh`` records which export files the stored marts were built from:
+``refresh`` compares the inputs with the record of the last finished build:
 rows per export file and stored file (path, size, modification time), read
-from one column and file metadata. Unchanged inputs are a no-op; new usage
-files alone are allocated on their own and added to the stored allocation
-state, from which the marts (whose shares and ranks span the whole data set)
-are derived again; a changed bill or lookup, or a changed or removed usage
-file, means a full build. The record is written only after the marts are
-stored, so a stop mid-run is followed by the same work on rerun: an
-increment rewrites its own batch, named after its files.
+from one column and file metadata, and the parameters. Unchanged inputs are a
+no-op; new usage files alone are allocated on their own and added to the
+stored allocation state, from which the marts (whose shares and ranks span the
+whole data set) are derived again; anything else means a full build.
+
+Every run writes its own versions of all tables. Its record, written last,
+names them, and with them the batches that make up the state. So a stopped run
+leaves nothing that a later one would read, and runs at the same time don't
+disturb each other.
 """
 
 from __future__ import annotations
 
-import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -47,11 +47,7 @@ FORECAST_MART = "mart_co2_forecast"
 MARTS = (PROJECT_MART, REGION_MART, FORECAST_MART)
 MANIFEST = "_consumed_exports"
 STATE = "_allocation_state"
-# Increments kept as separate batches before the state is compacted into one.
-MAX_STATE_BATCHES = 32
-# Up to this many project rows, one window ranks them; above it the rank is
-# computed over range partitions so no task holds every row.
-SMALL_RANK_ROWS = 2_000_000
+RECORD = "_builds"
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -68,106 +64,79 @@ _FILE_KEYS = ["source_file", "file_path", "file_size", "file_modified"]
 
 
 @dataclass(frozen=True)
-class Build:
-    stg_sku_bills: DataFrame
-    stg_project_usage: DataFrame
-    int_co2_allocated: DataFrame
-    mart_co2_by_project: DataFrame
-    mart_co2_by_region: DataFrame
-    mart_co2_forecast: DataFrame
-
-
-def store_project_mart(
-    wh: Warehouse,
-    scratch: Scratch,
-    totals: DataFrame,
-    small_rank_rows: int = SMALL_RANK_ROWS,
-) -> DataFrame:
+class Record:
+    """What a finished build read and wrote; paths are version folders."""
+
+    inputs: str
+    parameters: str
+    state: list[str]
+    marts: dict[str, str]
+
+
+RECORD_SCHEMA = "inputs string, parameters string, state array<string>, marts map<string, string>"
+
+
+def last_record(wh: Warehouse) -> Record | None:
+    return Record(**wh.read(RECORD).first().asDict()) if wh.exists(RECORD) else None
+
+
+def store_project_mart(wh: Warehouse, scratch: Scratch, totals: DataFrame) -> str:
     """Share and rank the grouped project totals and store the mart, highest
     total first.
 
     The totals are written once as a scratch table, where share and rank
-    read them. Their row count (from file metadata) picks the rank strategy:
-    a single window while the mart is small, the range-partitioned rank
-    beyond ``small_rank_rows``. The table is stored sorted: as the window's
-    single partition when small, range-partitioned otherwise.
+    read them. No task holds all projects.
     """
-    kept = scratch.keep(totals, "project_totals")
-    distributed = kept.count() > small_rank_rows
-    mart = footprint_from_totals(kept, distributed_rank=distributed, scratch=scratch)
-    order = F.col("total_co2_kg").desc_nulls_last()
-    if distributed:
-        return wh.write(mart, PROJECT_MART, order_by=[order])
-    # the rank window already holds every row in one partition, in this order
-    return wh.write(mart.coalesce(1).sortWithinPartitions(order), PROJECT_MART)
+    mart = footprint_from_totals(scratch.keep(totals, "project_totals"), scratch=scratch)
+    return wh.save(mart, PROJECT_MART, order_by=[F.col("total_co2_kg").desc_nulls_last()])
 
 
-def store_region_mart(wh: Warehouse, mart: DataFrame) -> DataFrame:
+def store_region_mart(wh: Warehouse, mart: DataFrame) -> str:
     """Stored as one sorted file: the mart has one row per region key."""
     ordered = mart.coalesce(1).sortWithinPartitions(F.col("co2_per_project_kg").asc_nulls_first())
-    return wh.write(ordered, REGION_MART)
+    return wh.save(ordered, REGION_MART)
 
 
-def store_forecast(wh: Warehouse, forecast: DataFrame) -> DataFrame:
-    return wh.write(forecast.coalesce(1), FORECAST_MART)
+def store_forecast(wh: Warehouse, forecast: DataFrame) -> str:
+    return wh.save(forecast.coalesce(1), FORECAST_MART)
 
 
-def store_marts(wh: Warehouse, scratch: Scratch, state: DataFrame, params: Parameters = DEFAULT) -> tuple:
+def store_marts(wh: Warehouse, scratch: Scratch, state: DataFrame, params: Parameters = DEFAULT) -> dict[str, str]:
     """Derive and store the three marts from the stored allocation state."""
-    return (
-        store_project_mart(wh, scratch, project_totals_from_state(state, params)),
-        store_region_mart(wh, region_intensity_from_state(state, params)),
-        store_forecast(wh, growth_forecast_from_state(state, params)),
-    )
+    return {
+        PROJECT_MART: store_project_mart(wh, scratch, project_totals_from_state(state, params)),
+        REGION_MART: store_region_mart(wh, region_intensity_from_state(state, params)),
+        FORECAST_MART: store_forecast(wh, growth_forecast_from_state(state, params)),
+    }
 
 
-def write_state(wh: Warehouse, state: DataFrame, batch: str, replace_all: bool) -> DataFrame:
-    """Store an allocation state batch and return the whole stored state.
+def add_batch(
+    wh: Warehouse, scratch: Scratch, raw: RawTables, usage: DataFrame, inputs: DataFrame, before: list[str], params: Parameters
+) -> Record:
+    """Allocate ``usage``, add its state to the batches ``before``, and store and record the marts.
 
-    Batches are partitions of one table. A full build replaces every batch;
-    an increment writes (or, on a rerun, rewrites) only its own batch.
-    """
-    out = state.withColumn("batch", F.lit(batch)).write.partitionBy("batch")
-    if replace_all:
-        out.mode("overwrite").parquet(wh.location(STATE))
-    else:
-        out.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(wh.location(STATE))
-    return wh.read(STATE)
-
-
-def build(
-    spark: SparkSession,
-    raw: RawTables,
-    wh: Warehouse,
-    scratch: Scratch,
-    params: Parameters = DEFAULT,
-) -> Build:
-    """Stage, allocate once, store the allocation state and the three marts.
-
-    The allocation is computed once, summarised exactly into the allocation
-    state (micro-kg sums per project, region, provider, zone and SKU) and
-    stored; all three marts read that stored state, so they come from one
-    consistent allocation and a lost executor costs a re-read.
+    The allocation is computed once and summarised exactly into the allocation
+    state (micro-kg sums per project, region, provider, zone and SKU). All
+    three marts read the stored state, so they come from one allocation.
     """
-    bills = stage_sku_bills(raw.bills, params)
-    usage = stage_project_usage(raw.usage, raw.lookup, params)
-    allocated = allocate_co2(usage, bills)
-    state = write_state(wh, allocation_state(allocated, params), "full", replace_all=True)
-    project, region, forecast = store_marts(wh, scratch, state, params)
-    return Build(
-        stg_sku_bills=bills,
-        stg_project_usage=usage,
-        int_co2_allocated=allocated,
-        mart_co2_by_project=project,
-        mart_co2_by_region=region,
-        mart_co2_forecast=forecast,
-    )
+    staged = stage_project_usage(usage, raw.lookup, params)
+    allocated = allocate_co2(staged, stage_sku_bills(raw.bills, params))
+    state = [*before, wh.save(allocation_state(allocated, params), STATE)]
+    marts = store_marts(wh, scratch, wh.spark.read.parquet(*state), params)
+    return write_record(wh, Record(wh.save(inputs.coalesce(1), MANIFEST), repr(params), state, marts))
+
 
+def write_record(wh: Warehouse, record: Record) -> Record:
+    row = (record.inputs, record.parameters, record.state, record.marts)
+    wh.save(wh.spark.createDataFrame([row], RECORD_SCHEMA).coalesce(1), RECORD)
+    return record
 
-def stored_row_counts(wh: Warehouse) -> DataFrame:
-    """(table_name, row_count) of the three stored marts."""
+
+def stored_row_counts(wh: Warehouse, record: Record) -> DataFrame:
+    """(table_name, row_count) of the three marts of one build."""
     parts = [
-        wh.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        wh.spark.read.parquet(record.marts[name]).agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count")
         for name in MARTS
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -234,29 +203,15 @@ def input_manifest(raw: RawTables) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType) for f in MANIFEST_SCHEMA.fields])
 
 
-def record_manifest(wh: Warehouse, manifest: DataFrame) -> None:
-    wh.write(manifest.coalesce(1), MANIFEST)
-
-
-def invalidate_manifest(spark: SparkSession, wh: Warehouse) -> None:
-    """Forget what the stored marts were built from (after a mart is
-    rewritten on its own), so the next refresh rebuilds."""
-    wh.write(spark.createDataFrame([], MANIFEST_SCHEMA), MANIFEST)
-
-
 def full_build(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Parameters = DEFAULT) -> DataFrame:
     """Build everything and record the inputs it was built from.
 
-    The record is taken before the build, so files landing meanwhile count
-    as new for the next refresh; it is cleared while the build runs, so a
-    stopped build is never taken for a finished one.
+    The inputs are listed before the build, so files landing meanwhile count as
+    new for the next refresh.
     """
     with scratch_space(spark) as scratch:
-        manifest = scratch.keep(input_manifest(raw), "input_manifest")
-        invalidate_manifest(spark, wh)
-        build(spark, raw, wh, scratch, params)
-        record_manifest(wh, manifest)
-    return stored_row_counts(wh)
+        inputs = scratch.keep(input_manifest(raw), "input_manifest")
+        return stored_row_counts(wh, add_batch(wh, scratch, raw, raw.usage, inputs, [], params))
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
@@ -268,78 +223,58 @@ def _usage_part(manifest: DataFrame, usage: bool) -> DataFrame:
     return manifest.where(cond if usage else ~cond)
 
 
-def _increment(
-    spark: SparkSession,
-    raw: RawTables,
-    wh: Warehouse,
-    scratch: Scratch,
-    current: DataFrame,
-    stored: DataFrame,
-    params: Parameters,
-) -> bool:
-    """Fold newly arrived usage files into the stored state, if possible.
+def _arrived_usage(raw: RawTables, current: DataFrame, stored: DataFrame) -> DataFrame | None:
+    """Rows of the usage files that are new since ``stored``, if they can be added to its state.
 
-    Possible when the bill and the lookup are unchanged and every usage file
+    They can when the bill and the lookup are unchanged and every usage file
     seen before is still there unchanged: each usage row's allocation depends
-    only on the row, its SKU's bill total and the lookup, so the new rows'
-    state simply adds to the old. Returns False when a full build is needed.
+    only on the row, its SKU's bill total and the lookup. None otherwise.
     """
     if not _same(_usage_part(current, False), _usage_part(stored, False)):
-        return False
+        return None
     old_usage, new_usage = _usage_part(stored, True), _usage_part(current, True)
     if not old_usage.exceptAll(new_usage).isEmpty():
-        return False
+        return None
     arrived = new_usage.exceptAll(old_usage).select(*_FILE_KEYS)
-    # one entry per arrived file: metadata, bounded by the number of files
-    names = sorted(f"{r.source_file}|{r.file_path}" for r in arrived.collect())
-    batch = hashlib.sha1("\n".join(names).encode()).hexdigest()[:20]
     keyed = _with_file_keys(raw.usage)
     cond = [keyed["_source_file"].eqNullSafe(arrived["source_file"]), keyed["file_path"].eqNullSafe(arrived["file_path"])]
-    rows = keyed.join(arrived, cond, "left_semi").select(*raw.usage.columns)
-    allocated = allocate_co2(stage_project_usage(rows, raw.lookup, params), stage_sku_bills(raw.bills, params))
-    state = write_state(wh, allocation_state(allocated, params), batch, replace_all=False)
-    store_marts(wh, scratch, state, params)
-    return True
-
+    return keyed.join(arrived, cond, "left_semi").select(*raw.usage.columns)
 
-def state_batches(wh: Warehouse) -> set[str]:
-    """Names of the stored state batches, from the table's file listing."""
-    files = wh.read(STATE).inputFiles()
-    return {seg.split("=", 1)[1] for f in files for seg in f.split("/") if seg.startswith("batch=")}
 
+def compact_state(spark: SparkSession, wh: Warehouse) -> Record:
+    """Fold the batches of the last build's state into one, exactly; its marts stay.
 
-def compact_state(wh: Warehouse, scratch: Scratch) -> DataFrame:
-    """Fold all state batches into one, summing per state key (exact)."""
-    merged = scratch.keep(merge_states(wh.read(STATE)), "compacted_state")
-    return write_state(wh, merged, "full", replace_all=True)
+    A maintenance job: every refresh adds a batch, and each is read again by the next.
+    """
+    record = last_record(wh)
+    merged = wh.save(merge_states(spark.read.parquet(*record.state)), STATE)
+    return write_record(wh, replace(record, state=[merged]))
 
 
 def refresh(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Parameters = DEFAULT) -> DataFrame:
-    """Bring the stored marts up to date with every loaded export file.
+    """Bring the stored marts up to date with every loaded export file; row count per mart.
 
     Unchanged inputs: nothing to do. Only new usage files: their rows are
     allocated and added to the stored state, and the marts are derived again
     from the state (shares and ranks span all rows, but the state is grouped,
-    so old usage is not read again). Anything else: a full build.
-
-    Before the state is rewritten as a whole (full build, compaction) the
-    record is cleared, so a run stopped halfway is followed by a full build
-    rather than an increment on a half-written state.
+    so old usage is not read again). Anything else: a full build. A mart that
+    another job has stored since is derived again.
     """
+    return stored_row_counts(wh, refreshed(spark, raw, wh, params))
+
+
+def refreshed(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Parameters = DEFAULT) -> Record:
+    """The record of a build that holds every loaded export file."""
+    record = last_record(wh)
     with scratch_space(spark) as scratch:
         current = scratch.keep(input_manifest(raw), "input_manifest")
-        ready = all(wh.exists(m) for m in (*MARTS, STATE, MANIFEST))
-        if ready:
-            stored = wh.read(MANIFEST)
+        if record and record.parameters == repr(params):
+            stored = spark.read.parquet(record.inputs)
             if _same(current, stored):
-                return stored_row_counts(wh)
-            if _increment(spark, raw, wh, scratch, current, stored, params):
-                if len(state_batches(wh)) > MAX_STATE_BATCHES:
-                    invalidate_manifest(spark, wh)
-                    compact_state(wh, scratch)
-                record_manifest(wh, current)
-                return stored_row_counts(wh)
-        invalidate_manifest(spark, wh)
-        build(spark, raw, wh, scratch, params)
-        record_manifest(wh, current)
-    return stored_row_counts(wh)
+                if all(wh.location(name) == path for name, path in record.marts.items()):
+                    return record
+                marts = store_marts(wh, scratch, spark.read.parquet(*record.state), params)
+                return write_record(wh, replace(record, marts=marts))
+            if (arrived := _arrived_usage(raw, current, stored)) is not None:
+                return add_batch(wh, scratch, raw, arrived, current, record.state, params)
+        return add_batch(wh, scratch, raw, raw.usage, current, [], params)

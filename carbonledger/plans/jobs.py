@@ -88,23 +88,23 @@ def allocate_co2_to_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_project_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the project mart (``mart_co2_by_project``), highest total first."""
     wh = Warehouse(spark)
-    builds.invalidate_manifest(spark, wh)
     with scratch_space(spark) as scratch:
-        return builds.store_project_mart(wh, scratch, marts.project_totals(_allocated(spark, data_dir), from_conf(spark)))
+        totals = marts.project_totals(_allocated(spark, data_dir), from_conf(spark))
+        return spark.read.parquet(builds.store_project_mart(wh, scratch, totals))
 
 
 def build_region_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the region mart (``mart_co2_by_region``), greenest first."""
     wh = Warehouse(spark)
-    builds.invalidate_manifest(spark, wh)
-    return builds.store_region_mart(wh, marts.region_intensity(_allocated(spark, data_dir), from_conf(spark)))
+    mart = marts.region_intensity(_allocated(spark, data_dir), from_conf(spark))
+    return spark.read.parquet(builds.store_region_mart(wh, mart))
 
 
 def build_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the one-row growth forecast (``mart_co2_forecast``)."""
     wh = Warehouse(spark)
-    builds.invalidate_manifest(spark, wh)
-    return builds.store_forecast(wh, marts.growth_forecast(_allocated(spark, data_dir), from_conf(spark)))
+    forecast = marts.growth_forecast(_allocated(spark, data_dir), from_conf(spark))
+    return spark.read.parquet(builds.store_forecast(wh, forecast))
 
 
 def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,16 +145,16 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     raw = read_raw(spark, data_dir)
     params = from_conf(spark)
-    builds.refresh(spark, raw, wh, params)
+    stored = builds.refreshed(spark, raw, wh, params).marts
     bills = staging.stage_sku_bills(raw.bills, params)
     usage = staging.stage_project_usage(raw.usage, raw.lookup, params)
     rel = quality.Relations(
         stg_sku_bills=bills,
         stg_project_usage=usage,
         int_co2_allocated=allocate_co2(usage, bills),
-        mart_co2_by_project=wh.read(builds.PROJECT_MART),
-        mart_co2_by_region=wh.read(builds.REGION_MART),
-        mart_co2_forecast=wh.read(builds.FORECAST_MART),
+        mart_co2_by_project=spark.read.parquet(stored[builds.PROJECT_MART]),
+        mart_co2_by_region=spark.read.parquet(stored[builds.REGION_MART]),
+        mart_co2_forecast=spark.read.parquet(stored[builds.FORECAST_MART]),
     )
     return wh.write(quality.quality_report(rel, params).coalesce(1), "data_quality_report")
 
@@ -164,7 +164,8 @@ def check_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     session setting ``spark.carbonledger.freshness.asOf`` when it is set."""
     raw = read_raw(spark, data_dir)
     pinned = spark.conf.get(AS_OF_CONF, None)
-    as_of = F.to_timestamp(F.lit(pinned)) if pinned else F.current_timestamp()
+    # The offset makes the setting mean the same moment in every session time zone.
+    as_of = F.to_timestamp(F.lit(f"{pinned}+00:00")) if pinned else F.current_timestamp()
     return quality.source_freshness({"sku_bill_export": raw.bills, "project_usage_export": raw.usage}, as_of)
 
 

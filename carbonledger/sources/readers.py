@@ -8,6 +8,7 @@ skips schema inference and prunes columns at the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,10 @@ from pyspark.sql import types as T
 from carbonledger.sources import schemas
 
 
+#: File footers that are read at the same time.
+FOOTER_READS = 32
+
+
 class SchemaMismatchError(ValueError):
     """An export's columns differ from the declared schema."""
 
@@ -56,31 +61,18 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
         raise SchemaMismatchError(f"{what}: columns {got} differ from the declared {want}")
 
 
-# Up to this many files, every file's footer schema is checked on its own.
-PER_FILE_CHECK_LIMIT = 1000
-
-
-def read_parquet_export(
-    spark: SparkSession,
-    path: str,
-    declared: T.StructType,
-    per_file_limit: int = PER_FILE_CHECK_LIMIT,
-) -> DataFrame:
-    """Read Parquet export files, failing when their schema is not the declared one.
+def read_parquet_export(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    """Read Parquet export files, failing when the schema of any is not the declared one.
 
-    ``mergeSchema`` makes Spark read every file footer (in parallel, as a job,
-    once there are many files): a renamed, extra or mistyped column in any
-    file shows up in the merged schema or fails the merge. A delivery of up
-    to ``per_file_limit`` files is also checked file by file -- footers only,
-    no data -- which catches a file that lacks a column the others have.
+    Every file is checked on its own, whatever their number: a merged schema
+    would not show that one file lacks a column, which would then load as NULL.
+    Spark reads the footers in small jobs on the executors, many at a time.
     """
-    merged = spark.read.option("mergeSchema", "true").parquet(path)
-    check_schema(merged.schema, declared, path)
-    files = merged.inputFiles()
-    if len(files) <= per_file_limit:
-        for f in files:
-            check_schema(spark.read.parquet(f).schema, declared, f)
-    return spark.read.schema(declared).parquet(path)
+    export = spark.read.schema(declared).parquet(path)
+    with ThreadPoolExecutor(FOOTER_READS) as pool:
+        for _ in pool.map(lambda f: check_schema(spark.read.parquet(f).schema, declared, f), export.inputFiles()):
+            pass
+    return export
 
 
 def read_csv_export(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:

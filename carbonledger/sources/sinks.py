@@ -2,25 +2,26 @@
 
 * Stored tables (raw loads, marts, reports, quarantines) live under the
   warehouse root: ``spark.carbonledger.warehouse`` when set, otherwise a
-  ``carbonledger`` folder in ``spark.sql.warehouse.dir``. Each table is a
-  Parquet folder replaced as a whole on every write (Spark's ``overwrite``
-  with its commit protocol), so a rerun after a failure leaves exactly the
-  new contents.
+  ``carbonledger`` folder in ``spark.sql.warehouse.dir``. Every write of a
+  table goes to a new version folder. The newest version that Spark has marked
+  as complete is the table, so a reader never sees half a write, jobs that run
+  together don't touch each other's files, and a failed write changes nothing.
+  Older versions stay until the storage's own retention rules remove them.
 * Scratch tables cut long lineages and share a result between jobs. They
-  go to the cluster's shared checkpoint folder (``spark.checkpoint.dir``);
-  when the session names none, a folder under the warehouse is registered
-  as the checkpoint folder.
+  go to the cluster's shared checkpoint folder (``spark.checkpoint.dir``). A
+  local session that names none gets a folder under the warehouse; on a
+  cluster the setting is required.
 * A relation that is only scanned and joined to broadcast tables is cheap
   to recompute; jobs read it again rather than store it.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.carbonledger.warehouse"
@@ -38,11 +39,19 @@ def scratch_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            require_local(sc.master)
         sc.setCheckpointDir(configured or f"{warehouse_root(spark)}/_checkpoints")
         current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
+def require_local(master: str) -> None:
+    """Fail unless every task runs on the driver's machine and sees its folders."""
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+
+
 class Warehouse:
     """Named Parquet tables under one root folder."""
 
@@ -50,29 +59,44 @@ class Warehouse:
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
 
+    def versions(self, name: str) -> list[str]:
+        """Folders of the complete versions of table ``name``, oldest first."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        fs = folder.getFileSystem(conf)
+        if not fs.exists(folder):
+            return []
+        complete = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS"))
+        return [f"{self.root}/{name}/{v}" for v in sorted(s.getPath().getParent().getName() for s in complete)]
+
     def location(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Folder of the current version of table ``name``."""
+        versions = self.versions(name)
+        if not versions:
+            raise FileNotFoundError(f"no complete version of {name} under {self.root}")
+        return versions[-1]
 
-    def write(self, df: DataFrame, name: str, order_by: list[Column] | None = None) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the stored table.
+    def save(self, df: DataFrame, name: str, order_by: list[Column] | None = None) -> str:
+        """Store ``df`` as the new version of table ``name`` and return its folder.
 
         With ``order_by`` the rows are range-partitioned and sorted, so the
         part files hold them in that order.
         """
         if order_by:
             df = df.orderBy(*order_by)
-        df.write.mode("overwrite").parquet(self.location(name))
-        return self.read(name)
+        path = f"{self.root}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return path
+
+    def write(self, df: DataFrame, name: str, order_by: list[Column] | None = None) -> DataFrame:
+        """Store ``df`` as the new version of table ``name`` and return that version."""
+        return self.spark.read.parquet(self.save(df, name, order_by))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.location(name)).schema
-        except AnalysisException:
-            return False
-        return True
+        return bool(self.versions(name))
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

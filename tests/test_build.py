@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import dataclasses
 import glob
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import fixtures as fx
+from carbonledger.config import DEFAULT
 from carbonledger.operators import marts, staging
 from carbonledger.operators.allocation import allocate_co2
 from carbonledger.plans import build as builds
@@ -90,35 +94,29 @@ def test_refresh_after_new_export_file_equals_full_rebuild(spark, warehouse):
     assert _stored(warehouse) == _expected_marts(grown)
     assert counts["mart_co2_by_project"] == 7
     # the new file was folded in as its own batch, next to the full build
-    batches = {r.batch for r in warehouse.read(builds.STATE).select("batch").distinct().collect()}
-    assert len(batches) == 2 and "full" in batches
+    assert len(builds.last_record(warehouse).state) == 2
     # a rerun of the same refresh changes nothing
     builds.refresh(spark, grown, warehouse)
     assert _stored(warehouse) == _expected_marts(grown)
-    manifest = {r.source_file for r in warehouse.read(builds.MANIFEST).collect()}
+    manifest = {r.source_file for r in spark.read.parquet(builds.last_record(warehouse).inputs).collect()}
     assert {"usage-1.csv", "usage-2.csv", "bills-1.csv"} <= manifest
 
 
-def test_refresh_after_removed_marts_rebuilds(spark, warehouse):
+def test_refresh_restores_a_mart_that_another_job_stored(spark, warehouse):
     raw = fx.raw(spark)
     builds.refresh(spark, raw, warehouse)
-    builds.invalidate_manifest(spark, warehouse)
+    warehouse.write(warehouse.read(builds.REGION_MART).limit(0), builds.REGION_MART)
     builds.refresh(spark, raw, warehouse)
     assert _stored(warehouse) == _expected_marts(raw)
 
 
-def test_both_rank_strategies_store_the_same_mart(spark, warehouse, data_root):
-    from carbonledger.sources import read_raw
-
-    raw = read_raw(spark, f"{data_root}/odd")
+def test_scratch_tables_are_removed_after_the_run(spark, warehouse):
+    raw = fx.raw(spark)
     allocated = allocate_co2(staging.stage_project_usage(raw.usage, raw.lookup), staging.stage_sku_bills(raw.bills))
     with scratch_space(spark) as scratch:
-        totals = marts.project_totals(allocated)
-        window = _rows(builds.store_project_mart(warehouse, scratch, totals))
-        distributed = _rows(builds.store_project_mart(warehouse, scratch, totals, small_rank_rows=0))
+        builds.store_project_mart(warehouse, scratch, marts.project_totals(allocated))
         kept = list(scratch.paths)
         assert all(os.path.exists(p.removeprefix("file:")) for p in kept)
-    assert window == distributed
     assert kept and not any(os.path.exists(p.removeprefix("file:")) for p in kept)
 
 
@@ -129,8 +127,7 @@ def test_refresh_after_bill_change_rebuilds(spark, warehouse):
     changed = fx.raw(spark, bills=bills)
     builds.refresh(spark, changed, warehouse)
     assert _stored(warehouse) == _expected_marts(changed)
-    batches = {r.batch for r in warehouse.read(builds.STATE).select("batch").distinct().collect()}
-    assert batches == {"full"}
+    assert len(builds.last_record(warehouse).state) == 1
 
 
 def test_refresh_after_removed_usage_file_rebuilds(spark, warehouse):
@@ -143,20 +140,23 @@ def test_refresh_after_removed_usage_file_rebuilds(spark, warehouse):
     assert _stored(warehouse) == _expected_marts(raw)
 
 
-def test_compacted_state_gives_the_same_marts(spark, warehouse):
-    raw = fx.raw(spark)
-    builds.refresh(spark, raw, warehouse)
+def _with_second_file(spark, raw):
+    """The inputs after one more export file, made up for the test."""
     extra = spark.createDataFrame(
         [("AWS", "p10", "vm", "north.cloud.example", 7.0, "usage-2.csv", fx.LOADED)], schemas.PROJECT_USAGE_EXPORT
     )
-    grown = fx.raw(spark, raw_usage=raw.usage.unionByName(extra))
+    return fx.raw(spark, raw_usage=raw.usage.unionByName(extra))
+
+
+def test_compacted_state_gives_the_same_marts(spark, warehouse):
+    raw = fx.raw(spark)
+    builds.refresh(spark, raw, warehouse)
+    grown = _with_second_file(spark, raw)
     builds.refresh(spark, grown, warehouse)
-    batches = builds.state_batches(warehouse)
-    assert len(batches) == 2 and "full" in batches
+    record = builds.compact_state(spark, warehouse)
+    assert len(record.state) == 1
     with scratch_space(spark) as scratch:
-        state = builds.compact_state(warehouse, scratch)
-        builds.store_marts(warehouse, scratch, state)
-    assert builds.state_batches(warehouse) == {"full"}
+        builds.store_marts(warehouse, scratch, spark.read.parquet(*record.state))
     assert _stored(warehouse) == _expected_marts(grown)
 
 
@@ -175,22 +175,54 @@ def test_refresh_of_stored_inputs_reads_file_metadata(spark, warehouse, tmp_path
     extra.write.mode("append").parquet(f"{folder}/{schemas.USAGE_TABLE}.parquet")
     grown = read_raw(spark, folder)
     builds.refresh(spark, grown, warehouse)
-    assert len(builds.state_batches(warehouse)) == 2
+    assert len(builds.last_record(warehouse).state) == 2
     assert _stored(warehouse) == _expected_marts(grown)
 
 
-def test_stopped_full_build_is_not_taken_for_a_finished_one(spark, warehouse):
+def test_increment_stopped_before_its_record_counts_once(spark, warehouse, monkeypatch):
     raw = fx.raw(spark)
     builds.refresh(spark, raw, warehouse)
-    # a full build that stopped after clearing the record and half-writing the state
-    builds.invalidate_manifest(spark, warehouse)
-    old = warehouse.read(builds.STATE).drop("batch")
-    half = spark.createDataFrame(old.limit(1).collect(), old.schema)
-    builds.write_state(warehouse, half, "full", replace_all=True)
-    extra = spark.createDataFrame(
-        [("AWS", "p10", "vm", "north.cloud.example", 7.0, "usage-2.csv", fx.LOADED)], schemas.PROJECT_USAGE_EXPORT
+    grown = _with_second_file(spark, raw)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(builds, "store_marts", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            builds.refresh(spark, grown, warehouse)
+    third = spark.createDataFrame(
+        [("AWS", "p11", "vm", "north.cloud.example", 3.0, "usage-3.csv", fx.LOADED)], schemas.PROJECT_USAGE_EXPORT
     )
-    grown = fx.raw(spark, raw_usage=raw.usage.unionByName(extra))
+    grown = fx.raw(spark, raw_usage=grown.usage.unionByName(third))
     builds.refresh(spark, grown, warehouse)
     assert _stored(warehouse) == _expected_marts(grown)
-    assert builds.state_batches(warehouse) == {"full"}
+
+
+def test_refresh_with_other_parameters_rebuilds(spark, warehouse):
+    raw = fx.raw(spark)
+    builds.refresh(spark, raw, warehouse)
+    faster = dataclasses.replace(DEFAULT, growth=0.5)
+    builds.refresh(spark, raw, warehouse, faster)
+    allocated = allocate_co2(staging.stage_project_usage(raw.usage, raw.lookup), staging.stage_sku_bills(raw.bills))
+    assert _rows(warehouse.read(builds.FORECAST_MART)) == _rows(marts.growth_forecast(allocated, faster))
+
+
+def test_full_build_under_dynamic_overwrite_leaves_no_old_batches(spark, warehouse):
+    raw = fx.raw(spark)
+    builds.refresh(spark, _with_second_file(spark, raw), warehouse)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        builds.full_build(spark, raw, warehouse)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert _stored(warehouse) == _expected_marts(raw)
+
+
+def test_builds_at_the_same_time_succeed(spark, warehouse):
+    raw = fx.raw(spark)
+    jobs = [builds.full_build, builds.refresh, builds.full_build, builds.refresh]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        counts = [c.collect() for c in pool.map(lambda job: job(spark, raw, warehouse), jobs)]
+    assert all(dict(map(tuple, c))["mart_co2_by_project"] == 6 for c in counts)
+    assert _stored(warehouse) == _expected_marts(raw)

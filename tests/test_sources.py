@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import fixtures as fx
 from carbonledger.sources import SchemaMismatchError, load_region_lookup, read_export, schemas
+from carbonledger.sources.sinks import require_local
 
 
 def test_parquet_export_loads_unchanged(spark, tmp_path):
@@ -91,3 +92,23 @@ def test_file_missing_a_column_among_good_ones_fails(spark, tmp_path):
     fx.bills_df(spark).drop("product_category").write.mode("append").parquet(str(tmp_path / "bills"))
     with pytest.raises(SchemaMismatchError):
         read_export(spark, str(tmp_path / "bills"), schemas.SKU_BILL_EXPORT)
+
+
+def test_bad_file_among_more_than_a_thousand_fails(spark, tmp_path):
+    fx.bills_df(spark).coalesce(1).write.parquet(str(tmp_path / "good"))
+    fx.bills_df(spark).drop("product_category").coalesce(1).write.parquet(str(tmp_path / "bad"))
+    (good,), (bad,) = (list((tmp_path / kind).glob("part-*.parquet")) for kind in ("good", "bad"))
+    many = tmp_path / "bills"
+    many.mkdir()
+    for i in range(1001):
+        (many / f"part-{i:05d}.parquet").symlink_to(good)
+    (many / "part-00500-late.parquet").symlink_to(bad)
+    with pytest.raises(SchemaMismatchError):
+        read_export(spark, str(many), schemas.SKU_BILL_EXPORT)
+
+
+def test_scratch_space_on_a_cluster_needs_a_shared_folder():
+    require_local("local[8]")
+    for master in ("yarn", "spark://host:7077", "local-cluster[2,1,1024]"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            require_local(master)
