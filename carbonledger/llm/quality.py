@@ -25,7 +25,7 @@ FEATURES = 1 << 18
 STEMS = (5, 7)
 #: Rated texts that the model is fitted on, at most. Every text is graded.
 SAMPLE_ROWS = 10_000
-#: A feature gets a weight if its texts' mean grade is so many standard errors below that of all.
+#: A feature gets a weight if the best grade is rarer among its texts by so many standard errors.
 #: What speaks for a text is common to most texts, and would outweigh a single mark against it.
 MIN_EVIDENCE = 2.5
 STEP_SIZE = 0.5
@@ -75,8 +75,9 @@ class GradeModel:
         n = len(grades)
         row = np.repeat(np.arange(n), np.diff(starts))
         seen = np.bincount(features, minlength=FEATURES + 128)
-        excess = np.bincount(features, (grades - grades.mean())[row], minlength=len(seen))
-        used = (-excess >= MIN_EVIDENCE * grades.std() * np.sqrt(seen))[features] & (grades.std() > 0)
+        best = (grades == n_grades - 1).astype(float)
+        excess = np.bincount(features, (best - best.mean())[row], minlength=len(seen))
+        used = (-excess >= MIN_EVIDENCE * best.std() * np.sqrt(seen))[features] & (best.std() > 0)
         features, row = features[used], row[used]
         shares = (np.cumsum(np.bincount(grades, minlength=n_grades))[:-1] + 1) / (n + 2)
         # Thresholds are the first one and the logarithms of the steps to the next.
