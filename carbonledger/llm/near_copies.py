@@ -167,7 +167,8 @@ def verified_links(docs: DataFrame, clusters: DataFrame, words: int, percent: in
     """Links (a, b) that connect all texts of a cluster (id, component) whose full sets overlap enough."""
     sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
     members = clusters.join(sizes, "component").withColumnRenamed("id", "doc_id")
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
+    # The clusters grow with the documents, so they are not to be broadcast.
+    texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")
     meetings = meet_in_blocks(texts, "component", "doc_id", "members")
 
     def compare(part: pa.RecordBatch, first: np.ndarray) -> dict:
