@@ -21,16 +21,21 @@ ALLOCATION_COLUMNS = [
     "co2_allocated_kgco2",
 ]
 
+#: Parts over which the usage of one SKU is spread when it is joined to its bill.
+SALTS = 8
+
 
 def allocation_pairs(staged_usage: DataFrame, staged_bills: DataFrame) -> DataFrame:
     """Every (usage row, bill row) pair with equal provider and SKU.
 
     An inner equi-join: NULL keys never match and usage without a bill drops
     out. A SKU billed under two usage categories pairs each usage row twice.
-    The join is left to the planner: the bill side grows with the data, so
-    it is broadcast only when its measured size is under the threshold, and
-    adaptive execution splits partitions of hot SKUs (skew join).
+    The bill side grows with the data, so it is broadcast only when its
+    measured size is under the threshold. A few SKUs hold much of the usage:
+    each SKU's usage is dealt over ``SALTS`` parts, and its few bill rows are
+    repeated for each. Sums per SKU then add up the parts' partial sums.
     """
+    part = F.pmod(F.xxhash64("project_id", "region", "usage_pct_of_total"), F.lit(SALTS)).cast("int")
     bills = staged_bills.select(
         "provider",
         "sku_description",
@@ -38,8 +43,10 @@ def allocation_pairs(staged_usage: DataFrame, staged_bills: DataFrame) -> DataFr
         "is_uncategorized",
         "product_category_variants",
         F.col("total_emissions_kgco2").alias("_sku_total"),
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_part"),
     )
-    return staged_usage.join(bills, ["provider", "sku_description"], "inner").withColumn(
+    pairs = staged_usage.withColumn("_part", part).join(bills, ["provider", "sku_description", "_part"], "inner")
+    return pairs.drop("_part").withColumn(
         "co2_allocated_kgco2",
         round_half_away(F.col("_sku_total") * F.col("usage_pct_of_total"), 6),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from carbonledger.operators import marts, staging
 from carbonledger.operators.allocation import allocate_co2
@@ -35,7 +36,32 @@ def test_marts_run_without_python(allocated, build):
 
 
 def test_project_rank_is_range_partitioned(allocated):
-    plan = _plan(marts.project_footprint(allocated, distributed_rank=True))
+    plan = _plan(marts.project_footprint(allocated))
     # no SQL rank() window over all project rows; ranks come from the stored range assignment
     assert "rank(" not in plan.lower()
     assert "_b:int" in plan
+
+
+def test_a_hot_sku_is_joined_in_many_tasks(spark):
+    """One made-up SKU holds all usage; without broadcasting, its rows must not meet in one task."""
+    usage = spark.range(4000).selectExpr(
+        "'AWS' AS provider", "concat('p', id) AS project_id", "'vm' AS sku_description", "'north' AS region",
+        "'Europe' AS geographic_zone", "'UTC' AS timezone", "false AS is_admin_project", "id / 8e6 AS usage_pct_of_total")
+    bills = spark.range(1).selectExpr(
+        "'AWS' AS provider", "'vm' AS sku_description", "'Compute' AS usage_category", "false AS is_uncategorized",
+        "1L AS product_category_variants", "1000.0D AS total_emissions_kgco2")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "64",
+               "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        rows = allocate_co2(usage, bills)
+        tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in tasks) == 4000 and len(tasks) > 1
+        assert max(r["count"] for r in tasks) < 2500
+        by_sku = _plan(rows.groupBy("provider", "sku_description").agg(F.sum("co2_allocated_kgco2")))
+        assert by_sku.index("Exchange") < by_sku.index("Join")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
