@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonledger.config import from_conf
-from carbonledger.operators import insights, marts, quality, staging
+from carbonledger.operators import insights, marts, projects, quality, staging
 from carbonledger.operators.allocation import allocate_co2
 from carbonledger.plans import build as builds
 from carbonledger.sources import (
@@ -30,6 +30,8 @@ from carbonledger.sources import schemas
 
 # Session setting that pins the as-of time of the freshness check.
 AS_OF_CONF = "spark.carbonledger.freshness.asOf"
+# The past report that current figures are compared with.
+REPORTED_AT = "2026-04-30 00:00:00+00:00"
 
 # --- sources -------------------------------------------------------------------
 
@@ -329,6 +331,34 @@ def billed_emissions_by_category(spark: SparkSession, data_dir: str) -> DataFram
     return insights.billed_emissions_by_category(bills)
 
 
+def distribute_billed_co2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every billed kilogram, given to the projects that used the SKU."""
+    raw = read_raw(spark, data_dir)
+    return projects.distribute_billed_co2(raw.usage, staging.stage_sku_bills(raw.bills, from_conf(spark)))
+
+
+def restate_project_footprint(spark: SparkSession, data_dir: str, reported_at: str = REPORTED_AT) -> DataFrame:
+    """Project CO2 as reported at a past time and now, split by what arrived late."""
+    raw, params = read_raw(spark, data_dir), from_conf(spark)
+    then = F.to_timestamp(F.lit(reported_at))
+    return projects.restate_project_footprint(
+        staging.stage_project_usage(raw.usage, raw.lookup, params, carry=("loaded_at",)),
+        staging.stage_sku_bills(raw.bills, params),
+        staging.stage_sku_bills(raw.bills.where(F.col("loaded_at") <= then), params),
+        then,
+    )
+
+
+def plan_region_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CO2 that projects would save in the greenest region of their zone."""
+    raw, params = read_raw(spark, data_dir), from_conf(spark)
+    zones = projects.region_zones(raw.lookup)
+    usage = staging.stage_project_usage(raw.usage, zones, params)
+    return projects.plan_region_migrations(
+        allocate_co2(usage, staging.stage_sku_bills(raw.bills, params)), zones, params
+    )
+
+
 def project_emission_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of project totals."""
     return insights.project_emission_quantiles(marts.project_totals(_allocated(spark, data_dir), from_conf(spark)))
