@@ -98,6 +98,7 @@ def green_routing_forecast(
     region_mart: DataFrame,
     forecast: DataFrame,
     max_region_growth: float = 1.0,
+    growth: float = DEFAULT.growth,
 ) -> DataFrame:
     """Place the forecast's new projects in the greenest regions first.
 
@@ -105,13 +106,15 @@ def green_routing_forecast(
     each can take at most ``max_region_growth`` times its current project
     count. Every placed project adds its region's intensity instead of the
     constant efficiency factor of the plain forecast. Projects that find no
-    room are priced at the current average. One row per region with its
-    placement, plus the scenario totals on every row.
+    room are priced at the current average. As in the linear target, ``growth``
+    times the current projects are placed, which need not be a whole number.
+    One row per region with its placement, plus the scenario totals on every
+    row; without any region, one row with the totals alone.
     """
     mart = region_mart.where(F.col("co2_per_project_kg").isNotNull())
     order = Window.orderBy(F.col("co2_per_project_kg").asc(), F.col("region").asc(), F.col("provider").asc())
     f = forecast.select(F.struct("*")).scalar()
-    new_total = F.coalesce(f["new_projects"], F.lit(0.0))
+    new_total = F.coalesce(f["current_projects"] * F.lit(float(growth)), F.lit(0.0))
     capacity = F.floor(F.col("project_count") * F.lit(float(max_region_growth))).cast("double")
     # Region order is fixed by the (bounded) region mart, so plain windows suffice.
     cum_before = F.coalesce(F.sum(capacity).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
@@ -126,6 +129,8 @@ def green_routing_forecast(
         capacity.alias("capacity_new_projects"),
         placed.alias("new_projects_placed"),
     ).withColumn("added_co2_kg", round_half_away(F.col("new_projects_placed") * F.col("co2_per_project_kg"), 4))
+    # The region mart is bounded by the regions there are, and its list is one row even if it is empty.
+    rows = rows.agg(F.collect_list(F.struct("*")).alias("_rows")).select(F.inline_outer("_rows"))
     everything = Window.partitionBy()
     unplaced = F.greatest(F.lit(0.0), new_total - F.coalesce(F.sum("new_projects_placed").over(everything), F.lit(0.0)))
     added = F.coalesce(F.sum("added_co2_kg").over(everything), F.lit(0.0))
@@ -134,7 +139,7 @@ def green_routing_forecast(
     )
     return rows.select(
         "*",
-        f["new_projects"].alias("new_projects"),
+        new_total.alias("new_projects"),
         unplaced.alias("unplaced_new_projects"),
         f["current_total_co2_kg"].alias("baseline_co2_kg"),
         f["projected_co2_kg"].alias("linear_target_kg"),

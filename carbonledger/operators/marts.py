@@ -21,52 +21,6 @@ CO2 = "co2_allocated_kgco2"
 PROJECT_KEYS = ["project_id", "region", "is_admin_project", "provider"]
 REGION_KEYS = ["region", "provider", "geographic_zone", "timezone"]
 
-PROJECT_COLUMNS = [
-    "project_id",
-    "region",
-    "is_admin_project",
-    "provider",
-    "total_co2_kg",
-    "co2_compute_kg",
-    "co2_storage_kg",
-    "co2_data_transfer_kg",
-    "co2_other_kg",
-    "sku_count",
-    "has_uncategorized_skus",
-    "pct_of_total_co2",
-    "co2_rank",
-]
-
-REGION_COLUMNS = [
-    "region",
-    "provider",
-    "geographic_zone",
-    "timezone",
-    "total_co2_kg",
-    "project_count",
-    "sku_count",
-    "co2_per_project_kg",
-    "co2_compute_kg",
-    "co2_storage_kg",
-    "co2_data_transfer_kg",
-    "pct_of_total_co2",
-    "greenness_rank",
-    "greenness",
-]
-
-FORECAST_COLUMNS = [
-    "current_projects",
-    "current_total_co2_kg",
-    "avg_co2_per_project_kg",
-    "projected_projects_20pct_growth",
-    "new_projects",
-    "projected_co2_kg",
-    "co2_increase_kg",
-    "growth_pct",
-    "optimistic_co2_target_kg",
-    "co2_savings_green_routing_kg",
-]
-
 
 def _category_column(category: str) -> str:
     return "co2_" + category.lower().replace(" ", "_") + "_kg"
@@ -135,7 +89,7 @@ def footprint_from_totals(
             share_within("total_co2_kg", 4).alias("pct_of_total_co2"),
             small_rank("total_co2_kg", descending=True).alias("co2_rank"),
         )
-    return ranked.select(*PROJECT_COLUMNS)
+    return ranked.select(*totals.columns, "pct_of_total_co2", "co2_rank")
 
 
 def greenness_label(rank: Column, params: Parameters = DEFAULT) -> Column:
@@ -161,6 +115,11 @@ def region_intensity(allocated: DataFrame, params: Parameters = DEFAULT) -> Data
         F.count_distinct("sku_description").alias("sku_count"),
         *[category_sum(c, 2) for c in split],
     )
+    return _ranked_regions(grouped, split, params)
+
+
+def _ranked_regions(grouped: DataFrame, split: list[str], params: Parameters) -> DataFrame:
+    """The region mart from its grouped sums and counts."""
     stats = grouped.select(
         *REGION_KEYS,
         round_micros(F.col("_sum"), 2).alias("total_co2_kg"),
@@ -173,7 +132,7 @@ def region_intensity(allocated: DataFrame, params: Parameters = DEFAULT) -> Data
         "*",
         share_within("total_co2_kg", 4).alias("pct_of_total_co2"),
         small_rank("co2_per_project_kg", descending=False).alias("greenness_rank"),
-    ).withColumn("greenness", greenness_label(F.col("greenness_rank"), params)).select(*REGION_COLUMNS)
+    ).withColumn("greenness", greenness_label(F.col("greenness_rank"), params))
 
 
 def zone_intensity(allocated: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
@@ -215,9 +174,12 @@ def forecast_baseline(allocated: DataFrame) -> DataFrame:
     An ungrouped aggregate, so empty input still gives one row (0 projects,
     NULL emissions).
     """
-    base = allocated.where(~F.col("is_admin_project")).agg(
-        F.count_distinct("project_id").alias("current_projects"),
-        micro_sum(CO2).alias("_sum"),
+    return _baseline(allocated, micro_sum(CO2))
+
+
+def _baseline(rows: DataFrame, total_micros: Column) -> DataFrame:
+    base = rows.where(~F.col("is_admin_project")).agg(
+        F.count_distinct("project_id").alias("current_projects"), total_micros.alias("_sum")
     )
     return base.select(
         "current_projects",
@@ -256,8 +218,12 @@ def forecast_columns(growth: Column | float, efficiency: Column | float) -> dict
 
 def growth_forecast(allocated: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
     """Exactly one row: baseline, linear growth target and optimistic target."""
+    return _forecast(forecast_baseline(allocated), params)
+
+
+def _forecast(baseline: DataFrame, params: Parameters) -> DataFrame:
     cols = forecast_columns(params.growth, params.efficiency)
-    return forecast_baseline(allocated).select(
+    return baseline.select(
         "current_projects",
         "current_total_co2_kg",
         "avg_co2_per_project_kg",
@@ -320,7 +286,10 @@ STATE_KEYS = [
     "timezone",
     "sku_description",
 ]
-_STATE_SUMS = ["co2_micros"] + [f"{_category_column(c)[:-3]}_micros" for c in DEFAULT.categories]
+
+
+def _micros_column(category: str) -> str:
+    return _category_column(category).removesuffix("_kg") + "_micros"
 
 
 def allocation_state(allocated: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
@@ -332,8 +301,8 @@ def allocation_state(allocated: DataFrame, params: Parameters = DEFAULT) -> Data
     old usage.
     """
     in_cat = [
-        F.sum(F.when(F.col("usage_category") == F.lit(c), micros(CO2)).otherwise(F.lit(0))).alias(name)
-        for c, name in zip(params.categories, _STATE_SUMS[1:])
+        F.sum(F.when(F.col("usage_category") == F.lit(c), micros(CO2)).otherwise(F.lit(0))).alias(_micros_column(c))
+        for c in params.categories
     ]
     return allocated.groupBy(*STATE_KEYS).agg(
         micro_sum(CO2).alias("co2_micros"),
@@ -346,7 +315,7 @@ def allocation_state(allocated: DataFrame, params: Parameters = DEFAULT) -> Data
 def merge_states(states: DataFrame) -> DataFrame:
     """Collapse a union of states into one row per state key."""
     return states.groupBy(*STATE_KEYS).agg(
-        *[F.sum(c).alias(c) for c in _STATE_SUMS],
+        *[F.sum(c).alias(c) for c in states.columns if c.endswith("_micros")],
         F.bool_or("is_uncategorized").alias("is_uncategorized"),
         F.sum("allocated_rows").alias("allocated_rows"),
     )
@@ -356,10 +325,7 @@ def project_totals_from_state(state: DataFrame, params: Parameters = DEFAULT) ->
     """:func:`project_totals`, computed from an allocation state."""
     return state.groupBy(*PROJECT_KEYS).agg(
         round_micros(F.sum("co2_micros"), 4).alias("total_co2_kg"),
-        *[
-            round_micros(F.sum(name), 4).alias(_category_column(c))
-            for c, name in zip(params.categories, _STATE_SUMS[1:])
-        ],
+        *[round_micros(F.sum(_micros_column(c)), 4).alias(_category_column(c)) for c in params.categories],
         F.count_distinct("sku_description").alias("sku_count"),
         F.bool_or("is_uncategorized").alias("has_uncategorized_skus"),
     )
@@ -367,54 +333,16 @@ def project_totals_from_state(state: DataFrame, params: Parameters = DEFAULT) ->
 
 def region_intensity_from_state(state: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
     """:func:`region_intensity`, computed from an allocation state."""
-    split = [(c, n) for c, n in zip(params.categories, _STATE_SUMS[1:]) if c != "Other"]
+    split = [c for c in params.categories if c != "Other"]
     grouped = non_admin_regional(state, params).groupBy(*REGION_KEYS).agg(
         F.sum("co2_micros").alias("_sum"),
         F.count_distinct("project_id").alias("project_count"),
         F.count_distinct("sku_description").alias("sku_count"),
-        *[round_micros(F.sum(n), 2).alias(_category_column(c)) for c, n in split],
-    )
-    stats = grouped.select(
-        *REGION_KEYS,
-        round_micros(F.col("_sum"), 2).alias("total_co2_kg"),
-        "project_count",
-        "sku_count",
-        round_half_away(micros_to_double(F.col("_sum")) / F.col("project_count"), 4).alias("co2_per_project_kg"),
-        *[_category_column(c) for c, _ in split],
-    )
-    return stats.select(
-        "*",
-        share_within("total_co2_kg", 4).alias("pct_of_total_co2"),
-        small_rank("co2_per_project_kg", descending=False).alias("greenness_rank"),
-    ).withColumn("greenness", greenness_label(F.col("greenness_rank"), params)).select(*REGION_COLUMNS)
-
-
-def _baseline_from_state(state: DataFrame) -> DataFrame:
-    base = state.where(~F.col("is_admin_project")).agg(
-        F.count_distinct("project_id").alias("current_projects"),
-        F.sum("co2_micros").alias("_sum"),
-    )
-    return base.select(
-        "current_projects",
-        round_micros(F.col("_sum"), 4).alias("current_total_co2_kg"),
-        round_half_away(F.try_divide(micros_to_double(F.col("_sum")), F.col("current_projects")), 4).alias(
-            "avg_co2_per_project_kg"
-        ),
+        *[round_micros(F.sum(_micros_column(c)), 2).alias(_category_column(c)) for c in split],
     )
+    return _ranked_regions(grouped, split, params)
 
 
 def growth_forecast_from_state(state: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
     """:func:`growth_forecast`, computed from an allocation state."""
-    cols = forecast_columns(params.growth, params.efficiency)
-    return _baseline_from_state(state).select(
-        "current_projects",
-        "current_total_co2_kg",
-        "avg_co2_per_project_kg",
-        cols["projected_projects"].alias("projected_projects_20pct_growth"),
-        cols["new_projects"].alias("new_projects"),
-        cols["projected_co2_kg"].alias("projected_co2_kg"),
-        cols["co2_increase_kg"].alias("co2_increase_kg"),
-        cols["growth_pct"].alias("growth_pct"),
-        cols["optimistic_co2_target_kg"].alias("optimistic_co2_target_kg"),
-        cols["co2_savings_green_routing_kg"].alias("co2_savings_green_routing_kg"),
-    )
+    return _forecast(_baseline(state, F.sum("co2_micros")), params)

@@ -214,7 +214,8 @@ def full_build(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Param
         return stored_row_counts(wh, add_batch(wh, scratch, raw, raw.usage, inputs, [], params))
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two relations hold the same rows, each equally often."""
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
@@ -230,7 +231,7 @@ def _arrived_usage(raw: RawTables, current: DataFrame, stored: DataFrame) -> Dat
     seen before is still there unchanged: each usage row's allocation depends
     only on the row, its SKU's bill total and the lookup. None otherwise.
     """
-    if not _same(_usage_part(current, False), _usage_part(stored, False)):
+    if not same_rows(_usage_part(current, False), _usage_part(stored, False)):
         return None
     old_usage, new_usage = _usage_part(stored, True), _usage_part(current, True)
     if not old_usage.exceptAll(new_usage).isEmpty():
@@ -270,7 +271,7 @@ def refreshed(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Parame
         current = scratch.keep(input_manifest(raw), "input_manifest")
         if record and record.parameters == repr(params):
             stored = spark.read.parquet(record.inputs)
-            if _same(current, stored):
+            if same_rows(current, stored):
                 if all(wh.location(name) == path for name, path in record.marts.items()):
                     return record
                 marts = store_marts(wh, scratch, spark.read.parquet(*record.state), params)

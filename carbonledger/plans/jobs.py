@@ -16,6 +16,7 @@ from carbonledger.config import from_conf
 from carbonledger.operators import insights, marts, projects, quality, staging
 from carbonledger.operators.allocation import allocate_co2
 from carbonledger.plans import build as builds
+from carbonledger.plans import file_allocation
 from carbonledger.sources import (
     Warehouse,
     load_region_lookup as read_lookup,
@@ -119,6 +120,14 @@ def refresh_marts_after_new_load(spark: SparkSession, data_dir: str) -> DataFram
     return builds.refresh(spark, read_raw(spark, data_dir), Warehouse(spark), from_conf(spark))
 
 
+def incremental_allocation_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add new usage files to the stored allocation; lines and CO2 per file."""
+    wh = Warehouse(spark)
+    return file_allocation.allocation_per_file(
+        wh, file_allocation.allocate_new_files(read_raw(spark, data_dir), wh, from_conf(spark))
+    )
+
+
 def zone_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """CO2 per project by geographic zone."""
     return marts.zone_intensity(_allocated(spark, data_dir), from_conf(spark))
@@ -215,10 +224,9 @@ def check_staged_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_mart_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project ids and regions on more than one row of their mart."""
-    allocated = _allocated(spark, data_dir)
-    params = from_conf(spark)
-    return quality.mart_key_duplicates(marts.project_totals(allocated, params), marts.region_intensity(allocated, params))
+    """Project ids and regions on more than one row of their stored mart."""
+    built = _built_marts(spark, data_dir)
+    return quality.mart_key_duplicates(built[builds.PROJECT_MART], built[builds.REGION_MART])
 
 
 def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,23 +262,27 @@ def region_intensity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.region_intensity_gap(marts.region_intensity(_allocated(spark, data_dir), from_conf(spark)))
 
 
+def _built_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The stored marts, brought up to date with the inputs first."""
+    record = builds.refreshed(spark, read_raw(spark, data_dir), Warehouse(spark), from_conf(spark))
+    return {name: spark.read.parquet(path) for name, path in record.marts.items()}
+
+
 def business_questions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row from three small aggregates of the allocation. Each reads the
-    allocation on its own: it is a pipelined scan with broadcast joins,
-    cheaper to recompute in parallel than to store and share."""
-    allocated, params = _allocated(spark, data_dir), from_conf(spark)
+    """One row from the stored region and forecast marts and the allocation's categories."""
+    built = _built_marts(spark, data_dir)
     return insights.business_questions_summary(
-        insights.co2_by_usage_category(allocated),
-        insights.region_intensity_gap(marts.region_intensity(allocated, params)),
-        marts.growth_forecast(allocated, params),
+        co2_by_usage_category(spark, data_dir),
+        insights.region_intensity_gap(built[builds.REGION_MART]),
+        built[builds.FORECAST_MART],
     )
 
 
 def green_routing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth forecast with new projects placed in the greenest regions first."""
-    allocated, params = _allocated(spark, data_dir), from_conf(spark)
+    built = _built_marts(spark, data_dir)
     return insights.green_routing_forecast(
-        marts.region_intensity(allocated, params), marts.growth_forecast(allocated, params)
+        built[builds.REGION_MART], built[builds.FORECAST_MART], growth=from_conf(spark).growth
     )
 
 

@@ -92,6 +92,17 @@ class Warehouse:
         """Store ``df`` as the new version of table ``name`` and return that version."""
         return self.spark.read.parquet(self.save(df, name, order_by))
 
+    def replace_together(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+        """Store new versions of several tables, and make them current only when all are written."""
+        paths = {name: f"{self.root}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex}" for name in tables}
+        for name, df in tables.items():
+            df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(paths[name])
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in paths.values():
+            mark = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+            mark.getFileSystem(conf).create(mark).close()
+        return paths
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
 

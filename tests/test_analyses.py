@@ -90,7 +90,8 @@ def test_green_routing_fills_greenest_regions_first(spark, data_root):
     rows = sorted(insights.green_routing_forecast(region, forecast).collect(), key=lambda r: (r.co2_per_project_kg, r.region, r.provider))
     (f,) = forecast.collect()
     placed = [r.new_projects_placed for r in rows]
-    assert sum(placed) + rows[0].unplaced_new_projects == f.new_projects
+    # As many as the linear target assumes, which is not a whole number.
+    assert abs(sum(placed) + rows[0].unplaced_new_projects - 0.2 * f.current_projects) < 1e-6
     assert all(0 <= r.new_projects_placed <= r.capacity_new_projects for r in rows)
     # once a region is not filled up, no greener-later region receives anything
     first_partial = next((i for i, r in enumerate(rows) if r.new_projects_placed < r.capacity_new_projects), len(rows))
