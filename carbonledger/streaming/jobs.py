@@ -1,7 +1,7 @@
 """Streaming jobs over a data folder: ``job(spark, data_dir) -> DataFrame``.
 
-The usage table file in the folder is the landing stream; the bill and the
-region lookup are read as static tables. Each job processes whatever has
+The usage table, one file or a folder of files, is the landing stream; the bill
+and the region lookup are read as static tables, and the bill is staged once a run. Each job processes whatever has
 not been processed yet and returns the complete output table.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carbonledger.config import from_conf
 from carbonledger.operators.allocation import ALLOCATION_COLUMNS
 from carbonledger.operators.staging import stage_sku_bills
-from carbonledger.sources import read_table, schemas
+from carbonledger.sources import read_table, schemas, scratch_space, table_path
 from carbonledger.streaming.usage_stream import (
     Landing,
     allocate_usage,
@@ -23,14 +23,18 @@ from carbonledger.streaming.usage_stream import (
 )
 
 
-def _landing(data_dir: str) -> Landing:
+def _landing(spark: SparkSession, data_dir: str) -> Landing:
+    table = table_path(data_dir, schemas.USAGE_TABLE)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return Landing(folder=table)
     return Landing(folder=data_dir, pattern=f"{schemas.USAGE_TABLE}*.parquet")
 
 
 def stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage new usage files as they land and set incomplete lines aside;
     returns every staged row so far, with its export file."""
-    landing = _landing(data_dir)
+    landing = _landing(spark, data_dir)
     lookup = read_table(spark, data_dir, schemas.LOOKUP_TABLE)
     outputs = ingest_usage(spark, landing, lookup, stream_root(spark, landing, "usage_ingest"), from_conf(spark))
     return read_staged(spark, outputs)
@@ -39,17 +43,21 @@ def stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_co2_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocate CO2 to new usage files against the current staged bill;
     returns every allocated row so far."""
-    landing, params = _landing(data_dir), from_conf(spark)
-    bills = stage_sku_bills(read_table(spark, data_dir, schemas.BILLS_TABLE), params)
+    landing, params = _landing(spark, data_dir), from_conf(spark)
+    staged = stage_sku_bills(read_table(spark, data_dir, schemas.BILLS_TABLE), params)
     lookup = read_table(spark, data_dir, schemas.LOOKUP_TABLE)
-    path = allocate_usage(spark, landing, bills, lookup, stream_root(spark, landing, "co2_allocation"), params)
+    root = stream_root(spark, landing, "co2_allocation")
+    with scratch_space(spark) as scratch:
+        path = allocate_usage(spark, landing, scratch.keep(staged, "staged_bills"), lookup, root, params)
     return spark.read.parquet(path).select(*ALLOCATION_COLUMNS)
 
 
 def stream_region_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running allocated CO2 per region and provider over all files so far."""
-    landing, params = _landing(data_dir), from_conf(spark)
-    bills = stage_sku_bills(read_table(spark, data_dir, schemas.BILLS_TABLE), params)
+    landing, params = _landing(spark, data_dir), from_conf(spark)
+    staged = stage_sku_bills(read_table(spark, data_dir, schemas.BILLS_TABLE), params)
     lookup = read_table(spark, data_dir, schemas.LOOKUP_TABLE)
-    path = region_running_totals(spark, landing, bills, lookup, stream_root(spark, landing, "region_totals"), params)
+    root = stream_root(spark, landing, "region_totals")
+    with scratch_space(spark) as scratch:
+        path = region_running_totals(spark, landing, scratch.keep(staged, "staged_bills"), lookup, root, params)
     return spark.read.parquet(path)

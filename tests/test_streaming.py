@@ -10,6 +10,8 @@ import fixtures as fx
 from carbonledger.operators import staging
 from carbonledger.operators.allocation import allocate_co2
 from carbonledger.operators.marts import non_admin_regional
+from carbonledger.plans import jobs
+from carbonledger.streaming import jobs as stream_jobs
 from carbonledger.functions import exact_sum, round_decimal
 from carbonledger.streaming.usage_stream import (
     Landing,
@@ -76,3 +78,17 @@ def test_allocation_and_running_totals_match_batch(spark, tmp_path):
         .agg(F.count(F.lit(1)).alias("allocated_rows"), round_decimal(exact_sum("co2_allocated_kgco2"), 6).alias("total_co2_kg"))
     )
     assert _bag(spark.read.parquet(totals_path)) == _bag(want)
+
+
+def test_jobs_read_a_table_stored_as_a_folder_of_files(spark, tmp_path):
+    data_dir = fx.write_raw(fx.raw(spark, usage=fx.USAGE[:6]), str(tmp_path))
+    assert _bag(stream_jobs.stream_co2_allocation(spark, data_dir)) == _bag(jobs.allocate_co2_to_usage(spark, data_dir))
+    stream_jobs.stream_region_running_totals(spark, data_dir)
+    # More files arrive in the folder, and the streams go on from where they stopped.
+    fx.usage_df(spark, fx.USAGE[6:]).write.mode("append").parquet(f"{data_dir}/project_usage_export.parquet")
+    allocated = jobs.allocate_co2_to_usage(spark, data_dir)
+    assert _bag(stream_jobs.stream_co2_allocation(spark, data_dir)) == _bag(allocated)
+    staged = stream_jobs.stream_usage_ingest(spark, data_dir).drop("source_file")
+    assert _bag(staged) == _bag(jobs.stage_project_usage(spark, data_dir))
+    totals = {r.region: r.total_co2_kg for r in stream_jobs.stream_region_running_totals(spark, data_dir).collect()}
+    assert totals == {"north": 423.0, "west": 20.0, "nowhere": 20.0}
