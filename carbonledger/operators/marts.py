@@ -75,8 +75,7 @@ def footprint_from_totals(
 
     ``distributed_rank`` ranks through range partitioning and takes the share's
     denominator from a scalar aggregate, so no step holds all rows in one
-    task. Without it, one window computes both -- cheaper for a few million
-    rows or less, which is how :mod:`carbonledger.plans.build` chooses.
+    task. Without it, one window computes both, which suits totals known to be few.
     """
     if distributed_rank:
         with_share = totals.withColumn("pct_of_total_co2", share_of_total(totals, "total_co2_kg", 4))
