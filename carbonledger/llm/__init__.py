@@ -2,6 +2,6 @@
 
 Each module holds one operator: a general function over DataFrames, and the
 job that applies it to a data folder. Shared helpers are in ``columnar``
-(Arrow text handling), ``components`` (connected components), ``scratch``
-(intermediate tables) and ``byte_bpe`` (the tokenizer tables).
+(Arrow text handling), ``components`` (connected components), ``blocks``
+(comparisons within groups) and ``byte_bpe`` (the tokenizer tables).
 """
