@@ -1,161 +1,284 @@
 """Score texts with a maximum-entropy language model.
 
-The next word is predicted in two factors. Its class, given by its last two
-characters, comes from a softmax over hashed features of the words before: their
-n-grams and skip-grams. The word within its class has a single feature, its
-identity, for which the maximum-entropy solution is its smoothed share of the
-class. A word never seen in training is the unseen word of its class, so the
-probabilities of all texts add up to one.
-
-Class weights are learnt by distributed gradient steps: in each round every
-task descends over its part of the corpus, and the changes are averaged per
-feature. Every training text is used in one round.
+The next word is reached by a series of decisions, down a tree whose
+leaves are the words. Each decision is a maximum-entropy model of its own: it
+starts from the word counts, and hashed features of the words before (the last
+word, n-grams and skip-grams) move it. So context tells any two words
+apart, also those of one class, the words with the same last two characters,
+which are neighbours in the tree. The table of feature weights grows with the
+corpus.
+
+Words too rare for a leaf of their own share one with a few others of their
+class, where each has its smoothed share of the counts. A word never seen in
+training is the unseen word of such a leaf, so the probabilities of all texts
+add up to one.
+
+Weights are learnt by distributed gradient steps: in each round every task
+descends over its part of the corpus, and the changes are averaged per feature.
+Every training text is used in one round.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonledger.llm.blocks import compare_groups
-from carbonledger.llm.columnar import hash_words, map_texts, split_words
+from carbonledger.llm.columnar import hash_words, map_texts, slices, split_words
 from carbonledger.sources.sinks import materialize
 
 #: Classes, the last of which holds only the end of a text.
 CLASSES = 64
-END_CLASS, END_WORD = CLASSES - 1, np.uint64(1)
-FEATURES = 4096
-#: The words before that make one feature each: the last two, and skips further back.
-CONTEXTS = ((1, 2), (2, 3), (3, 4), (1, 4))
-ROUNDS, BATCH_WORDS, STEP_SIZE = 3, 2048, 0.3
-#: Counts of so many frequent words at most are at hand in every task; those of all others are joined.
+END_CLASS, END_WORD = np.int32(CLASSES - 1), np.uint64(1)
+#: The words before that make one feature each: the last one, the last two, and skips further back.
+CONTEXTS = ((1,), (1, 2), (2, 3), (3, 4), (1, 4))
+ROUNDS, BATCH_WORDS, STEP_SIZE = 3, 512, 0.01
+#: The table of weights has a row for about so many training tokens, and at least ``LEAST_BITS`` bits of rows.
+TOKENS_A_ROW, LEAST_BITS = 1024, 16
+#: Rows that travel together.
+BLOCK_ROWS = 256
+#: Ways that a decision can go, and the log probability of those that lead nowhere.
+WAYS, NEVER = 16, -60.0
+#: So many frequent words at most have a leaf of their own, and their counts at hand in every task; those of all others are joined.
 FREQUENT_WORDS = 500_000
+#: Distinct words for which each class gets one more leaf for its rare words.
+WORDS_A_LEAF = 4096
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes and classes, each text followed by its end, and where each text begins."""
+@dataclass
+class Tokens:
+    """Texts as numbers of distinct words, each text followed by its end."""
+
+    word: np.ndarray
+    kind: np.ndarray
+    which: np.ndarray
+    starts: np.ndarray
+
+
+def tokens(texts: pa.Array) -> Tokens:
+    """Hash and class of the distinct words, the word of each token, and where each text begins."""
     words, starts = split_words(texts)
+    coded = words.dictionary_encode()
     ends = starts[1:] + np.arange(len(texts))
-    n = len(words) + len(texts)
-    word, kind = np.full(n, END_WORD), np.full(n, END_CLASS, np.int32)
-    inner = np.ones(n, bool)
+    inner = np.ones(len(words) + len(texts), bool)
     inner[ends] = False
-    word[inner] = hash_words(words) | np.uint64(2)
-    kind[inner] = hash_words(pc.utf8_slice_codeunits(words, -2), 1) % np.uint64(END_CLASS)
-    return word, kind, np.concatenate(([0], ends + 1))
+    which = np.zeros(len(inner), np.int32)
+    which[inner] = coded.indices.to_numpy() + 1
+    word = hash_words(coded.dictionary) | np.uint64(2)
+    kind = hash_words(pc.utf8_slice_codeunits(coded.dictionary, -2), 1) % np.uint64(END_CLASS)
+    return Tokens(np.append(END_WORD, word), np.append(END_CLASS, kind.astype(np.int32)), which, np.append(0, ends + 1))
 
 
-def context_features(kind: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The feature numbers of each token; what lies before a text counts as an end."""
-    place = np.arange(len(kind)) - np.repeat(starts[:-1], np.diff(starts))
+def context_features(text: Tokens) -> np.ndarray:
+    """A 32-bit hash for each feature of each token; what lies before a text counts as an end."""
+    place = np.arange(len(text.which)) - np.repeat(text.starts[:-1], np.diff(text.starts))
     before = {}
     for back in (1, 2, 3, 4):
-        before[back] = np.full(len(kind), END_CLASS, np.int64)
-        inside = np.flatnonzero(place >= back)
-        before[back][inside] = kind[inside - back]
-    part = FEATURES // len(CONTEXTS)
+        number = np.zeros(len(place), np.int32)
+        number[back:] = text.which[:-back]
+        number[place < back] = 0
+        # The same word at another distance is another feature.
+        before[back] = (_mix(text.word + np.uint64(back)) >> np.uint64(32)).astype(np.uint32)[number]
     return np.stack([
-        k * part + (before[a] * 0x9E3779B1 + before[b] * 0x85EBCA6B >> 5) % part for k, (a, b) in enumerate(CONTEXTS)
+        sum((before[back] for back in chosen), np.uint32(k * 0x9E3779B1 & 0xFFFFFFFF)) for k, chosen in enumerate(CONTEXTS)
     ])
 
 
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
 @dataclass
-class ClassModel:
-    """log P(class) when nothing is known, and what each feature adds to it."""
+class WordTree:
+    """A tree over leaves in a given order, split evenly by weight, so that frequent words are near its root.
 
+    ``up`` is the decision above each leaf, and then above each decision;
+    ``way`` is the way taken there. ``prior`` holds the log probabilities of all
+    ways of a decision.
+    """
+
+    up: np.ndarray
+    way: np.ndarray
     prior: np.ndarray
+
+    @classmethod
+    def grow(cls, weight: np.ndarray) -> WordTree:
+        n = len(weight)
+        total = np.concatenate(([0.0], np.cumsum(weight, dtype=np.float64)))
+        up, way = np.full(2 * n, -1, np.int32), np.zeros(2 * n, np.int8)
+        prior = np.full((n, WAYS), NEVER, np.float32)
+        low, high, node, made = np.array([0]), np.array([n]), np.array([0]), 1
+        while len(node):
+            above, taken, whole = node, np.zeros(len(node), np.int8), total[high] - total[low]
+            half = WAYS // 2
+            while half:
+                more = np.flatnonzero(high - low > 1)
+                middle = (total[low[more]] + total[high[more]]) / 2
+                cut = np.searchsorted(total, middle)
+                cut -= middle - total[cut - 1] < total[cut] - middle
+                cut = np.clip(cut, low[more] + 1, high[more] - 1)
+                low, end = np.concatenate((low, cut)), high[more]
+                high[more] = cut
+                high, above = np.concatenate((high, end)), np.concatenate((above, above[more]))
+                taken, whole = np.concatenate((taken, taken[more] + half)), np.concatenate((whole, whole[more]))
+                half //= 2
+            prior[above, taken] = np.log((total[high] - total[low]) / whole)
+            inner = high - low > 1
+            node = np.where(inner, n + made + np.cumsum(inner) - 1, low)
+            up[node], way[node] = above, taken
+            made += int(inner.sum())
+            low, high, node = low[inner], high[inner], node[inner] - n
+        return cls(up[: n + made], way[: n + made], prior[:made])
+
+    def paths(self, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The decisions above each leaf and the ways taken, one leaf after the other, and where each leaf's begin."""
+        n, at, nodes, ways = len(self.up) - len(self.prior), leaf, [], []
+        while not nodes or (self.up[at] >= 0).any():
+            nodes.append(self.up[at])
+            ways.append(self.way[at])
+            at = np.where(nodes[-1] >= 0, nodes[-1] + n, at)
+        nodes, ways = np.stack(nodes, 1), np.stack(ways, 1)
+        there = nodes >= 0
+        return nodes[there], ways[there], np.concatenate(([0], np.cumsum(there.sum(1))))
+
+
+@dataclass
+class WordModel:
+    """The tree of words, and what each feature adds to the log probabilities of a decision's ways.
+
+    ``known`` are the hashes of the frequent words in order, ``count`` their
+    counts and ``leaf`` their leaves. ``shared_leaf`` are the leaves of rare
+    words, a row for each class. ``share`` is the weight of each leaf.
+    """
+
+    tree: WordTree
+    known: np.ndarray
+    count: np.ndarray
+    leaf: np.ndarray
+    shared_leaf: np.ndarray
+    share: np.ndarray
     weights: np.ndarray
 
-    def chances(self, features: np.ndarray) -> np.ndarray:
-        score = self.prior + self.weights[features[0]]
-        for f in features[1:]:
-            score += self.weights[f]
-        score -= score.max(1, keepdims=True)
-        np.exp(score, out=score)
-        score /= score.sum(1, keepdims=True)
-        return score
-
-    def log_chance(self, features: np.ndarray, kind: np.ndarray) -> np.ndarray:
-        out = np.empty(len(kind))
-        for at in range(0, len(kind), BATCH_WORDS):
-            part = slice(at, at + BATCH_WORDS)
-            chance = self.chances(features[:, part])
-            out[part] = np.log10(np.maximum(chance[np.arange(len(chance)), kind[part]], 1e-30))
-        return out
-
-    def learn(self, features: np.ndarray, kind: np.ndarray) -> None:
-        """Descend along the gradient, batch by batch; a feature moves by the mean over its tokens."""
-        for at in range(0, len(kind), BATCH_WORDS):
-            part = slice(at, at + BATCH_WORDS)
-            gradient = self.chances(features[:, part])
-            gradient[np.arange(len(gradient)), kind[part]] -= 1
-            for f in features[:, part]:
-                order = np.argsort(f)
-                ordered = f[order]
-                first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
-                size = np.diff(np.append(first, len(f)))[:, None]
-                step = np.add.reduceat(gradient[order], first, axis=0) * (STEP_SIZE / np.sqrt(size))
-                self.weights[ordered[first]] -= step.astype(np.float32)
+    def find(self, text: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each distinct word: whether it is a frequent one, its count if so, and its leaf."""
+        word = text.word.view(np.int64)
+        leaf = self.shared_leaf[text.kind, word % self.shared_leaf.shape[1]]
+        if not len(self.known):
+            return np.zeros(len(word), bool), np.zeros(len(word)), leaf
+        at = np.minimum(np.searchsorted(self.known, word), len(self.known) - 1)
+        hit = self.known[at] == word
+        return hit, np.where(hit, self.count[at], 0), np.where(hit, self.leaf[at], leaf)
+
+    def _decisions(self, text: Tokens, leaf: np.ndarray):
+        """Batches of tokens: where each one's decisions begin, the ways taken, the chances of all ways, the rows used."""
+        node, way, begin = self.tree.paths(leaf)
+        code = (_mix(node.astype(np.uint64) + np.uint64(1)) >> np.uint64(32)).astype(np.uint32)
+        depth, features, shift = np.diff(begin), context_features(text), np.uint32(33 - len(self.weights).bit_length())
+        for at in range(0, len(text.which), BATCH_WORDS):
+            word = text.which[at : at + BATCH_WORDS]
+            deep = depth[word]
+            first = np.cumsum(deep) - deep
+            step = np.arange(first[-1] + deep[-1]) + np.repeat(begin[word] - first, deep)
+            rows = np.repeat(features[:, at : at + BATCH_WORDS], deep, axis=1)
+            rows += code[step]
+            rows = (rows >> shift).astype(np.intp)
+            chance = self.tree.prior.take(node[step], axis=0)
+            for row in rows:
+                chance += self.weights.take(row, axis=0)
+            np.exp(np.minimum(chance, 80, out=chance), out=chance)
+            chance /= (chance @ np.ones(WAYS, np.float32))[:, None]
+            yield first, way[step], chance, rows
+
+    def log_chance(self, text: Tokens, leaf: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each token's leaf."""
+        return np.concatenate([
+            np.add.reduceat(np.log10(np.maximum(chance[np.arange(len(way)), way], 1e-30)), first, dtype=np.float64)
+            for first, way, chance, _ in self._decisions(text, leaf)
+        ])
+
+    def learn(self, text: Tokens) -> None:
+        """Descend along the gradient, batch by batch; tokens of a batch that share a row move it once."""
+        whole_rows = self.weights.view(f"V{self.weights.itemsize * WAYS}")[:, 0]
+        for _, way, gradient, rows in self._decisions(text, self.find(text)[2]):
+            gradient *= -STEP_SIZE
+            gradient[np.arange(len(way)), way] += STEP_SIZE
+            for row in rows:
+                moved = self.weights.take(row, axis=0)
+                moved += gradient
+                whole_rows[row] = moved.view(whole_rows.dtype)[:, 0]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """word (a 64-bit hash), kind (its class) and n of all tokens."""
 
     def run(part: pa.RecordBatch) -> dict:
-        word, kind, _ = tokens(part["text"])
-        distinct, first, n = np.unique(word, return_index=True, return_counts=True)
-        return {"word": pa.array(distinct.view(np.int64)), "kind": pa.array(kind[first]), "n": pa.array(n, pa.int64())}
+        text = tokens(part["text"])
+        n = np.bincount(text.which, minlength=len(text.word))
+        return {"word": pa.array(text.word.view(np.int64)), "kind": pa.array(text.kind), "n": pa.array(n, pa.int64())}
 
     return map_texts(docs, run, "word long, kind int, n long").groupBy("word", "kind").agg(F.sum("n").alias("n"))
 
 
-def train_classes(docs: DataFrame, prior: np.ndarray) -> ClassModel:
-    """Learn the class weights from all ``docs``, a part of them in each round."""
-    model = ClassModel(prior.astype(np.float32), np.zeros((FEATURES, CLASSES), np.float32))
+def plant(counts: DataFrame, least: int, distinct: int, n_tokens: int) -> WordModel:
+    """The model that knows the word counts and no context yet; words counted ``least`` times get their own leaf."""
+    frequent = counts.where(F.col("n") >= least).select("word", "kind", "n").toArrow().sort_by("word")
+    word, kind, n = (frequent[c].to_numpy() for c in ("word", "kind", "n"))
+    shared = np.ones((CLASSES, 1 + distinct // WORDS_A_LEAF))
+    place = F.pmod("word", F.lit(shared.shape[1]))
+    rest = counts.where(F.col("n") < least).groupBy("kind", place.alias("place")).agg(F.sum(F.col("n") + 1).alias("n")).toArrow()
+    shared[rest["kind"].to_numpy(), rest["place"].to_numpy()] += rest["n"].to_numpy()
+
+    # Leaves of a class are neighbours, those of its rare words last.
+    order = np.argsort(np.concatenate((kind * 2, np.repeat(np.arange(CLASSES) * 2 + 1, shared.shape[1]))), kind="stable")
+    share = np.concatenate((n + 1.0, shared.ravel()))[order]
+    leaf = np.empty(len(order), np.int32)
+    leaf[order] = np.arange(len(order))
+    rows = 1 << max(LEAST_BITS, int(n_tokens // TOKENS_A_ROW).bit_length())
+    return WordModel(WordTree.grow(share), word, n, leaf[: len(word)], leaf[len(word) :].reshape(shared.shape), share,
+                     np.zeros((rows, WAYS), np.float32))
+
+
+def train(docs: DataFrame, model: WordModel) -> None:
+    """Learn the weights from all ``docs``, a part of them in each round.
+
+    A round has as many tasks as run at once: each sends the whole table, so
+    what is sent grows with the table and not with its square.
+    """
+    spark = docs.sparkSession
     for turn in range(ROUNDS):
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+        shared = spark.sparkContext.broadcast(model)
 
         def descend(batches):
-            own = ClassModel(shared.value.prior, shared.value.weights.copy())
-            seen = np.zeros(FEATURES, np.int64)
-            for part in batches:
-                _, kind, starts = tokens(part["text"])
-                features = context_features(kind, starts)
-                own.learn(features, kind)
-                seen += np.bincount(features.ravel(), minlength=FEATURES)
-            used = np.flatnonzero(seen)
-            change = (own.weights - shared.value.weights)[used]
-            yield pa.RecordBatch.from_pydict({
-                "feature": pa.array(used, pa.int64()), "n": pa.array(seen[used]),
-                "change": pa.array([row.tobytes() for row in change], pa.binary())})
+            before = shared.value.weights
+            own = replace(shared.value, weights=before.copy())
+            for part in slices(batches, "text"):
+                own.learn(tokens(part["text"]))
+            for at in range(0, len(before), BLOCK_ROWS):
+                change = own.weights[at : at + BLOCK_ROWS] - before[at : at + BLOCK_ROWS]
+                if change.any():
+                    yield pa.RecordBatch.from_pydict({
+                        "block": pa.array([at], pa.int64()), "change": pa.array([change.tobytes()], pa.binary())})
 
         def average(part: pa.RecordBatch, first: np.ndarray) -> dict:
-            n = part["n"].to_numpy().astype(np.float64)
-            change = np.frombuffer(b"".join(part["change"].to_pylist()), np.float32).reshape(-1, CLASSES)
-            mean = np.add.reduceat(change * n[:, None], first[:-1], axis=0) / np.add.reduceat(n, first[:-1])[:, None]
-            return {"feature": part["feature"].take(pa.array(first[:-1])),
-                    "change": pa.array([row.astype(np.float32).tobytes() for row in mean], pa.binary())}
+            """The mean over the tasks that moved a row."""
+            change = np.frombuffer(b"".join(part["change"].to_pylist()), np.float32).reshape(-1, BLOCK_ROWS, WAYS)
+            movers = np.add.reduceat(change.any(2, keepdims=True), first[:-1], axis=0, dtype=np.float32)
+            mean = np.add.reduceat(change, first[:-1], axis=0) / np.maximum(movers, 1)
+            return {"block": part["block"].take(pa.array(first[:-1])),
+                    "change": pa.array([block.tobytes() for block in mean], pa.binary())}
 
         part = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == turn).select(F.coalesce("text", F.lit("")).alias("text"))
-        changes = part.mapInArrow(_sliced(descend), "feature long, n long, change binary")
-        # One row per feature, whatever the number of texts.
-        mean = compare_groups(changes, "feature", average, "feature long, change binary", "n", "change").toArrow()
-        if len(mean):
-            model.weights[mean["feature"].to_numpy()] += np.frombuffer(
-                b"".join(mean["change"].to_pylist()), np.float32).reshape(-1, CLASSES)
-    return model
-
-
-def _sliced(function):
-    from carbonledger.llm.columnar import slices
-
-    return lambda batches: function(slices(batches, "text"))
+        changes = part.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(descend, "block long, change binary")
+        for r in compare_groups(changes, "block", average, "block long, change binary", "change").toLocalIterator():
+            model.weights[r.block : r.block + BLOCK_ROWS] += np.frombuffer(r.change, np.float32).reshape(-1, WAYS)
+        shared.unpersist()
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -169,46 +292,40 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = docs.where("NOT held_out")
     counts = materialize(spark, count_words(training), "word-counts")
-    kinds = {r.kind: (r.n, r.words) for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
-    by_kind = np.array([sum(kinds.get(k, (0, 0))) + 1 for k in range(CLASSES)], np.float64)
-    total, distinct = (sum(v[i] for v in kinds.values()) for i in (0, 1))
-    model = train_classes(training, np.log(by_kind / by_kind.sum()))
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     # The words above the least count for which they are few enough.
     least, words = 1 << 62, 0
-    for r in counts.groupBy("n").agg(F.count("*").alias("words")).where("n > 2").orderBy(F.desc("n")).toLocalIterator():
+    for r in counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
         words += r.words
         if words > FREQUENT_WORDS:
             break
         least = r.n
-    frequent = counts.where(F.col("n") >= least).select("word", "n").toArrow().sort_by("word")
-    shared = spark.sparkContext.broadcast((model, frequent["word"].to_numpy(), frequent["n"].to_numpy()))
+    model = plant(counts, least, distinct, total)
+    train(training, model)
+    shared = spark.sparkContext.broadcast(model)
 
     def run(batches):
-        known, n_known = shared.value[1:]
         row = TaskContext.get().partitionId() << 40
-        for part in batches:
-            word, kind, starts = tokens(part["text"])
-            word = word.view(np.int64)
-            at = np.searchsorted(known, word)
-            hit = known[np.minimum(at, len(known) - 1)] == word if len(known) else np.zeros(len(word), bool)
-            n = np.zeros(len(word))
-            n[hit] = n_known[at[hit]]
-            score = shared.value[0].log_chance(context_features(kind, starts), kind) - np.log10(by_kind)[kind]
+        for part in slices(batches, "text"):
+            text = tokens(part["text"])
+            known, n, leaf = shared.value.find(text)
+            score = shared.value.log_chance(text, leaf) - np.log10(shared.value.share)[leaf][text.which]
+            hit, word, starts = known[text.which], text.word.view(np.int64)[text.which], text.starts
             rest = np.concatenate(([0], np.cumsum(~hit)))
             yield pa.RecordBatch.from_pydict({
                 "row": pa.array(np.arange(row, row + len(part))), "doc_id": part["doc_id"], "held_out": part["held_out"],
                 "n_tokens": pa.array(np.diff(starts), pa.int64()),
                 "n_known": pa.array(np.add.reduceat(hit, starts[:-1], dtype=np.int64)),
-                "log_counts": pa.array(np.add.reduceat(np.log10(n + 1), starts[:-1])),
-                "classes": pa.array(np.add.reduceat(score, starts[:-1])),
+                "log_counts": pa.array(np.add.reduceat(np.log10(n + 1)[text.which], starts[:-1])),
+                "leaves": pa.array(np.add.reduceat(score, starts[:-1])),
                 "rare": pa.ListArray.from_arrays(rest[starts].astype(np.int32), word[~hit]),
             })
             row += len(part)
 
     scored = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "held_out").mapInArrow(
-        _sliced(run), "row long, doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, "
-                      "classes double, rare array<long>")
+        run, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, "
+             "leaves double, rare array<long>")
     scored = materialize(spark, scored, "scored")
     rare = (
         scored.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") < least), "word")
@@ -220,7 +337,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (log_counts + F.col("classes")).alias("score"),
+        (log_counts + F.col("leaves")).alias("score"),
     )
 
 

@@ -70,6 +70,15 @@ def test_held_out_texts_gain_from_context(spark, data_root):
     assert sums[0] > sums[1]
 
 
+def test_scores_depend_on_the_words_before(spark):
+    """Made-up texts in which 'cat' and 'hat', words with the same end, each have their place."""
+    rows = [(i, "the cat wore a hat") for i in range(2000)] + [(2000, "the hat wore a cat")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r for r in score_texts(docs, F.col("doc_id").isin(0, 2000)).where("held_out").collect()}
+    assert math.isclose(scores[0].base_score, scores[2000].base_score)
+    assert scores[0].score > scores[2000].score + 0.1
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     before, after = fill_table(names, 4099), fill_table(names[:-1], 4099)
