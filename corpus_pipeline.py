@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, data_dir). All but the last return the
 documents they keep, with the same columns; the last says where every token
-goes. A stage sees only what the stages before it have kept.
+goes. A stage sees only what the stages before it have kept, and decides on each
+row by itself, also when rows share a doc_id or have none.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carbonledger.llm.exact_copies import find_copies
 from carbonledger.llm.near_copies import find_near_copies
@@ -18,25 +20,40 @@ from carbonledger.llm.quality import grade_documents, rate
 from carbonledger.sources.sinks import materialize
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents that are not in ``dropped``; those without a doc_id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own in ``row_id``, stored so that it stays the same."""
+    return materialize(spark, docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Row numbers in place of document ids, so that an operator decides on each row."""
+    return rows.select(F.col("row_id").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose number is not a doc_id in ``dropped``."""
+    return rows.join(dropped.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").drop("row_id")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop junk and toxic texts, as learnt from the rated documents."""
-    grades = rate(spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _without(docs, grade_documents(docs, grades).where("NOT selected"))
+    rows = _numbered(spark, docs)
+    grades = rate(spark.read.parquet(f"{data_dir}/labels.parquet")).where("doc_id IS NOT NULL AND grade IS NOT NULL")
+    rated = rows.select("row_id", "doc_id").join(grades.dropDuplicates(["doc_id"]), "doc_id")
+    grades = rated.select(F.col("row_id").alias("doc_id"), "grade")
+    return _without(rows, grade_documents(_by_row(rows), grades).where("NOT selected"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one of every group of identical texts."""
-    return _without(docs, find_copies(docs).where("NOT kept"))
+    rows = _numbered(spark, docs)
+    return _without(rows, find_copies(_by_row(rows)).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one of every group of texts that share 80% of their five-word shingles."""
-    return _without(docs, find_near_copies(docs).where("NOT kept"))
+    rows = _numbered(spark, docs)
+    return _without(rows, find_near_copies(_by_row(rows)).where("NOT kept"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
