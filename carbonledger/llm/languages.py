@@ -29,6 +29,7 @@ TOGETHER = 64
 #: Texts per language that the network is fitted on, at most, and windows from each. Every text is classified.
 SAMPLE_TEXTS = 1_000
 SAMPLE_WINDOWS = 4
+SAMPLE_PARTS = 64
 UNKNOWN = "und"
 
 
@@ -143,9 +144,14 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 def fit_languages(labelled: DataFrame) -> ByteNetwork | None:
     """Fit on a fixed sample of the labelled texts (doc_id, text, lang); None when there are none."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # First within parts of a language, so that no task reads all texts of a frequent one.
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    part = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(SAMPLE_PARTS))
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    chosen = known.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE_TEXTS)
+    chosen = known.select("doc_id", "lang")
+    for keys in (["lang", part], ["lang"]):
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        chosen = chosen.withColumn("nth", nth).where(F.col("nth") <= SAMPLE_TEXTS)
     texts = known.select("doc_id", "text").join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id")
 
     def run(part: pa.RecordBatch) -> dict:
