@@ -7,7 +7,7 @@ the allocation loses or multiplies data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonledger.config import DEFAULT, Parameters
@@ -31,14 +31,17 @@ from carbonledger.operators.staging import BILL_KEYS, complete_usage
 # --- business questions -------------------------------------------------------
 
 
-def co2_by_usage_category(allocated: DataFrame) -> DataFrame:
+def co2_by_usage_category(allocated: DataFrame, total_micros: Column | None = None) -> DataFrame:
     """Each usage category's allocated CO2 and share of the grand total.
 
+    ``total_micros`` sums the CO2 of other rows than the allocation's, such as its stored summary.
+
     The grand total is the exact sum of the per-category exact sums, taken
     with a window over the grouped result -- one row per category, a domain
     of a handful of values -- so the allocation is read once.
     """
-    grouped = allocated.groupBy("usage_category").agg(micro_sum(CO2).alias("_sum"))
+    total = micro_sum(CO2) if total_micros is None else total_micros
+    grouped = allocated.groupBy("usage_category").agg(total.alias("_sum"))
     grand = micros_to_double(F.sum("_sum").over(Window.partitionBy()))
     return grouped.select(
         "usage_category",

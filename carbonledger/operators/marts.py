@@ -26,9 +26,10 @@ def _category_column(category: str) -> str:
     return "co2_" + category.lower().replace(" ", "_") + "_kg"
 
 
-def category_sum(category: str, places: int) -> Column:
-    """Exact sum of the CO2 of rows in one usage category; 0 when none."""
-    in_cat = F.when(F.col("usage_category") == F.lit(category), micros(CO2)).otherwise(F.lit(0))
+def category_sum(category: str, places: int, amount: Column | None = None) -> Column:
+    """Exact sum of the CO2 of rows in one usage category; 0 when none. ``amount`` is in micro-kg."""
+    amount = micros(CO2) if amount is None else amount
+    in_cat = F.when(F.col("usage_category") == F.lit(category), amount).otherwise(F.lit(0))
     return round_micros(F.sum(in_cat), places).alias(_category_column(category))
 
 
@@ -284,39 +285,33 @@ STATE_KEYS = [
     "geographic_zone",
     "timezone",
     "sku_description",
+    "usage_category",
 ]
 
 
-def _micros_column(category: str) -> str:
-    return _category_column(category).removesuffix("_kg") + "_micros"
-
-
-def allocation_state(allocated: DataFrame, params: Parameters = DEFAULT) -> DataFrame:
+def allocation_state(allocated: DataFrame) -> DataFrame:
     """Exact, additive summary of allocation rows at the state grain.
 
-    Micro-kg sums (total and one per category), the uncategorized flag and
-    the row count. Two states of disjoint rows merge by adding their sums
+    The micro-kg sum, the uncategorized flag, and how many rows there are, with and without
+    an amount. Two states of disjoint rows merge by adding their sums
     (:func:`merge_states`), so new usage can be folded in without re-reading
     old usage.
     """
-    in_cat = [
-        F.sum(F.when(F.col("usage_category") == F.lit(c), micros(CO2)).otherwise(F.lit(0))).alias(_micros_column(c))
-        for c in params.categories
-    ]
     return allocated.groupBy(*STATE_KEYS).agg(
         micro_sum(CO2).alias("co2_micros"),
-        *in_cat,
         F.bool_or("is_uncategorized").alias("is_uncategorized"),
         F.count(F.lit(1)).alias("allocated_rows"),
+        F.count_if(F.col(CO2).isNull()).alias("rows_without_co2"),
     )
 
 
 def merge_states(states: DataFrame) -> DataFrame:
     """Collapse a union of states into one row per state key."""
     return states.groupBy(*STATE_KEYS).agg(
-        *[F.sum(c).alias(c) for c in states.columns if c.endswith("_micros")],
+        F.sum("co2_micros").alias("co2_micros"),
         F.bool_or("is_uncategorized").alias("is_uncategorized"),
         F.sum("allocated_rows").alias("allocated_rows"),
+        F.sum("rows_without_co2").alias("rows_without_co2"),
     )
 
 
@@ -324,7 +319,7 @@ def project_totals_from_state(state: DataFrame, params: Parameters = DEFAULT) ->
     """:func:`project_totals`, computed from an allocation state."""
     return state.groupBy(*PROJECT_KEYS).agg(
         round_micros(F.sum("co2_micros"), 4).alias("total_co2_kg"),
-        *[round_micros(F.sum(_micros_column(c)), 4).alias(_category_column(c)) for c in params.categories],
+        *[category_sum(c, 4, F.col("co2_micros")) for c in params.categories],
         F.count_distinct("sku_description").alias("sku_count"),
         F.bool_or("is_uncategorized").alias("has_uncategorized_skus"),
     )
@@ -337,7 +332,7 @@ def region_intensity_from_state(state: DataFrame, params: Parameters = DEFAULT)
         F.sum("co2_micros").alias("_sum"),
         F.count_distinct("project_id").alias("project_count"),
         F.count_distinct("sku_description").alias("sku_count"),
-        *[round_micros(F.sum(_micros_column(c)), 2).alias(_category_column(c)) for c in split],
+        *[category_sum(c, 2, F.col("co2_micros")) for c in split],
     )
     return _ranked_regions(grouped, split, params)
 

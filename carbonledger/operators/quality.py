@@ -38,7 +38,10 @@ REPORT_COLUMNS = ["table_name", "check_name", "column_name", "failures", "status
 
 @dataclass(frozen=True)
 class Relations:
-    """The six relations the checks read."""
+    """The six relations the checks read.
+
+    The allocation may be given as its stored state, whose row counts save computing it again.
+    """
 
     stg_sku_bills: DataFrame
     stg_project_usage: DataFrame
@@ -153,6 +156,19 @@ def _not_null(table: str) -> list[tuple[str, str, Column, str]]:
     return [("not_null", c, F.count_if(F.col(c).isNull()), "error") for c in NOT_NULL[table]]
 
 
+def _allocation_not_null(allocated: DataFrame) -> list[tuple[str, str, Column, str]]:
+    if "allocated_rows" not in allocated.columns:
+        return _not_null("int_co2_allocated")
+
+    def rows(column: str) -> Column:
+        if column == "co2_allocated_kgco2":
+            return F.sum("rows_without_co2")
+        return F.sum(F.when(F.col(column).isNull(), F.col("allocated_rows")).otherwise(F.lit(0)))
+
+    columns = NOT_NULL["int_co2_allocated"]
+    return [("not_null", c, F.coalesce(rows(c), F.lit(0)), "error") for c in columns]
+
+
 def _count_rows(df: DataFrame, table: str, check: str, column: str, severity: str) -> DataFrame:
     return _one_pass(df, table, [(check, column, F.count(F.lit(1)), severity)])
 
@@ -189,7 +205,7 @@ def quality_report(rel: Relations, params: Parameters = DEFAULT) -> DataFrame:
             "stg_project_usage",
             _not_null("stg_project_usage") + [("shares_total", "usage_pct_of_total", off_total, "warn")],
         ),
-        _one_pass(rel.int_co2_allocated, "int_co2_allocated", _not_null("int_co2_allocated")),
+        _one_pass(rel.int_co2_allocated, "int_co2_allocated", _allocation_not_null(rel.int_co2_allocated)),
         _one_pass(rel.mart_co2_by_project, "mart_co2_by_project", _not_null("mart_co2_by_project")),
         _one_pass(rel.mart_co2_by_region, "mart_co2_by_region", _not_null("mart_co2_by_region")),
         _one_pass(rel.mart_co2_forecast, "mart_co2_forecast", _not_null("mart_co2_forecast")),

@@ -5,11 +5,10 @@ exact summary (the allocation state) and derives the three marts from that
 single stored state, so they are consistent with each other and a lost
 executor only costs a re-read.
 
-``refresh`` compares the inputs with the record of the last finished build:
-rows per export file and stored file (path, size, modification time), read
-from one column and file metadata, and the parameters. Unchanged inputs are a
-no-op; new usage files alone are allocated on their own and added to the
-stored allocation state, from which the marts (whose shares and ranks span the
+``refresh`` compares the inputs with the record of the last finished build: the
+stored files (path, size, modification time) and the parameters. Unchanged inputs
+are a no-op; new usage files alone are read, allocated and added to the stored
+allocation state, from which the marts (whose shares and ranks span the
 whole data set) are derived again; anything else means a full build.
 
 Every run writes its own versions of all tables. Its record, written last,
@@ -23,10 +22,8 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carbonledger.config import DEFAULT, Parameters
 from carbonledger.operators.allocation import allocate_co2
@@ -39,7 +36,8 @@ from carbonledger.operators.marts import (
     region_intensity_from_state,
 )
 from carbonledger.operators.staging import stage_project_usage, stage_sku_bills
-from carbonledger.sources import RawTables, Scratch, Warehouse, scratch_space
+from carbonledger.plans.inputs import changes, describe, in_files, input_manifest
+from carbonledger.sources import RawTables, Scratch, Warehouse, schemas, scratch_space
 
 PROJECT_MART = "mart_co2_by_project"
 REGION_MART = "mart_co2_by_region"
@@ -49,20 +47,6 @@ MANIFEST = "_consumed_exports"
 STATE = "_allocation_state"
 RECORD = "_builds"
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("file_path", T.StringType()),
-        T.StructField("file_size", T.LongType()),
-        T.StructField("file_modified", T.TimestampType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("checksum", T.DecimalType(38, 0)),
-    ]
-)
-_FILE_KEYS = ["source_file", "file_path", "file_size", "file_modified"]
-
-
 @dataclass(frozen=True)
 class Record:
     """What a finished build read and wrote; paths are version folders."""
@@ -76,6 +60,11 @@ class Record:
 RECORD_SCHEMA = "inputs string, parameters string, state array<string>, marts map<string, string>"
 
 
+def terms(params: Parameters) -> str:
+    """What stored tables depend on besides the inputs: the parameters, and how the tables are laid out."""
+    return f"layout 2, {params!r}"
+
+
 def last_record(wh: Warehouse) -> Record | None:
     return Record(**wh.read(RECORD).first().asDict()) if wh.exists(RECORD) else None
 
@@ -121,9 +110,9 @@ def add_batch(
     """
     staged = stage_project_usage(usage, raw.lookup, params)
     allocated = allocate_co2(staged, stage_sku_bills(raw.bills, params))
-    state = [*before, wh.save(allocation_state(allocated, params), STATE)]
+    state = [*before, wh.save(allocation_state(allocated), STATE)]
     marts = store_marts(wh, scratch, wh.spark.read.parquet(*state), params)
-    return write_record(wh, Record(wh.save(inputs.coalesce(1), MANIFEST), repr(params), state, marts))
+    return write_record(wh, Record(wh.save(inputs.coalesce(1), MANIFEST), terms(params), state, marts))
 
 
 def write_record(wh: Warehouse, record: Record) -> Record:
@@ -142,67 +131,6 @@ def stored_row_counts(wh: Warehouse, record: Record) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _row_hash(df: DataFrame) -> F.Column:
-    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
-
-
-def _reads_files(df: DataFrame) -> bool:
-    try:
-        df.select("_metadata.file_path").schema
-    except AnalysisException:
-        return False
-    return True
-
-
-def _with_file_keys(df: DataFrame) -> DataFrame:
-    """``df`` plus the stored file each row comes from (NULLs when it comes
-    from no file) and, if absent, a NULL ``source_file``."""
-    src = F.col("source_file") if "source_file" in df.columns else F.lit(None).cast("string")
-    if _reads_files(df):
-        meta = [
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.col("_metadata.file_modification_time").alias("file_modified"),
-        ]
-    else:
-        meta = [
-            F.lit(None).cast("string").alias("file_path"),
-            F.lit(None).cast("long").alias("file_size"),
-            F.lit(None).cast("timestamp").alias("file_modified"),
-        ]
-    return df.select("*", src.alias("_source_file"), *meta)
-
-
-def _table_manifest(name: str, df: DataFrame) -> DataFrame:
-    """Rows per (export file, stored file) of one input.
-
-    Inputs read from files are recognised by their stored files' path, size
-    and modification time, which needs only the ``source_file`` column and
-    file metadata -- not a pass over every column. Other inputs are summed
-    into an order-free checksum of their rows instead.
-    """
-    keyed = _with_file_keys(df)
-    checksum = (
-        F.lit(None).cast("decimal(38,0)") if _reads_files(df) else F.sum(_row_hash(df))
-    )
-    return (
-        keyed.groupBy(F.col("_source_file").alias("source_file"), "file_path", "file_size", "file_modified")
-        .agg(F.count(F.lit(1)).alias("rows"), checksum.alias("checksum"))
-        .select(F.lit(name).alias("table_name"), *_FILE_KEYS, "rows", "checksum")
-    )
-
-
-def input_manifest(raw: RawTables) -> DataFrame:
-    """What the inputs hold: rows per export file and stored file, per table."""
-    parts = [
-        _table_manifest("sku_bill_export", raw.bills),
-        _table_manifest("project_usage_export", raw.usage),
-        _table_manifest("region_lookup", raw.lookup),
-    ]
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in MANIFEST_SCHEMA.fields])
-
-
 def full_build(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Parameters = DEFAULT) -> DataFrame:
     """Build everything and record the inputs it was built from.
 
@@ -219,27 +147,50 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def _usage_part(manifest: DataFrame, usage: bool) -> DataFrame:
-    cond = F.col("table_name") == F.lit("project_usage_export")
-    return manifest.where(cond if usage else ~cond)
-
+def _arrived_usage(raw: RawTables, stored: DataFrame, current: DataFrame) -> DataFrame | None:
+    """Usage made in memory that is new since ``stored``, if it can be added to its state."""
 
-def _arrived_usage(raw: RawTables, current: DataFrame, stored: DataFrame) -> DataFrame | None:
-    """Rows of the usage files that are new since ``stored``, if they can be added to its state.
+    def usage(manifest: DataFrame, is_usage: bool) -> DataFrame:
+        named = F.col("table_name") == F.lit(schemas.USAGE_TABLE)
+        return manifest.where(named if is_usage else ~named)
 
-    They can when the bill and the lookup are unchanged and every usage file
-    seen before is still there unchanged: each usage row's allocation depends
-    only on the row, its SKU's bill total and the lookup. None otherwise.
-    """
-    if not same_rows(_usage_part(current, False), _usage_part(stored, False)):
+    if not same_rows(usage(current, False), usage(stored, False)):
         return None
-    old_usage, new_usage = _usage_part(stored, True), _usage_part(current, True)
-    if not old_usage.exceptAll(new_usage).isEmpty():
+    if not usage(stored, True).exceptAll(usage(current, True)).isEmpty():
         return None
-    arrived = new_usage.exceptAll(old_usage).select(*_FILE_KEYS)
-    keyed = _with_file_keys(raw.usage)
-    cond = [keyed["_source_file"].eqNullSafe(arrived["source_file"]), keyed["file_path"].eqNullSafe(arrived["file_path"])]
-    return keyed.join(arrived, cond, "left_semi").select(*raw.usage.columns)
+    arrived = usage(current, True).exceptAll(usage(stored, True)).select(F.col("source_file").alias("arrived"))
+    return raw.usage.join(arrived, raw.usage["source_file"].eqNullSafe(arrived["arrived"]), "left_semi")
+
+
+@dataclass(frozen=True)
+class Survey:
+    """The inputs as they are, and the usage to add to the stored state: None if that can't be kept."""
+
+    manifest: DataFrame
+    unchanged: bool
+    arrived: DataFrame | None
+
+
+def survey(raw: RawTables, stored: DataFrame, scratch: Scratch) -> Survey:
+    """Compare the inputs with the manifest of an earlier build.
+
+    Its state can be kept when the bill and the lookup are unchanged and every
+    usage file seen before is still there: each usage row's allocation depends
+    only on the row, its SKU's bill total and the lookup. Then only the new files are read.
+    """
+    found = changes(raw, stored)
+    if found is None:
+        current = scratch.keep(input_manifest(raw), "input_manifest")
+        if same_rows(current, stored):
+            return Survey(stored, True, None)
+        return Survey(current, False, _arrived_usage(raw, stored, current))
+    if not found.arrived and not found.gone:
+        return Survey(stored, True, None)
+    if found.gone or set(found.arrived) != {schemas.USAGE_TABLE}:
+        return Survey(scratch.keep(input_manifest(raw), "input_manifest"), False, None)
+    paths = found.arrived[schemas.USAGE_TABLE]
+    described = scratch.keep(describe(schemas.USAGE_TABLE, raw.usage, paths), "input_manifest")
+    return Survey(stored.unionByName(described), False, in_files(raw.usage, paths))
 
 
 def compact_state(spark: SparkSession, wh: Warehouse) -> Record:
@@ -268,14 +219,15 @@ def refreshed(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Parame
     """The record of a build that holds every loaded export file."""
     record = last_record(wh)
     with scratch_space(spark) as scratch:
-        current = scratch.keep(input_manifest(raw), "input_manifest")
-        if record and record.parameters == repr(params):
-            stored = spark.read.parquet(record.inputs)
-            if same_rows(current, stored):
-                if all(wh.location(name) == path for name, path in record.marts.items()):
-                    return record
-                marts = store_marts(wh, scratch, spark.read.parquet(*record.state), params)
-                return write_record(wh, replace(record, marts=marts))
-            if (arrived := _arrived_usage(raw, current, stored)) is not None:
-                return add_batch(wh, scratch, raw, arrived, current, record.state, params)
-        return add_batch(wh, scratch, raw, raw.usage, current, [], params)
+        if not record or record.parameters != terms(params):
+            inputs = scratch.keep(input_manifest(raw), "input_manifest")
+            return add_batch(wh, scratch, raw, raw.usage, inputs, [], params)
+        now = survey(raw, spark.read.parquet(record.inputs), scratch)
+        if now.arrived is not None:
+            return add_batch(wh, scratch, raw, now.arrived, now.manifest, record.state, params)
+        if not now.unchanged:
+            return add_batch(wh, scratch, raw, raw.usage, now.manifest, [], params)
+        if all(wh.location(name) == path for name, path in record.marts.items()):
+            return record
+        marts = store_marts(wh, scratch, spark.read.parquet(*record.state), params)
+        return write_record(wh, replace(record, marts=marts))

@@ -20,7 +20,6 @@ from carbonledger.plans import file_allocation
 from carbonledger.sources import (
     Warehouse,
     load_region_lookup as read_lookup,
-    materialize,
     publish_view,
     read_export,
     read_raw,
@@ -63,8 +62,10 @@ def _staged(spark: SparkSession, data_dir: str):
 
 
 def _allocated(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, bills, usage = _staged(spark, data_dir)
-    return allocate_co2(usage, bills)
+    """The stored allocation if it was made from these inputs, or else a plan that computes it."""
+    raw, bills, usage = _staged(spark, data_dir)
+    stored = file_allocation.published_allocation(raw, Warehouse(spark), from_conf(spark))
+    return allocate_co2(usage, bills) if stored is None else stored
 
 
 def stage_sku_bills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +81,11 @@ def stage_project_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allocate_co2_to_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The allocation, written once to the checkpoint folder and published
-    as ``int_co2_allocated`` for the marts and ad-hoc SQL."""
-    return publish_view(materialize(spark, _allocated(spark, data_dir), "int_co2_allocated"), "int_co2_allocated")
+    """Store the allocation, by new usage files only where possible, and publish it as
+    ``int_co2_allocated``. Marts and analyses of the same inputs read the stored rows."""
+    wh = Warehouse(spark)
+    stored = file_allocation.allocate_new_files(read_raw(spark, data_dir), wh, from_conf(spark))
+    return publish_view(file_allocation.stored_rows(wh, stored), "int_co2_allocated")
 
 
 # --- marts ---------------------------------------------------------------------
@@ -156,13 +159,14 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     raw = read_raw(spark, data_dir)
     params = from_conf(spark)
-    stored = builds.refreshed(spark, raw, wh, params).marts
+    record = builds.refreshed(spark, raw, wh, params)
+    stored = record.marts
     bills = staging.stage_sku_bills(raw.bills, params)
     usage = staging.stage_project_usage(raw.usage, raw.lookup, params)
     rel = quality.Relations(
         stg_sku_bills=bills,
         stg_project_usage=usage,
-        int_co2_allocated=allocate_co2(usage, bills),
+        int_co2_allocated=spark.read.parquet(*record.state),
         mart_co2_by_project=spark.read.parquet(stored[builds.PROJECT_MART]),
         mart_co2_by_region=spark.read.parquet(stored[builds.REGION_MART]),
         mart_co2_forecast=spark.read.parquet(stored[builds.FORECAST_MART]),
@@ -262,19 +266,22 @@ def region_intensity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.region_intensity_gap(marts.region_intensity(_allocated(spark, data_dir), from_conf(spark)))
 
 
+def _built(spark: SparkSession, data_dir: str) -> builds.Record:
+    """The last build, brought up to date with the inputs first."""
+    return builds.refreshed(spark, read_raw(spark, data_dir), Warehouse(spark), from_conf(spark))
+
+
 def _built_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The stored marts, brought up to date with the inputs first."""
-    record = builds.refreshed(spark, read_raw(spark, data_dir), Warehouse(spark), from_conf(spark))
-    return {name: spark.read.parquet(path) for name, path in record.marts.items()}
+    return {name: spark.read.parquet(path) for name, path in _built(spark, data_dir).marts.items()}
 
 
 def business_questions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row from the stored region and forecast marts and the allocation's categories."""
-    built = _built_marts(spark, data_dir)
+    """One row from the stored region and forecast marts and the stored allocation state."""
+    built = _built(spark, data_dir)
     return insights.business_questions_summary(
-        co2_by_usage_category(spark, data_dir),
-        insights.region_intensity_gap(built[builds.REGION_MART]),
-        built[builds.FORECAST_MART],
+        insights.co2_by_usage_category(spark.read.parquet(*built.state), F.sum("co2_micros")),
+        insights.region_intensity_gap(spark.read.parquet(built.marts[builds.REGION_MART])),
+        spark.read.parquet(built.marts[builds.FORECAST_MART]),
     )
 
 

@@ -14,6 +14,7 @@ from carbonledger.sources.sinks import (
     Scratch,
     Warehouse,
     materialize,
+    passing_tables,
     publish_view,
     scratch_root,
     scratch_space,
@@ -33,6 +34,7 @@ __all__ = [
     "Warehouse",
     "scratch_space",
     "materialize",
+    "passing_tables",
     "publish_view",
     "scratch_root",
     "warehouse_root",

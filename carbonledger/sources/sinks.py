@@ -6,7 +6,8 @@
   table goes to a new version folder. The newest version that Spark has marked
   as complete is the table, so a reader never sees half a write, jobs that run
   together don't touch each other's files, and a failed write changes nothing.
-  Older versions stay until the storage's own retention rules remove them.
+  Records of builds point to versions of any age, so never remove versions by
+  age: :mod:`carbonledger.plans.retention` tells which ones nothing needs.
 * Scratch tables cut long lineages and share a result between jobs. They
   go to the cluster's shared checkpoint folder (``spark.checkpoint.dir``). A
   local session that names none gets a folder under the warehouse; on a
@@ -17,15 +18,46 @@
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.carbonledger.warehouse"
 
+#: Folders that this process has written. No others are ever removed.
+_written: set[str] = set()
+#: Scratch tables of the innermost :func:`passing_tables` block.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+def write_folder(df: DataFrame, path: str, mark_complete: bool = True) -> str:
+    """Write ``df`` as Parquet to a new folder."""
+    _written.add(path)
+    writer = df.write if mark_complete else df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path)
+    return path
+
+
+def remove_written(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process wrote it.
+
+    Its mark of completeness goes first, so that a stopped removal leaves nothing that looks whole.
+    """
+    if path not in _written:
+        return False
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(conf)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), False)
+    fs.delete(folder, True)
+    _written.discard(path)
+    return True
+
 
 def warehouse_root(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None)
@@ -52,6 +84,10 @@ def require_local(master: str) -> None:
         raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
 
 
+#: Names of version folders: the time of the write, then a random part.
+VERSION = re.compile(r"\d{20}-[0-9a-f]{32}")
+
+
 class Warehouse:
     """Named Parquet tables under one root folder."""
 
@@ -69,6 +105,18 @@ class Warehouse:
         complete = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS"))
         return [f"{self.root}/{name}/{v}" for v in sorted(s.getPath().getParent().getName() for s in complete)]
 
+    def tables(self) -> dict[str, list[str]]:
+        """Every table's version folders, oldest first, also those of stopped writes."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        found: dict[str, list[str]] = {}
+        for status in root.getFileSystem(conf).globStatus(jvm.org.apache.hadoop.fs.Path(root, "*/*")) or []:
+            version = status.getPath().getName()
+            if VERSION.fullmatch(version):
+                name = status.getPath().getParent().getName()
+                found.setdefault(name, []).append(f"{self.root}/{name}/{version}")
+        return {name: sorted(paths) for name, paths in found.items()}
+
     def location(self, name: str) -> str:
         """Folder of the current version of table ``name``."""
         versions = self.versions(name)
@@ -85,8 +133,7 @@ class Warehouse:
         if order_by:
             df = df.orderBy(*order_by)
         path = f"{self.root}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return path
+        return write_folder(df, path)
 
     def write(self, df: DataFrame, name: str, order_by: list[Column] | None = None) -> DataFrame:
         """Store ``df`` as the new version of table ``name`` and return that version."""
@@ -96,7 +143,7 @@ class Warehouse:
         """Store new versions of several tables, and make them current only when all are written."""
         paths = {name: f"{self.root}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex}" for name in tables}
         for name, df in tables.items():
-            df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(paths[name])
+            write_folder(df, paths[name], mark_complete=False)
         jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
         for path in paths.values():
             mark = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
@@ -116,11 +163,28 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     Later steps then share one computed result, and a lost executor costs a
     re-read of the stored files instead of a recomputation of the lineage.
     """
-    path = f"{scratch_root(spark)}/carbonledger/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    path = write_folder(df, f"{scratch_root(spark)}/carbonledger/{name}-{uuid.uuid4().hex}")
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes inside the block at its end.
+
+    For a step whose result has been stored elsewhere by then.
+    """
+    paths: list[str] = []
+    token = _passing.set(paths)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for path in paths:
+            remove_written(spark, path)
+
+
 class Scratch:
     """Scratch tables of one run, removed together when the run is done.
 
@@ -134,16 +198,12 @@ class Scratch:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{scratch_root(self.spark)}/carbonledger/{name}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
         self.paths.append(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(write_folder(df, path))
 
     def clear(self) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for path in self.paths:
-            p = jvm.org.apache.hadoop.fs.Path(path)
-            p.getFileSystem(conf).delete(p, True)
+            remove_written(self.spark, path)
         self.paths.clear()
 
 
