@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonledger.functions import round_half_away
+from carbonledger.operators.skew import ROWS_PER_PART, join_frequent
 
 ALLOCATION_COLUMNS = [
     "project_id",
@@ -21,21 +22,15 @@ ALLOCATION_COLUMNS = [
     "co2_allocated_kgco2",
 ]
 
-#: Parts over which the usage of one SKU is spread when it is joined to its bill.
-SALTS = 8
 
-
-def allocation_pairs(staged_usage: DataFrame, staged_bills: DataFrame) -> DataFrame:
+def allocation_pairs(staged_usage: DataFrame, staged_bills: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Every (usage row, bill row) pair with equal provider and SKU.
 
     An inner equi-join: NULL keys never match and usage without a bill drops
     out. A SKU billed under two usage categories pairs each usage row twice.
-    The bill side grows with the data, so it is broadcast only when its
-    measured size is under the threshold. A few SKUs hold much of the usage:
-    each SKU's usage is dealt over ``SALTS`` parts, and its few bill rows are
-    repeated for each. Sums per SKU then add up the parts' partial sums.
+    The bill side grows with the data, so it is broadcast only when it is expected to be
+    under the threshold. Otherwise the few SKUs that hold much of the usage are split by their measured size.
     """
-    part = F.pmod(F.xxhash64("project_id", "region", "usage_pct_of_total"), F.lit(SALTS)).cast("int")
     bills = staged_bills.select(
         "provider",
         "sku_description",
@@ -43,16 +38,16 @@ def allocation_pairs(staged_usage: DataFrame, staged_bills: DataFrame) -> DataFr
         "is_uncategorized",
         "product_category_variants",
         F.col("total_emissions_kgco2").alias("_sku_total"),
-        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_part"),
     )
-    pairs = staged_usage.withColumn("_part", part).join(bills, ["provider", "sku_description", "_part"], "inner")
-    return pairs.drop("_part").withColumn(
+    spread_by = ["project_id", "region", "usage_pct_of_total"]
+    pairs = join_frequent(staged_usage, bills, ["provider", "sku_description"], spread_by, rows_per_part)
+    return pairs.withColumn(
         "co2_allocated_kgco2",
         round_half_away(F.col("_sku_total") * F.col("usage_pct_of_total"), 6),
     )
 
 
-def allocate_co2(staged_usage: DataFrame, staged_bills: DataFrame) -> DataFrame:
+def allocate_co2(staged_usage: DataFrame, staged_bills: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Allocated CO2 per usage row and bill row.
 
     ``co2_allocated_kgco2`` is the SKU's total times the row's share of *total*
@@ -60,4 +55,4 @@ def allocate_co2(staged_usage: DataFrame, staged_bills: DataFrame) -> DataFrame:
     usage table, not per SKU, so the allocated total is not the billed total;
     the model deliberately does not renormalise.
     """
-    return allocation_pairs(staged_usage, staged_bills).select(*ALLOCATION_COLUMNS)
+    return allocation_pairs(staged_usage, staged_bills, rows_per_part).select(*ALLOCATION_COLUMNS)

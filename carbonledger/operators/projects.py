@@ -9,6 +9,7 @@ from carbonledger.config import DEFAULT, Parameters
 from carbonledger.functions import micro_sum, micros, micros_to_double, round_micros
 from carbonledger.operators.allocation import allocation_pairs
 from carbonledger.operators.marts import CO2, non_admin_regional
+from carbonledger.operators.skew import join_frequent
 from carbonledger.operators.staging import complete_usage
 
 SKU = ["provider", "sku_description"]
@@ -32,7 +33,7 @@ def distribute_billed_co2(raw_usage: DataFrame, staged_bills: DataFrame) -> Data
     )
     billed = staged_bills.groupBy(*SKU).agg(F.sum("total_emissions_kgco2").alias("_billed"))
     priced = billed.join(used.groupBy(*SKU).agg(F.sum("_pct").alias("_sku_pct")), SKU, "left")
-    parts = used.join(priced, SKU).select(
+    parts = join_frequent(used, priced, SKU, ["project_id"]).select(
         "provider", "project_id", (F.col("_billed") * (F.col("_pct") / F.col("_sku_pct"))).alias("_kg")
     )
     unused = priced.where(F.col("_sku_pct").isNull()).select(

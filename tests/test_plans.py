@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carbonledger.operators import marts, staging
 from carbonledger.operators.allocation import allocate_co2
+from carbonledger.operators.skew import frequent_keys, join_frequent
 from carbonledger.sources import read_raw
 
 
@@ -56,7 +57,7 @@ def test_a_hot_sku_is_joined_in_many_tasks(spark):
     try:
         for k, v in changed.items():
             spark.conf.set(k, v)
-        rows = allocate_co2(usage, bills)
+        rows = allocate_co2(usage, bills, rows_per_part=500)
         tasks = rows.groupBy(F.spark_partition_id()).count().collect()
         assert sum(r["count"] for r in tasks) == 4000 and len(tasks) > 1
         assert max(r["count"] for r in tasks) < 2500
@@ -65,3 +66,20 @@ def test_a_hot_sku_is_joined_in_many_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_keys_are_split_by_their_measured_size(spark):
+    """Half of the made-up usage is of one SKU; the bills of the others are joined as they are."""
+    usage = spark.range(4000).selectExpr("if(id % 2 = 0, 'hot', concat('sku', id % 1000)) AS sku", "id AS line")
+    bills = usage.select("sku").distinct().selectExpr("sku", "length(sku) AS kg")
+    assert [tuple(r) for r in frequent_keys(usage, ["sku"], 250).collect()] == [("hot", 8)]
+    assert frequent_keys(usage, ["sku"]).isEmpty() and frequent_keys(usage.limit(0), ["sku"]).isEmpty()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    plain = usage.join(bills, "sku")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined = join_frequent(usage, bills, ["sku"], ["line"], 250)
+        assert joined.columns == plain.columns
+        assert joined.exceptAll(plain).isEmpty() and joined.count() == 4000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -175,7 +175,7 @@ def test_marts_split_by_the_given_categories(spark):
     params = Parameters(categories=("Storage", "Compute"))
     raw = fx.raw(spark)
     allocated = allocate_co2(staging.stage_project_usage(raw.usage, raw.lookup), staging.stage_sku_bills(raw.bills))
-    state = marts.merge_states(marts.allocation_state(allocated, params))
+    state = marts.merge_states(marts.allocation_state(allocated))
     totals = marts.project_totals_from_state(state, params)
     assert _bag(totals.collect()) == _bag(marts.project_totals(allocated, params).collect())
     assert totals.where("project_id = 'p1'").first().co2_storage_kg == 20.0
