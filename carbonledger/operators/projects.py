@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonledger.config import DEFAULT, Parameters
-from carbonledger.functions import micro_sum, micros, micros_to_double, round_micros
+from carbonledger.functions import clean_region, micro_sum, micros, micros_to_double, round_micros
 from carbonledger.operators.allocation import allocation_pairs
 from carbonledger.operators.marts import CO2, non_admin_regional
 from carbonledger.operators.skew import join_frequent
-from carbonledger.operators.staging import complete_usage
+from carbonledger.operators.staging import complete_usage, stage_project_usage, stage_sku_bills
 
 SKU = ["provider", "sku_description"]
 
@@ -119,3 +119,57 @@ def plan_region_migrations(allocated: DataFrame, zones: DataFrame, params: Param
         after.alias("co2_after_move_kg"),
         (current - after).alias("savings_kg"),
     )
+
+
+def _same_spelling(value: Column) -> Column:
+    return F.lower(F.trim(value))
+
+
+def _region_key(region: Column, params: Parameters) -> Column:
+    return clean_region(_same_spelling(region), params.region_suffix)
+
+
+def repair_project_footprint(
+    raw_usage: DataFrame, raw_bills: DataFrame, lookup: DataFrame, params: Parameters = DEFAULT
+) -> DataFrame:
+    """Each project's CO2 as reported, and as it is when every export line counts once.
+
+    Case and blanks at the ends don't tell providers, projects and regions apart, and
+    lines that differ in file and load time only are one line. So delivering a line again
+    changes nothing. The lookup can't multiply lines either: a region's zone isn't needed here.
+    """
+    keys = {"project_id": _same_spelling(F.col("product")), "region": _region_key(F.col("region"), params)}
+    lines = raw_usage.select(
+        _same_spelling(F.col("provider")).alias("provider"), "sku_description",
+        *[value.alias(name) for name, value in keys.items()], "emissions_pct_of_total",
+    )
+    once = lines.groupBy(*lines.columns).agg((F.count("*") - 1).alias("repeats")).where(
+        "project_id IS NOT NULL AND emissions_pct_of_total IS NOT NULL"
+    )
+    bills = raw_bills.withColumn("provider", _same_spelling(F.col("provider")))
+    bills = bills.drop("source_file", "loaded_at").distinct()
+    shares = once.withColumn("usage_pct_of_total", F.col("emissions_pct_of_total") / F.lit(100.0))
+
+    delivered = raw_usage.select("*", *[value.alias(f"row_{name}") for name, value in keys.items()])
+    reported = allocation_pairs(
+        stage_project_usage(delivered, lookup, params, carry=("row_project_id", "row_region")), stage_sku_bills(raw_bills, params)
+    )
+    none = F.lit(0).cast("long")
+    parts = [
+        reported.select(F.col("row_project_id").alias("project_id"), F.col("row_region").alias("region"),
+                        micros(CO2).alias("reported"), none.alias("repaired"), none.alias("repeats"), F.lit(True).alias("allocated")),
+        allocation_pairs(shares, stage_sku_bills(bills, params)).select(
+            "project_id", "region", none.alias("reported"), micros(CO2).alias("repaired"), none.alias("repeats"), F.lit(True).alias("allocated")),
+        once.where("repeats > 0").select(
+            "project_id", "region", none.alias("reported"), none.alias("repaired"), "repeats", F.lit(False).alias("allocated")),
+    ]
+    sums = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("project_id", "region").agg(
+        *[F.sum(name).alias(name) for name in ("reported", "repaired", "repeats")], F.bool_or("allocated").alias("allocated")
+    )
+    return sums.where("allocated").select(
+        "project_id",
+        "region",
+        round_micros(F.col("reported")).alias("reported_co2_kg"),
+        round_micros(F.col("repaired")).alias("repaired_co2_kg"),
+        F.col("repeats").alias("repeated_lines"),
+    )

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonledger.config import from_conf
-from carbonledger.operators import insights, marts, projects, quality, staging
+from carbonledger.operators import insights, marts, projects, quality, staging, unbilled
 from carbonledger.operators.allocation import allocate_co2
+from carbonledger.plans import bill_history, file_allocation
 from carbonledger.plans import build as builds
-from carbonledger.plans import file_allocation
 from carbonledger.sources import (
     Warehouse,
     load_region_lookup as read_lookup,
@@ -378,6 +378,26 @@ def plan_region_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_project_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project CO2 as reported, and with every export line counted once."""
+    raw = read_raw(spark, data_dir)
+    return projects.repair_project_footprint(raw.usage, raw.bills, raw.lookup, from_conf(spark))
+
+
+def estimate_unbilled_co2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CO2 of usage without a bill, estimated from similar SKUs."""
+    _, bills, usage = _staged(spark, data_dir)
+    return unbilled.estimate_unbilled_co2(usage, bills)
+
+
+def record_bill_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add new bill lines to the stored history of the staged bill; every version and when it was valid."""
+    wh = Warehouse(spark)
+    return bill_history.bill_history(
+        wh, bill_history.record_bill_history(read_raw(spark, data_dir).bills, wh, from_conf(spark))
+    )
+
+
 def project_emission_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of project totals."""
     return insights.project_emission_quantiles(marts.project_totals(_allocated(spark, data_dir), from_conf(spark)))

@@ -1,8 +1,8 @@
 """Removing stored versions that nothing needs any more.
 
 The newest complete version of a table is the table. Older ones may still be in use: the record of
-the last build names the batches of its state, and that of the stored allocation its
-batches, staged bill and lookup. The age of a version therefore says nothing; what no
+the last build names the batches of its state, that of the stored allocation its
+batches, staged bill and lookup, and that of the bill's history its batches. The age of a version therefore says nothing; what no
 current record names can go.
 
 Run it between loads, as a build that is running has written versions that no record names yet.
@@ -11,6 +11,7 @@ Builds remove their scratch tables themselves when they end.
 
 from __future__ import annotations
 
+from carbonledger.plans.bill_history import last_history
 from carbonledger.plans.build import last_record
 from carbonledger.plans.file_allocation import last_allocation
 from carbonledger.sources import Warehouse
@@ -24,6 +25,8 @@ def needed_versions(wh: Warehouse) -> set[str]:
         needed |= {build.inputs, *build.state, *build.marts.values()}
     if allocation := last_allocation(wh):
         needed |= {allocation.inputs, allocation.bills, allocation.lookup, *allocation.batches}
+    if history := last_history(wh):
+        needed |= set(history.batches)
     return needed
 
 
