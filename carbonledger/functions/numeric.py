@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 # Scale used for amounts that are already rounded to 6 places (allocations).
 ALLOCATION_SCALE = 6
 # Scale used for raw bill amounts, whose precision is not under our control.
-BILL_SCALE = 9
+BILL_SCALE = 12
 _PRECISION = 28
 
 

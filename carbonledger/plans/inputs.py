@@ -122,3 +122,24 @@ def changes(raw: RawTables, manifest: DataFrame) -> Changes | None:
         if row.now:
             arrived.setdefault(row.table_name, []).append(row.file_path)
     return Changes(arrived, {row.table_name for row in found if not row.now})
+
+
+def latest_loads(raw: RawTables, manifest: DataFrame | None) -> dict[str, DataFrame]:
+    """``loaded_at`` values of both exports, among them the latest.
+
+    From ``manifest`` where that covers the files, and else from the files that it lacks. Tables
+    that lost or changed a file are read themselves.
+    """
+    exports = {schemas.BILLS_TABLE: raw.bills, schemas.USAGE_TABLE: raw.usage}
+    found = changes(raw, manifest) if manifest is not None else None
+    if found is None:
+        return {name: df.select("loaded_at") for name, df in exports.items()}
+    loads = {}
+    for name, df in exports.items():
+        known = manifest.where(F.col("table_name") == F.lit(name)).select(F.col("latest_load").alias("loaded_at"))
+        if name in found.gone:
+            known = df.select("loaded_at")
+        elif name in found.arrived:
+            known = known.unionByName(in_files(df, found.arrived[name]).select("loaded_at"))
+        loads[name] = known
+    return loads

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carbonledger.config import from_conf
 from carbonledger.operators import insights, marts, projects, quality, staging, unbilled
 from carbonledger.operators.allocation import allocate_co2
-from carbonledger.plans import bill_history, file_allocation
+from carbonledger.plans import bill_history, file_allocation, inputs
 from carbonledger.plans import build as builds
 from carbonledger.sources import (
     Warehouse,
@@ -176,12 +176,15 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freshness of both exports as of now, or as of the UTC time in the
-    session setting ``spark.carbonledger.freshness.asOf`` when it is set."""
-    raw = read_raw(spark, data_dir)
+    session setting ``spark.carbonledger.freshness.asOf`` when it is set.
+
+    Load times of files that a build has read come from its manifest, one row a file."""
+    raw, record = read_raw(spark, data_dir), builds.last_record(Warehouse(spark))
     pinned = spark.conf.get(AS_OF_CONF, None)
     # The offset makes the setting mean the same moment in every session time zone.
     as_of = F.to_timestamp(F.lit(f"{pinned}+00:00")) if pinned else F.current_timestamp()
-    return quality.source_freshness({"sku_bill_export": raw.bills, "project_usage_export": raw.usage}, as_of)
+    loads = inputs.latest_loads(raw, spark.read.parquet(record.inputs) if record else None)
+    return quality.source_freshness(loads, as_of)
 
 
 def check_bill_sku_unique(spark: SparkSession, data_dir: str) -> DataFrame:

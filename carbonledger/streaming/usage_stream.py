@@ -3,8 +3,8 @@
 The usage export arrives as files in a landing folder. Each stream reads
 new files only (the file source records which files it has seen in its
 checkpoint), and its sinks are exactly-once: Parquet file sinks commit
-through their own metadata log, and the running-totals sink rewrites the
-whole table per micro-batch. A stop and restart therefore neither loses nor
+through their own metadata log, and the running-totals sink stores a
+whole new version per micro-batch. A stop and restart therefore neither loses nor
 repeats a file.
 
 Every stream keeps its checkpoint beside its output, in a folder keyed by
@@ -29,7 +29,7 @@ from carbonledger.operators.staging import (
     quarantine_incomplete_usage,
     stage_project_usage,
 )
-from carbonledger.sources import schemas, warehouse_root
+from carbonledger.sources import Warehouse, schemas, warehouse_root
 
 
 @dataclass(frozen=True)
@@ -135,8 +135,8 @@ def region_running_totals(
 
     A stateful streaming aggregation: the state holds one exact micro-kg sum
     and count per group (bounded by the number of region and provider
-    pairs). Each micro-batch replaces the totals table with the complete
-    current result, which makes a replayed batch harmless.
+    pairs). Each micro-batch stores the complete current result as a new version of the
+    totals table, so a replayed batch is harmless and readers always find a whole table.
     """
     usage = stage_project_usage(read_usage_stream(spark, landing), lookup, params)
     allocated = non_admin_regional(allocate_co2(usage, staged_bills), params)
@@ -145,10 +145,10 @@ def region_running_totals(
         micro_sum(CO2).alias("_sum"),
     )
     view = totals.select("region", "provider", "allocated_rows", round_micros(F.col("_sum"), 6).alias("total_co2_kg"))
-    path = f"{root}/totals"
+    stored = Warehouse(spark, root)
 
     def replace_totals(batch: DataFrame, _batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        stored.save(batch.coalesce(1), "totals")
 
     q = (
         view.writeStream.outputMode("complete")
@@ -159,7 +159,7 @@ def region_running_totals(
         .start()
     )
     q.awaitTermination()
-    return path
+    return stored.location("totals")
 
 
 def read_staged(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
