@@ -21,7 +21,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -157,28 +157,32 @@ class Warehouse:
         return bool(self.versions(name))
 
 
+def _scratch_table(spark: SparkSession, df: DataFrame, name: str) -> str:
+    return write_folder(df, f"{scratch_root(spark)}/carbonledger/{name}-{uuid.uuid4().hex}")
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     Later steps then share one computed result, and a lost executor costs a
     re-read of the stored files instead of a recomputation of the lineage.
     """
-    path = write_folder(df, f"{scratch_root(spark)}/carbonledger/{name}-{uuid.uuid4().hex}")
+    path = _scratch_table(spark, df, name)
     if (passing := _passing.get()) is not None:
         passing.append(path)
     return spark.read.parquet(path)
 
 
 @contextmanager
-def passing_tables(spark: SparkSession) -> Iterator[None]:
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Remove what :func:`materialize` writes inside the block at its end.
 
-    For a step whose result has been stored elsewhere by then.
+    Gives a function that stores a named table which stays, for the result of the block.
     """
     paths: list[str] = []
     token = _passing.set(paths)
     try:
-        yield
+        yield lambda df, name: spark.read.parquet(_scratch_table(spark, df, name))
     finally:
         _passing.reset(token)
         for path in paths:

@@ -91,7 +91,9 @@ def test_what_others_wrote_is_listed_and_stays(spark, warehouse):
 
 
 def test_tables_of_a_finished_step_are_removed(spark):
-    with passing_tables(spark):
+    with passing_tables(spark) as keep:
         (path,) = {f.rsplit("/", 1)[0] for f in materialize(spark, spark.range(3).coalesce(1), "step").inputFiles()}
         assert os.path.exists(path.removeprefix("file://"))
+        result = keep(spark.read.parquet(path), "result")
+    assert result.count() == 3
     assert not os.path.exists(path.removeprefix("file://"))
