@@ -15,7 +15,7 @@ BLANKS = " \t\n\v\f\r"
 
 
 def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
-    """doc_id, line (its position) and 128-bit key (high, low) of every line long enough to be compared.
+    """doc_id, version, line (its position) and 128-bit key (high, low) of every line long enough to be compared.
 
     Lines are equal when they are so without white space at their ends and in
     lower case.
@@ -31,11 +31,11 @@ def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
         digests = b"".join(xxh3_128_digest(x) for x in lines.take(pa.array(long)).cast(pa.binary()).to_pylist())
         digests = np.frombuffer(digests, ">i8").astype(np.int64).reshape(-1, 2)
         return {
-            "doc_id": part["doc_id"].take(pa.array(row[long])), "line": pa.array(line[long], pa.int32()),
+            "doc_id": part["doc_id"].take(pa.array(row[long])), "version": part["version"].take(pa.array(row[long])), "line": pa.array(line[long], pa.int32()),
             "high": pa.array(digests[:, 0].copy()), "low": pa.array(digests[:, 1].copy()),
         }
 
-    return map_texts(docs, keys, "doc_id long, line int, high long, low long")
+    return map_texts(docs, keys, "doc_id long, version long, line int, high long, low long", columns=("doc_id", "version", "text"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
@@ -43,9 +43,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
 
     A line of at least ``min_chars`` characters that occurs in ``min_docs``
     documents or more stays only in the one with the largest doc_id. A null or
-    empty text is one empty line. doc_id names a document; rows without one
-    keep all their lines. Columns other than doc_id and text are ignored.
+    empty text is one empty line. doc_id names a document, which may have several
+    texts; rows without one keep all their lines. Columns other than doc_id and text are ignored.
     """
+    # Tells apart the texts of one document.
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     lines = line_keys(docs.where("doc_id IS NOT NULL"), min_chars)
     shared = (
         lines.select("high", "low", "doc_id").distinct()
@@ -54,7 +56,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     )
     dropped = (
         lines.join(shared, ["high", "low"]).where("doc_id != keeper")
-        .groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
+        .groupBy("doc_id", "version").agg(F.collect_set("line").alias("dropped"))
     )
 
     def reassemble(part: pa.RecordBatch) -> dict:
@@ -74,7 +76,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
         }
 
     return map_texts(
-        docs.select("doc_id", "text").join(dropped, "doc_id", "left"), reassemble,
+        docs.join(dropped, ["doc_id", "version"], "left"), reassemble,
         "doc_id long, n_lines long, n_dropped long, text string", columns=("doc_id", "text", "dropped"),
     )
 

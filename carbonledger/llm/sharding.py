@@ -7,6 +7,7 @@ full. A document's key selects a slot, and so its shard.
 
 from __future__ import annotations
 
+from itertools import count
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +42,12 @@ def assign_shards(rows: DataFrame, key: str, shards: list[str], size: int = TABL
     """
     # One row per slot, whatever the number of rows.
     owners = F.split(F.lit(",".join(map(str, fill_table(shards, size)))), ",")
-    slots = rows.sparkSession.range(1).select(F.posexplode(owners).alias("_slot", "owner")).select(
-        "_slot", F.array(*map(F.lit, shards))[F.col("owner").cast("int")].alias("shard")
+    free = next(name for i in count() if (name := f"slot{i}") not in map(str.lower, rows.columns))
+    slots = rows.sparkSession.range(1).select(F.posexplode(owners).alias(free, "owner")).select(
+        free, F.array(*map(F.lit, shards))[F.col("owner").cast("int")].alias("shard")
     )
     slot = F.pmod(F.xxhash64(F.col(key)), F.lit(size)).cast("int")
-    return rows.drop("shard").withColumn("_slot", slot).join(F.broadcast(slots), "_slot").drop("_slot")
+    return rows.withColumn(free, slot).drop("shard").join(F.broadcast(slots), free).drop(free)
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

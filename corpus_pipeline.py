@@ -17,30 +17,35 @@ from carbonledger.llm.exact_copies import find_copies
 from carbonledger.llm.near_copies import find_near_copies
 from carbonledger.llm.packing import pack_documents
 from carbonledger.llm.quality import grade_documents, rate
-from carbonledger.sources.sinks import materialize
+from carbonledger.sources.sinks import materialize, passing_tables
+
+
+#: Holds each row's own number within a stage. Documents have no column of this name.
+ROW = "corpus_pipeline.row"
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows with a number of their own in ``row_id``, stored so that it stays the same."""
-    return materialize(spark, docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+    """The rows with a number of their own, stored so that it stays the same."""
+    return materialize(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def _by_row(rows: DataFrame) -> DataFrame:
     """Row numbers in place of document ids, so that an operator decides on each row."""
-    return rows.select(F.col("row_id").alias("doc_id"), "text")
+    return rows.select(F.col(f"`{ROW}`").alias("doc_id"), "text")
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows whose number is not a doc_id in ``dropped``."""
-    return rows.join(dropped.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").drop("row_id")
+    gone = dropped.select(F.col("doc_id").alias("gone"))
+    return rows.join(gone, rows[f"`{ROW}`"] == gone["gone"], "left_anti").drop(ROW)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop junk and toxic texts, as learnt from the rated documents."""
     rows = _numbered(spark, docs)
     grades = rate(spark.read.parquet(f"{data_dir}/labels.parquet")).where("doc_id IS NOT NULL AND grade IS NOT NULL")
-    rated = rows.select("row_id", "doc_id").join(grades.dropDuplicates(["doc_id"]), "doc_id")
-    grades = rated.select(F.col("row_id").alias("doc_id"), "grade")
+    rated = rows.select(F.col(f"`{ROW}`").alias("row"), "doc_id").join(grades.dropDuplicates(["doc_id"]), "doc_id")
+    grades = rated.select(F.col("row").alias("doc_id"), "grade")
     return _without(rows, grade_documents(_by_row(rows), grades).where("NOT selected"))
 
 
@@ -70,8 +75,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents in ``data_dir``; each result is stored before the next stage reads it."""
+    """All stages over the documents in ``data_dir``; each result is stored before the next stage reads it.
+
+    What a stage stores on its way is removed when it is done. Columns other than doc_id and text
+    pass through the filtering stages unchanged. An empty table gives an empty result.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(spark, stage(spark, docs, data_dir), name.replace(" ", "-"))
+        with passing_tables(spark) as keep:
+            docs = keep(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs

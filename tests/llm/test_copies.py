@@ -119,3 +119,12 @@ def test_similar_vectors(spark):
     assert sorted(map(tuple, find_similar_vectors(table).collect())) == want
     assert len(find_similar_vectors(table.where("vec_id < 3")).collect()) == 3
     assert find_similar_vectors(table.limit(0)).count() == 0
+
+
+def test_repeated_lines_of_texts_that_share_an_id(spark):
+    """Made-up texts: one document comes twice and with another, shorter text."""
+    menu = "A menu line that many pages share"
+    rows = [(1, f"own\n{menu}"), (1, f"own\n{menu}"), (1, menu), (2, f"{menu}\nmore\n{menu}"), (3, menu), (None, menu)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(
+        [(1, 2, 1, "own"), (1, 2, 1, "own"), (1, 1, 1, ""), (2, 3, 2, "more"), (3, 1, 0, menu), (None, 1, 0, menu)], key=repr)

@@ -9,6 +9,7 @@ from collections import Counter
 
 from conftest import lower
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from carbonledger.llm.language_model import score_texts
 from carbonledger.llm.quality import grade_documents, rate
@@ -91,3 +92,18 @@ def test_shards_are_even_and_stable(spark):
     assert placed.count() == 2000 and placed.columns == ["id", "key", "shard"]
     assert placed.groupBy("key").agg(F.count_distinct("shard").alias("n")).where("n > 1").isEmpty()
     assert assign_shards(rows.limit(0), "key", names, 4099).count() == 0
+
+
+def test_shards_equal_a_lookup_row_by_row(spark):
+    names, size = [f"s{i}" for i in range(7)], 101
+    table = fill_table(names, size)
+    ids = [*range(300), None, 5, 5]
+    rows = spark.createDataFrame([(i, "kept") for i in ids], "doc_id long, slot0 string")
+    placed = assign_shards(rows, "doc_id", names, size)
+    assert placed.columns == ["doc_id", "slot0", "shard"]
+
+    def shard(i):
+        hashed = 42 if i is None else xxh64_intdigest(i.to_bytes(8, "little"), 42)
+        return names[table[(hashed - (1 << 64) * (hashed >> 63)) % size]]
+
+    assert Counter(map(tuple, placed.collect())) == Counter((i, "kept", shard(i)) for i in ids)

@@ -9,6 +9,33 @@ import pytest
 import corpus_pipeline
 
 
+def test_whole_pipeline(spark, tmp_path):
+    """A made-up corpus with a column of a stage's own name, and an empty one."""
+    rng = random.Random(9)
+
+    def text(end=""):
+        return " ".join("".join(rng.choices("aeioulnrst", k=5)) + end for _ in range(60))
+
+    good = [text() for _ in range(120)]
+    near = good[0].rsplit(" ", 1)[0] + " changed"
+    texts = good + [text("$$") for _ in range(120)] + [good[1], good[1].upper(), near]
+    rows = [(i, t, i) for i, t in enumerate(texts)]
+    marks = [(i, int(i < 120), 0) for i in range(240)]
+    for name, size in (("full", len(rows)), ("empty", 0)):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, row_id long").limit(size)
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels = spark.createDataFrame(marks, "doc_id long, quality int, toxic int").limit(size)
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, f"{tmp_path}/full").collect()
+    kept = {r.doc_id for r in pieces}
+    # Of a copied and of a nearly copied text one stays each.
+    assert len(kept) == 120 and len(kept & {0, 242}) == 1 and len(kept & {1, 240, 241}) == 1
+    assert kept - {0, 1, 240, 241, 242} == set(range(2, 120))
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+    docs = spark.read.parquet(f"{tmp_path}/full/documents.parquet")
+    assert corpus_pipeline.drop_exact_copies(spark, docs, "").columns == docs.columns
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
 def test_copies_are_dropped_row_by_row(spark, stage):
     a, b, c = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
