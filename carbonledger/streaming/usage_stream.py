@@ -148,7 +148,8 @@ def region_running_totals(
     stored = Warehouse(spark, root)
 
     def replace_totals(batch: DataFrame, _batch_id: int) -> None:
-        stored.save(batch.coalesce(1), "totals")
+        # Not coalesce(1): one task would then hold the groups of every shuffle partition at once.
+        stored.save(batch.repartition(1), "totals")
 
     q = (
         view.writeStream.outputMode("complete")

@@ -11,6 +11,7 @@ from carbonledger.operators import staging
 from carbonledger.operators.allocation import allocate_co2
 from carbonledger.operators.marts import non_admin_regional
 from carbonledger.plans import jobs
+from carbonledger.sources import Warehouse
 from carbonledger.streaming import jobs as stream_jobs
 from carbonledger.functions import exact_sum, round_decimal
 from carbonledger.streaming.usage_stream import (
@@ -80,6 +81,17 @@ def test_allocation_and_running_totals_match_batch(spark, tmp_path):
     assert _bag(spark.read.parquet(totals_path)) == _bag(want)
 
 
+def test_running_totals_are_grouped_in_a_task_for_each_shuffle_partition(spark, tmp_path, monkeypatch):
+    plans, save = [], Warehouse.save
+    monkeypatch.setattr(Warehouse, "save", lambda wh, df, name: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or save(wh, df, name))
+    landing = Landing(folder=str(tmp_path / "landing"), pattern="usage-*.parquet")
+    _land(spark, landing.folder, "usage-a", fx.USAGE)
+    bills = staging.stage_sku_bills(fx.bills_df(spark))
+    region_running_totals(spark, landing, bills, fx.lookup_df(spark), str(tmp_path / "totals"))
+    assert plans and all("Exchange" in plan and "Coalesce" not in plan for plan in plans)
+
+
 def test_jobs_read_a_table_stored_as_a_folder_of_files(spark, tmp_path):
     data_dir = fx.write_raw(fx.raw(spark, usage=fx.USAGE[:6]), str(tmp_path))
     assert _bag(stream_jobs.stream_co2_allocation(spark, data_dir)) == _bag(jobs.allocate_co2_to_usage(spark, data_dir))
