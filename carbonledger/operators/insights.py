@@ -26,6 +26,7 @@ from carbonledger.functions.numeric import BILL_SCALE
 from carbonledger.operators.allocation import allocation_pairs
 from carbonledger.operators.marts import CO2
 from carbonledger.operators.ranking import top_k_per_group
+from carbonledger.operators.skew import deal_groups
 from carbonledger.operators.staging import BILL_KEYS, complete_usage
 
 # --- business questions -------------------------------------------------------
@@ -274,10 +275,12 @@ def clean_usage_regions(raw_usage: DataFrame, lookup: DataFrame, params: Paramet
 def redelivered_usage_rows(raw_usage: DataFrame) -> DataFrame:
     """Usage lines delivered in two or more export files.
 
-    Grouping treats NULLs as equal and compares text exactly.
+    Grouping treats NULLs as equal and compares text exactly. Nearly every line is a
+    group of its own, so the lines are shuffled once, as they are.
     """
+    line = ["provider", "product", "sku_description", "region", "emissions_pct_of_total"]
     return (
-        raw_usage.groupBy(
+        deal_groups(raw_usage, line, raw_usage.count()).groupBy(
             "provider",
             "product",
             "sku_description",

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from carbonledger.operators import marts, staging
+from carbonledger.operators import insights, marts, staging
 from carbonledger.operators.allocation import allocate_co2
 from carbonledger.operators.skew import frequent_keys, join_frequent
-from carbonledger.sources import read_raw
+from carbonledger.sources import read_raw, schemas
 
 
 def _plan(df) -> str:
@@ -83,3 +83,12 @@ def test_keys_are_split_by_their_measured_size(spark):
         assert joined.exceptAll(plain).isEmpty() and joined.count() == 4000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_usage_lines_are_shuffled_once_to_find_redeliveries(spark):
+    usage = spark.createDataFrame([], schemas.PROJECT_USAGE_EXPORT).unionByName(
+        spark.range(4).selectExpr("'AWS' AS provider", "'p' AS product", "'vm' AS sku_description", "CAST(NULL AS string) AS region",
+                                  "1.0D AS emissions_pct_of_total", "concat('file', id % 2) AS source_file", "TIMESTAMP'2026-03-01' AS loaded_at"))
+    found = insights.redelivered_usage_rows(usage)
+    assert _plan(found).count("Exchange") == 1
+    assert [(r.n_files, r.n_rows) for r in found.collect()] == [(2, 4)]
