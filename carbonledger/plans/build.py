@@ -34,6 +34,7 @@ from carbonledger.operators.marts import (
     merge_states,
     project_totals_from_state,
     region_intensity_from_state,
+    sku_number,
 )
 from carbonledger.operators.staging import stage_project_usage, stage_sku_bills
 from carbonledger.plans.inputs import changes, describe, in_files, input_manifest
@@ -62,7 +63,7 @@ RECORD_SCHEMA = "inputs string, parameters string, state array<string>, marts ma
 
 def terms(params: Parameters) -> str:
     """What stored tables depend on besides the inputs: the parameters, and how the tables are laid out."""
-    return f"layout 2, {params!r}"
+    return f"layout 3, {params!r}"
 
 
 def last_record(wh: Warehouse) -> Record | None:
@@ -104,13 +105,13 @@ def add_batch(
 ) -> Record:
     """Allocate ``usage``, add its state to the batches ``before``, and store and record the marts.
 
-    The allocation is computed once and summarised exactly into the allocation
-    state (micro-kg sums per project, region, provider, zone and SKU). All
+    The allocation is computed once and stored as the allocation
+    state (micro-kg per project, region, provider, zone and SKU). All
     three marts read the stored state, so they come from one allocation.
     """
     staged = stage_project_usage(usage, raw.lookup, params)
-    allocated = allocate_co2(staged, stage_sku_bills(raw.bills, params))
-    state = [*before, wh.save(allocation_state(allocated), STATE)]
+    bills = stage_sku_bills(raw.bills, params)
+    state = [*before, wh.save(allocation_state(allocate_co2(staged, bills), sku_number(bills)), STATE)]
     marts = store_marts(wh, scratch, wh.spark.read.parquet(*state), params)
     return write_record(wh, Record(wh.save(inputs.coalesce(1), MANIFEST), terms(params), state, marts))
 
@@ -208,8 +209,8 @@ def refresh(spark: SparkSession, raw: RawTables, wh: Warehouse, params: Paramete
 
     Unchanged inputs: nothing to do. Only new usage files: their rows are
     allocated and added to the stored state, and the marts are derived again
-    from the state (shares and ranks span all rows, but the state is grouped,
-    so old usage is not read again). Anything else: a full build. A mart that
+    from the state (shares and ranks span all rows, but the state holds all
+    that they need, so old usage is not read again). Anything else: a full build. A mart that
     another job has stored since is derived again.
     """
     return stored_row_counts(wh, refreshed(spark, raw, wh, params))

@@ -85,6 +85,36 @@ def test_keys_are_split_by_their_measured_size(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_the_allocation_state_is_stored_without_a_shuffle(allocated):
+    without, with_state = _plan(allocated), _plan(marts.allocation_state(allocated))
+    assert with_state.count("Exchange") == without.count("Exchange")
+
+
+def test_project_rows_are_shuffled_before_they_are_grouped(spark, monkeypatch):
+    """Made-up rows, most of them of one project, which is split; its SKUs occur in several categories."""
+    monkeypatch.setattr(marts, "ROWS_PER_GROUPING", 100)
+    state = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, concat('p', id), 'hot') AS project_id", "'north' AS region", "false AS is_admin_project", "'AWS' AS provider",
+        "id % 70 AS sku", "if(id % 2 = 0, 'Compute', 'Storage') AS usage_category", "id * 1000000 AS co2_micros", "id = 1 AS is_uncategorized")
+    totals = marts.project_totals_from_state(state)
+    plan = _plan(totals)
+    first = plan[plan.rindex("REPARTITION_BY_NUM"):]
+    assert "co2_micros" in first and "sum(co2_micros" not in first
+    assert totals.count() == 1001
+    hot = totals.where("project_id = 'hot'").first()
+    ids = [i for i in range(3000) if i % 3]
+    assert (hot.total_co2_kg, hot.co2_compute_kg) == (sum(ids), sum(i for i in ids if i % 2 == 0))
+    assert (hot.sku_count, hot.has_uncategorized_skus, hot.co2_other_kg) == (70, True, 0.0)
+
+
+def test_sku_numbers_differ_when_hashes_collide(spark, monkeypatch):
+    """The hash is replaced by one that gives all SKUs the same number at first."""
+    bills = spark.createDataFrame([("vm",), ("disk",), ("disk",), (None,)], "sku_description string")
+    monkeypatch.setattr(marts.F, "xxhash64", lambda attempt, sku: F.length(sku) * attempt)
+    rows = bills.select("sku_description", marts.sku_number(bills).alias("number")).distinct().collect()
+    assert {r.sku_description: r.number for r in rows} == {"vm": 2, "disk": 4, None: None}
+
+
 def test_usage_lines_are_shuffled_once_to_find_redeliveries(spark):
     usage = spark.createDataFrame([], schemas.PROJECT_USAGE_EXPORT).unionByName(
         spark.range(4).selectExpr("'AWS' AS provider", "'p' AS product", "'vm' AS sku_description", "CAST(NULL AS string) AS region",
