@@ -10,8 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Text handled at once inside a task, in bytes. It bounds the task's memory, not the text.
+#: Text that a task keeps together, in bytes. It bounds the task's memory, not the text.
 SLICE_BYTES = 4 << 20
+#: Text that a function gets at once. The arrays that it derives, such as features or tokens, take many times that.
+CALL_BYTES = 1 << 20
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -21,7 +23,7 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = CALL_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches in parts of at most ``limit`` bytes of text; a longer text is a part of its own."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))

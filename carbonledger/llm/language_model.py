@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonledger.llm.blocks import compare_groups
-from carbonledger.llm.columnar import hash_words, map_texts, slices, split_words
+from carbonledger.llm.columnar import SLICE_BYTES, hash_words, map_texts, slices, split_words
 from carbonledger.sources.sinks import materialize
 
 #: Classes, the last of which holds only the end of a text.
@@ -258,7 +258,7 @@ def train(docs: DataFrame, model: WordModel) -> None:
         def descend(batches):
             before = shared.value.weights
             own = replace(shared.value, weights=before.copy())
-            for part in slices(batches, "text"):
+            for part in slices(batches, "text", SLICE_BYTES):
                 own.learn(tokens(part["text"]))
             for at in range(0, len(before), BLOCK_ROWS):
                 change = own.weights[at : at + BLOCK_ROWS] - before[at : at + BLOCK_ROWS]
@@ -307,7 +307,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def run(batches):
         row = TaskContext.get().partitionId() << 40
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             text = tokens(part["text"])
             known, n, leaf = shared.value.find(text)
             score = shared.value.log_chance(text, leaf) - np.log10(shared.value.share)[leaf][text.which]
